@@ -238,7 +238,7 @@ _POINTS_SQL = f"""{CURRENT_LISTINGS_SQL},
 pts AS (SELECT id, longitude, latitude FROM cur WHERE longitude IS NOT NULL AND latitude IS NOT NULL
         AND NOT isnan(longitude) AND NOT isnan(latitude))"""
 
-_CONTAINS_SQL = f"""WITH {_POINTS_SQL},
+CONTAINS_SQL = f"""WITH {_POINTS_SQL},
 counts AS (
   SELECT p.id, b.feature_idx, count(*) FILTER (WHERE {CROSSES_SQL}) AS n
   FROM pts p CROSS JOIN bounds b JOIN edges e ON e.feature_idx = b.feature_idx
@@ -273,25 +273,25 @@ SELECT p.id, p.feature_idx, count(*) FILTER (WHERE {CROSSES_SQL}) AS n_crossings
 FROM cand p JOIN edges e ON e.feature_idx = p.feature_idx JOIN bounds b ON b.feature_idx = p.feature_idx
 GROUP BY p.id, p.feature_idx"""
 
-POINT_IN_POLYGON_JOIN_SQL = f"""{_CONTAINS_SQL}
+POINT_IN_POLYGON_JOIN_SQL = f"""{CONTAINS_SQL}
 SELECT id, feature_idx FROM inside"""
 
-ASSIGN_NEIGHBOURHOOD_SQL = f"""{_CONTAINS_SQL}
+ASSIGN_NEIGHBOURHOOD_SQL = f"""{CONTAINS_SQL}
 SELECT id, longitude, latitude, feature_idx, a_name AS neighbourhood, a_group AS neighbourhood_group FROM assigned"""
 
-NEIGHBOURHOOD_GRID_ASSIGNMENT_SQL = f"""{_CONTAINS_SQL}
+NEIGHBOURHOOD_GRID_ASSIGNMENT_SQL = f"""{CONTAINS_SQL}
 SELECT id, feature_idx FROM assigned"""
 
-OVERLAPPING_ASSIGNMENTS_SQL = f"""{_CONTAINS_SQL}
+OVERLAPPING_ASSIGNMENTS_SQL = f"""{CONTAINS_SQL}
 SELECT id, count(*) AS n_features, list_sort(list(feature_idx)) AS feature_idxs, max(feature_idx) AS winner
 FROM inside GROUP BY id HAVING count(*) >= 2"""
 
-UNASSIGNED_LISTINGS_BY_CITY_SQL = f"""{_CONTAINS_SQL}
+UNASSIGNED_LISTINGS_BY_CITY_SQL = f"""{CONTAINS_SQL}
 SELECT city, count(*) AS n_listings, count(*) FILTER (WHERE feature_idx IS NULL) AS n_unassigned,
        100.0 * count(*) FILTER (WHERE feature_idx IS NULL) / count(*) AS pct_unassigned
 FROM assigned GROUP BY city"""
 
-_LABELLED_SQL = f"""{_CONTAINS_SQL},
+_LABELLED_SQL = f"""{CONTAINS_SQL},
 lab AS (SELECT l.listing_id, l.expected, a.* FROM neighbourhood_labels l JOIN assigned a ON l.listing_id = a.id),
 judged AS (SELECT *, COALESCE(expected = COALESCE(a_name, '') OR expected = COALESCE(a_group, ''), false) AS agrees FROM lab)"""
 
@@ -307,7 +307,7 @@ FROM judged WHERE NOT agrees"""
 LABEL_CONFUSION_SQL = f"""{_LABELLED_SQL}
 SELECT expected, COALESCE(a_name, '') AS neighbourhood, count(*) AS n_rows FROM judged GROUP BY 1, 2"""
 
-AMENITIES_BY_NEIGHBOURHOOD_SQL = f"""{_CONTAINS_SQL},
+AMENITIES_BY_NEIGHBOURHOOD_SQL = f"""{CONTAINS_SQL},
 toks AS (
   SELECT COALESCE(a_name, '') AS neighbourhood,
          unnest(COALESCE(list_filter(string_split(regexp_replace(amenities, '[{{}}"]', '', 'g'), ','), lambda x: x <> ''),
@@ -320,16 +320,16 @@ SELECT n.neighbourhood, COALESCE(s.amenities, []::VARCHAR[]) AS amenities,
        '{{' || array_to_string(COALESCE(s.amenities, []::VARCHAR[]), ',') || '}}' AS amenities_text
 FROM names n LEFT JOIN sets s USING (neighbourhood)"""
 
-NEIGHBOURHOOD_PRICE_STATS_SQL = f"""{_CONTAINS_SQL}
+NEIGHBOURHOOD_PRICE_STATS_SQL = f"""{CONTAINS_SQL}
 SELECT COALESCE(a_name, '') AS neighbourhood, count(*) AS n_listings, count({money_sql('price')}) AS n_priced,
        avg({money_sql('price')}) AS avg_price, min({money_sql('price')}) AS min_price, max({money_sql('price')}) AS max_price
 FROM assigned GROUP BY 1"""
 
-NEIGHBOURHOOD_OCCUPANCY_SQL = f"""{_CONTAINS_SQL}
+NEIGHBOURHOOD_OCCUPANCY_SQL = f"""{CONTAINS_SQL}
 SELECT COALESCE(a_name, '') AS neighbourhood, count(*) AS calendar_days,
        count(*) FILTER (WHERE available = 'f') AS booked_days,
        count(*) FILTER (WHERE available = 'f') / count(*) AS occupancy
 FROM assigned a JOIN calendar c ON c.listing_id = a.id GROUP BY 1"""
 
-ROOM_TYPE_MIX_BY_NEIGHBOURHOOD_SQL = f"""{_CONTAINS_SQL}
+ROOM_TYPE_MIX_BY_NEIGHBOURHOOD_SQL = f"""{CONTAINS_SQL}
 SELECT COALESCE(a_name, '') AS neighbourhood, room_type, count(*) AS n_listings FROM assigned GROUP BY 1, 2"""
