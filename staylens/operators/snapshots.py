@@ -64,13 +64,15 @@ def last_scrape_day(listings: DataFrame):
 
 
 def distinct_reviews(reviews: DataFrame, columns: tuple[str, ...] = REVIEW_CONTENT[:-1]) -> DataFrame:
-    """One row per review id, keeping ``columns``.
+    """One row per review id, keeping ``columns`` of its earliest delivery.
 
-    Deliveries of one review share their content except ``ingested_at``, so a
-    distinct over content columns leaves one row per id. The aggregation is
-    partial on the map side and shuffles on a near-unique key.
+    Re-deliveries normally repeat the content, but a later delivery may fill
+    or blank a field; taking the first arrival makes the choice
+    deterministic and matches what a stream keeps. Deliveries equal in
+    (review_id, ingested_at) are copies. The per-id limit is applied on the
+    map side before the shuffle on the near-unique review id.
     """
     cols = list(columns)
     if "review_id" not in cols:
         raise ValueError("columns must include review_id")
-    return reviews.select(*cols).distinct()
+    return latest_per_key(reviews.select(*cols, "ingested_at"), "review_id", "ingested_at", earliest=True).select(*cols)

@@ -17,7 +17,9 @@ cur AS (
 )"""
 DISTINCT_REVIEWS_SQL = """
 rev AS (
-  SELECT DISTINCT review_id, listing_id, review_date, reviewer_id, reviewer_name FROM reviews
+  SELECT review_id, listing_id, review_date, reviewer_id, reviewer_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS rn FROM reviews
+  ) WHERE rn = 1
 )"""
 
 

@@ -200,14 +200,17 @@ REVIEW_CONTENT = ("review_id", "listing_id", "review_date", "reviewer_id", "revi
 
 
 def collapse_deliveries(reviews: DataFrame) -> DataFrame:
-    """One row per review id: its content, earliest ingested_at and number of deliveries.
+    """One row per review id: its first delivery's content, first arrival and delivery count.
 
-    Deliveries of one id share every column except ingested_at, so grouping
-    by the content columns gives one group per id; partial aggregation
-    collapses repeats before the shuffle.
+    A window per review id (a near-unique key, so the shuffle is balanced)
+    numbers deliveries by arrival and counts them.
     """
-    return reviews.groupBy(*REVIEW_CONTENT).agg(
-        F.min("ingested_at").alias("first_ingested_at"), F.count("*").alias("n_deliveries")
+    w = Window.partitionBy("review_id").orderBy("ingested_at")
+    return (
+        reviews.withColumn("_rn", F.row_number().over(w))
+        .withColumn("n_deliveries", F.count(F.lit(1)).over(Window.partitionBy("review_id")))
+        .filter(F.col("_rn") == 1)
+        .select(*REVIEW_CONTENT, F.col("ingested_at").alias("first_ingested_at"), "n_deliveries")
     )
 
 
@@ -408,8 +411,10 @@ INGEST_CALENDAR_SQL = f"""SELECT c.listing_id, c.cal_date, COALESCE(c.available
 FROM calendar c"""
 
 INGEST_REVIEWS_SQL = """SELECT review_id, listing_id, review_date, reviewer_id, reviewer_name, comments,
-       min(ingested_at) AS first_ingested_at, count(*) AS n_deliveries
-FROM reviews GROUP BY review_id, listing_id, review_date, reviewer_id, reviewer_name, comments"""
+       ingested_at AS first_ingested_at, n AS n_deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS rn,
+         count(*) OVER (PARTITION BY review_id) AS n FROM reviews
+) WHERE rn = 1"""
 
 INGEST_NEIGHBOURHOOD_LABELS_SQL = """WITH p AS (SELECT DISTINCT listing_id, expected FROM neighbourhood_labels)
 SELECT listing_id, expected, count(*) OVER (PARTITION BY listing_id) > 1 AS conflicting FROM p"""

@@ -140,7 +140,7 @@ _RATE = "COALESCE(TRY_CAST(reviews_per_month AS DOUBLE), 0.0)"
 
 # DuckDB reference SQL over the raw tables, registered as views by name.
 LISTINGS_PER_CITY_SQL = f"""WITH {CURRENT_LISTINGS_SQL}
-SELECT city, count(*) AS n_listings FROM cur GROUP BY city ORDER BY n_listings, city"""
+SELECT city, count(*) AS n_listings FROM cur GROUP BY city ORDER BY n_listings, city NULLS FIRST"""
 
 AVG_PRICE_BY_CITY_SQL = f"""WITH {CURRENT_LISTINGS_SQL}
 SELECT city, avg({_PRICE}) AS avg_price FROM cur GROUP BY city"""

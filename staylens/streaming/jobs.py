@@ -105,14 +105,14 @@ def _finish(query: StreamingQuery, trigger: dict | None) -> StreamingQuery:
 def start_review_dedup(spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each streamed review id once to ``<work_dir>/reviews``.
 
-    Within a batch, deliveries of one id collapse to one row with the
-    earliest ingested_at; ids already in the table are skipped.
+    Within a batch, deliveries of one id collapse to the earliest one;
+    ids already in the table are skipped.
     """
     target = f"{work_dir}/reviews"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        collapsed = batch.groupBy(*REVIEW_CONTENT).agg(F.min("ingested_at").alias("first_ingested_at"))
-        append_new_keys(spark, collapsed, target, "review_id")
+        first = latest_per_key(batch, "review_id", "ingested_at", earliest=True)
+        append_new_keys(spark, first.select(*REVIEW_CONTENT, F.col("ingested_at").alias("first_ingested_at")), target, "review_id")
 
     return _finish(_run(stream_source(spark, source), work_dir, handle, trigger=trigger), trigger)
 
@@ -302,8 +302,9 @@ def stream_neighbourhood_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 # DuckDB reference SQL over the raw tables, registered as views by name.
 STREAM_REVIEW_DEDUP_SQL = """SELECT review_id, listing_id, review_date, reviewer_id, reviewer_name, comments,
-       min(ingested_at) AS first_ingested_at
-FROM reviews GROUP BY review_id, listing_id, review_date, reviewer_id, reviewer_name, comments"""
+       ingested_at AS first_ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS rn FROM reviews
+) WHERE rn = 1"""
 
 STREAM_DAILY_REVIEWS_SQL = f"""SELECT review_date, count(DISTINCT review_id) AS n_reviews, count(DISTINCT reviewer_id) AS n_reviewers
 FROM reviews WHERE ingested_at <= timezone('UTC', CAST(review_date AS TIMESTAMP)) + INTERVAL {LATE_LIMIT_DAYS} DAY
