@@ -92,16 +92,19 @@ def _vertices(coordinates: Column) -> Column:
     return F.flatten(F.flatten(coordinates))
 
 
-def polygon_bounds(features: DataFrame) -> DataFrame:
-    """Bounding box of every feature over all vertices of all rings."""
-    verts = _vertices(F.col("coordinates"))
-    return features.select(
-        "feature_idx",
+def _bounds(coordinates: Column) -> list[Column]:
+    verts = _vertices(coordinates)
+    return [
         F.array_min(F.transform(verts, lambda v: F.get(v, 0))).alias("min_lon"),
         F.array_min(F.transform(verts, lambda v: F.get(v, 1))).alias("min_lat"),
         F.array_max(F.transform(verts, lambda v: F.get(v, 0))).alias("max_lon"),
         F.array_max(F.transform(verts, lambda v: F.get(v, 1))).alias("max_lat"),
-    )
+    ]
+
+
+def polygon_bounds(features: DataFrame) -> DataFrame:
+    """Bounding box of every feature over all vertices of all rings."""
+    return features.select("feature_idx", *_bounds(F.col("coordinates")))
 
 
 def polygon_edges(features: DataFrame) -> DataFrame:
@@ -120,22 +123,16 @@ def polygon_edges(features: DataFrame) -> DataFrame:
 
 def prepare_features(features: DataFrame) -> DataFrame:
     """Per feature: names, bounding box, test-segment end O and edge array."""
-    bounds = polygon_bounds(features)
-    return (
-        features.select("feature_idx", "neighbourhood", "neighbourhood_group", "coordinates")
-        .join(bounds, "feature_idx")
-        .select(
-            "feature_idx",
-            "neighbourhood",
-            "neighbourhood_group",
-            "min_lon",
-            "min_lat",
-            "max_lon",
-            "max_lat",
-            (F.col("max_lon") + F.lit(RAY_OFFSET)).alias("ox"),
-            (F.col("max_lat") + F.lit(RAY_OFFSET)).alias("oy"),
-            edge_array(F.col("coordinates")).alias("edges"),
-        )
+    return features.select(
+        "feature_idx",
+        "neighbourhood",
+        "neighbourhood_group",
+        *_bounds(F.col("coordinates")),
+        edge_array(F.col("coordinates")).alias("edges"),
+    ).select(
+        "*",
+        (F.col("max_lon") + F.lit(RAY_OFFSET)).alias("ox"),
+        (F.col("max_lat") + F.lit(RAY_OFFSET)).alias("oy"),
     )
 
 
