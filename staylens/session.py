@@ -39,13 +39,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Reads ``spark.checkpoint.dir``. A local-mode session without it gets a
+    Reads ``spark.checkpoint.dir`` and makes it the folder of
+    ``DataFrame.checkpoint`` too. A local-mode session without it gets a
     new temporary folder, which is then set on the session; on a cluster a
     missing setting is an error, since executors need shared storage.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
