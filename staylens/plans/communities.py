@@ -65,8 +65,13 @@ def host_components(hosts: DataFrame, edges: DataFrame, max_rounds: int = MAX_RO
 
 
 def components(reviews: DataFrame, current: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per host and guest node with its component id and size."""
-    edges = host_guest_edges(reviews, current)
+    """One row per host and guest node with its component id and size.
+
+    The edge table is read twice per round, so it is materialised once in
+    the checkpoint folder rather than recomputed from the reviews each time.
+    """
+    checkpoint_root(current.sparkSession)
+    edges = host_guest_edges(reviews, current).checkpoint()
     hosts = host_components(current, edges, max_rounds)
     guests = edges.join(hosts, "host").groupBy("guest").agg(F.min("label").alias("label"))
     nodes = hosts.select(F.lit("host").alias("node_type"), F.col("host").alias("node_id"), "label").unionByName(

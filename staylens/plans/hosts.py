@@ -91,7 +91,7 @@ def host_portfolio(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def distinct_hosts(current: DataFrame) -> DataFrame:
+def declared_counts(current: DataFrame) -> DataFrame:
     """One row per host: the declared listing count of its lowest-id listing.
 
     The count is read as a number, blank or unreadable as 0. ``min_by`` keeps
@@ -101,6 +101,16 @@ def distinct_hosts(current: DataFrame) -> DataFrame:
     return current.groupBy("host_id").agg(F.min_by(value, F.col("id")).alias("host_listings_count"))
 
 
+def distinct_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """One row per host of current listings with the declared count of its lowest-id listing."""
+    return declared_counts(load_current(spark, base))
+
+
+def join_booked_days(spark: SparkSession, base: str) -> DataFrame:
+    """Current listings that have calendar rows, with their booked days (0 if none booked)."""
+    return income(load_current(spark, base), read_calendar(spark, base)).drop("income")
+
+
 def listings_per_host(spark: SparkSession, base: str) -> DataFrame:
     """Current listings, distinct hosts and listings per host."""
     return (
@@ -112,12 +122,12 @@ def listings_per_host(spark: SparkSession, base: str) -> DataFrame:
 
 def multi_listing_hosts(spark: SparkSession, base: str) -> DataFrame:
     """Hosts whose self-declared listing count exceeds one."""
-    return distinct_hosts(load_current(spark, base)).filter(F.col("host_listings_count") > 1)
+    return declared_counts(load_current(spark, base)).filter(F.col("host_listings_count") > 1)
 
 
 def multi_listing_host_share(spark: SparkSession, base: str) -> DataFrame:
     """Hosts, hosts declaring more than one listing, and their truncated percentage."""
-    hosts = distinct_hosts(load_current(spark, base))
+    hosts = declared_counts(load_current(spark, base))
     return hosts.agg(
         F.count("*").alias("n_hosts"), F.count_if(F.col("host_listings_count") > 1).alias("n_multi")
     ).withColumn("pct_multi", truncated_percent("n_multi", "n_hosts"))
@@ -200,6 +210,13 @@ _HOSTS_SQL = f"""WITH {CURRENT_LISTINGS_SQL},
 hosts AS (SELECT host_id, arg_min(COALESCE(TRY_CAST(host_listings_count AS DOUBLE), 0.0), id) AS host_listings_count
           FROM cur GROUP BY host_id)"""
 
+DISTINCT_HOSTS_SQL = f"""{_HOSTS_SQL}
+SELECT host_id, host_listings_count FROM hosts"""
+
+JOIN_BOOKED_DAYS_SQL = f"""WITH {CURRENT_LISTINGS_SQL},
+days AS (SELECT listing_id, {_BOOKED} AS booked_days FROM calendar GROUP BY listing_id)
+SELECT id, city, host_id, {_PRICE} AS price, booked_days FROM cur JOIN days ON id = listing_id"""
+
 MULTI_LISTING_HOSTS_SQL = f"""{_HOSTS_SQL}
 SELECT host_id, host_listings_count FROM hosts WHERE host_listings_count > 1"""
 

@@ -50,6 +50,11 @@ def _typed_listings(raw: DataFrame) -> DataFrame:
     )
 
 
+def project_typed(spark: SparkSession, base: str) -> DataFrame:
+    """Every listings row as delivered, with numbers, flags and amenity tokens typed."""
+    return _typed_listings(read_listings(spark, base))
+
+
 def listing_rejection(price_raw: str = "price", lat: str = "latitude", lon: str = "longitude") -> F.Column:
     """Why a listing row fails validation, or null when it passes."""
     p = F.col(price_raw)
@@ -394,6 +399,13 @@ FROM listings
 WHERE NOT (price IS NOT NULL AND price <> '' AND {money_sql('price')} IS NULL)
   AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)"""
 
+PROJECT_TYPED_SQL = f"""SELECT id, scraped_at, host_id, host_name,
+  TRY_CAST(host_listings_count AS DOUBLE) AS host_listings_count, name, city, latitude, longitude, room_type,
+  TRY_CAST(accommodates AS INTEGER) AS accommodates,
+  COALESCE(list_filter(string_split(regexp_replace(amenities, '[{{}}"]', '', 'g'), ','), lambda x: x <> ''), []::VARCHAR[]) AS amenities,
+  {money_sql('price')} AS price, price AS price_raw, TRY_CAST(reviews_per_month AS DOUBLE) AS reviews_per_month, picture_url
+FROM listings"""
+
 CURRENT_LISTINGS_TABLE_SQL = f"""WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC) AS rn,
          min(scraped_at) OVER (PARTITION BY id) AS first_scraped_at,

@@ -149,7 +149,7 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     return best.filter("_rn = 1").select("listing_id", F.col("canonical").alias("label"))
 
 
-def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: int = 30, seed: int = SEED) -> DataFrame:
+def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: int = 20, seed: int = SEED) -> DataFrame:
     """Fit a random forest from coordinates to cleaned labels; score every located listing.
 
     Returns id, coordinates, the known label (null when unlabelled), the
@@ -163,7 +163,7 @@ def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: in
     train = data.filter(F.col("label").isNotNull())
     index_model = indexer.fit(train)
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label_idx", numTrees=num_trees, maxDepth=10, seed=seed
+        featuresCol="features", labelCol="label_idx", numTrees=num_trees, maxDepth=8, seed=seed
     )
     forest_model = forest.fit(index_model.transform(assembler.transform(train)))
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=index_model.labels)

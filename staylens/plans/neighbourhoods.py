@@ -99,6 +99,43 @@ def _labelled(spark: SparkSession, base: str) -> DataFrame:
     return labels.join(a, labels["listing_id"] == a["id"]).drop(a["id"])
 
 
+def join_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Label rows, repeats kept, joined to current listings: listing id, label and coordinates."""
+    current = load_current(spark, base).select("id", "longitude", "latitude")
+    labels = read_labels(spark, base)
+    return labels.join(current, labels["listing_id"] == current["id"]).select(
+        "listing_id", "expected", "longitude", "latitude"
+    )
+
+
+def label_agrees(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled current listings with their assignment and whether the label names it or its group."""
+    return _labelled(spark, base).select(
+        "listing_id",
+        "expected",
+        _name_or_blank("neighbourhood").alias("neighbourhood"),
+        _name_or_blank("neighbourhood_group").alias("neighbourhood_group"),
+        F.coalesce(_agrees(), F.lit(False)).alias("agrees"),
+    )
+
+
+def join_on_location(spark: SparkSession, base: str) -> DataFrame:
+    """Assign each distinct coordinate pair once, then attach the result to listings by exact coordinates.
+
+    Listings that share a location (one building) are located once; the
+    join back is an equi-join on (longitude, latitude) with distinct
+    locations on one side, so no listing is repeated.
+    """
+    current = load_current(spark, base).select("id", "longitude", "latitude")
+    located = current.filter(spatial.valid_point(F.col("longitude"), F.col("latitude")))
+    places = located.select("longitude", "latitude").distinct().withColumn("_place", F.monotonically_increasing_id())
+    names = spatial.assign_neighbourhood(places, read_neighbourhoods(spark, base), id_col="_place")
+    names = names.select("longitude", "latitude", "neighbourhood", "neighbourhood_group")
+    return located.join(names, ["longitude", "latitude"]).select(
+        "id", "longitude", "latitude", "neighbourhood", "neighbourhood_group"
+    )
+
+
 def _agrees() -> F.Column:
     e = F.col("expected")
     return (e == _name_or_blank("neighbourhood")) | (e == _name_or_blank("neighbourhood_group"))
@@ -304,6 +341,17 @@ SELECT listing_id, expected, COALESCE(a_name, '') AS neighbourhood, COALESCE(a_g
        longitude, latitude
 FROM judged WHERE NOT agrees"""
 
+JOIN_LABELS_SQL = f"""WITH {CURRENT_LISTINGS_SQL}
+SELECT l.listing_id, l.expected, c.longitude, c.latitude FROM neighbourhood_labels l JOIN cur c ON l.listing_id = c.id"""
+
+LABEL_AGREES_SQL = f"""{_LABELLED_SQL}
+SELECT listing_id, expected, COALESCE(a_name, '') AS neighbourhood, COALESCE(a_group, '') AS neighbourhood_group, agrees
+FROM judged"""
+
+JOIN_ON_LOCATION_SQL = f"""{CONTAINS_SQL}
+SELECT id, longitude, latitude, a_name AS neighbourhood, a_group AS neighbourhood_group FROM assigned
+WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND NOT isnan(longitude) AND NOT isnan(latitude)"""
+
 LABEL_CONFUSION_SQL = f"""{_LABELLED_SQL}
 SELECT expected, COALESCE(a_name, '') AS neighbourhood, count(*) AS n_rows FROM judged GROUP BY 1, 2"""
 

@@ -109,11 +109,27 @@ def ranges(current: DataFrame) -> DataFrame:
     )
 
 
+def without_zero_prices(current: DataFrame) -> DataFrame:
+    """Rows whose price text does not contain ``$0.0`` (prices $0.00 to $0.09 drop; missing prices stay)."""
+    return current.filter(~F.coalesce(F.col("price").contains("$0.0"), F.lit(False)))
+
+
+def nonzero_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Current listings without a zero-dollar price text, with raw and parsed price."""
+    return without_zero_prices(load_current(spark, base)).select(
+        "id", "city", F.col("price").alias("price_raw"), money("price").alias("price")
+    )
+
+
 def field_ranges(spark: SparkSession, base: str) -> DataFrame:
     """Value ranges of the main listing fields over current listings."""
     return ranges(load_current(spark, base))
 
 
+NONZERO_PRICES_SQL = f"""WITH {CURRENT_LISTINGS_SQL}
+SELECT id, city, price AS price_raw, {money_sql('price')} AS price FROM cur
+WHERE NOT COALESCE(contains(price, '$0.0'), false)"""
+
 # Listings columns in table order, for the reference SQL below.
 LISTINGS_COLUMNS = (
     "id", "scraped_at", "host_id", "host_name", "host_listings_count", "name", "description", "city",
