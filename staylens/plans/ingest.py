@@ -260,6 +260,17 @@ def ingest_neighbourhood_labels(spark: SparkSession, base: str) -> DataFrame:
     return pairs.withColumn("conflicting", n > 1)
 
 
+def run_ingest_neighbourhood_labels(spark: SparkSession, base: str, path: str) -> dict[str, int]:
+    """Write the label table; return its rows and the listings with conflicting labels."""
+    labels = ingest_neighbourhood_labels(spark, base)
+    labels.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    c = written.agg(
+        F.count("*").alias("rows"), F.count_distinct(F.when(F.col("conflicting"), F.col("listing_id"))).alias("conflicting")
+    ).first()
+    return {"rows": c["rows"], "conflicting_listings": c["conflicting"]}
+
+
 def feature_shapes(features: DataFrame) -> DataFrame:
     """Per feature: polygon, ring, vertex and open-ring counts and validity."""
     rings = F.flatten(F.col("coordinates"))
@@ -319,7 +330,7 @@ def changes(listings: DataFrame) -> DataFrame:
     ordered = days.withColumn("next_day", F.lead("day").over(Window.orderBy("day")))
     pairs = ordered.filter(F.col("next_day").isNotNull())
     first_day = days.agg(F.min("day")).scalar()
-    old = presence.join(F.broadcast(pairs), "day").select(
+    old = presence.join(pairs, "day").select(
         "id", F.col("next_day").alias("scrape_day"), F.col("price").alias("old_price"), F.lit(True).alias("had")
     )
     new = presence.filter(F.col("day") > first_day).select(

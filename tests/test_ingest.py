@@ -97,3 +97,18 @@ def test_label_conflicts(spark, scratch):
     data = write_dataset(spark, scratch + "/l", labels=labels)
     got = {tuple(r) for r in ingest.ingest_neighbourhood_labels(spark, data).collect()}
     assert got == {(1, "A", False), (2, None, True), (2, "A", True), (3, "B", False)}
+
+
+def test_calendar_report_counts_odd_flags_and_unknown_listings(spark, scratch):
+    day = dt.date(2017, 1, 3)
+    calendar = [(1, day, "f", "$10", 1), (1, day, "f", "$10", 1), (1, day, "F", None, 1), (2, day, None, "", None), (99, day, "t", "$5", 2)]
+    data = write_dataset(spark, scratch + "/c", listings=[listing(1), listing(2)], calendar=calendar)
+    report = ingest.run_ingest_calendar(spark, data, scratch + "/out")
+    assert report == {"written": 5, "odd_flag": 2, "unknown_listing": 1}
+    rows = spark.read.parquet(scratch + "/out/calendar").collect()
+    assert sum(r["booked"] for r in rows) == 2 and sum(not r["known_listing"] for r in rows) == 1
+
+
+def test_label_table_written(spark, scratch):
+    data = write_dataset(spark, scratch + "/l", labels=[(1, "A"), (1, "B"), (2, "A")])
+    assert ingest.run_ingest_neighbourhood_labels(spark, data, scratch + "/labels") == {"rows": 3, "conflicting_listings": 1}

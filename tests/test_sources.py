@@ -109,3 +109,17 @@ def test_write_csv_renders_arrays(spark, scratch):
     write_csv(df, scratch + "/arr")
     text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(scratch + "/arr/part-*"))
     assert text.strip() == 'a,"{x,y}"'
+
+
+def test_top_guests_written_in_query_city_order(spark, scratch):
+    from staylens.plans import guests
+    from tests.conftest import dataset
+
+    out = scratch + "/top"
+    guests.write_top_guests(spark, dataset("sf0.01"), out, cities=("Seattle", "New York"))
+    rows = []
+    for p in sorted(glob.glob(out + "/part-*.csv")):
+        with open(p, newline="", encoding="utf-8") as fh:
+            rows.extend(csv.reader(fh))
+    assert [r[0] for r in rows] == ["Seattle"] * 3 + ["New York"] * 3
+    assert [r[1] for r in rows] == ["1", "2", "3"] * 2
