@@ -76,3 +76,24 @@ def test_reviews_sql_helper_is_one_row_per_id():
     con = duck_for(dataset("odd"))
     n, ids = con.sql(f"WITH {DISTINCT_REVIEWS_SQL} SELECT count(*), count(DISTINCT review_id) FROM rev").fetchall()[0]
     assert n == ids
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_review_ingest_lag(spark, data):
+    from staylens.plans import trends
+
+    base = dataset(data)
+    sql = """SELECT CAST(date_trunc('month', review_date) AS DATE) AS month,
+      list_sort(list(epoch_us(ingested_at) - epoch_us(timezone('UTC', CAST(review_date AS TIMESTAMP))))) AS lags
+    FROM reviews GROUP BY 1"""
+    exact = {r[0]: [v / 86_400_000_000 for v in r[1]] for r in duck_for(base).sql(sql).fetchall()}
+    got = {r["month"]: r for r in trends.review_ingest_lag(spark, base).collect()}
+    assert got.keys() == exact.keys()
+    for month, lags in exact.items():
+        row, n = got[month], len(lags)
+        assert row["n_deliveries"] == n
+        assert abs(row["late_share"] - sum(v > 7 for v in lags) / n) < 1e-12
+        slack = max(1, math.floor(0.01 * n))
+        for q, v in ((0.5, row["median_lag_days"]), (0.95, row["p95_lag_days"])):
+            ranks = [i + 1 for i, x in enumerate(lags) if abs(x - v) < 1e-9]
+            assert any(abs(r - math.ceil(q * n)) <= slack for r in ranks), (month, q)
