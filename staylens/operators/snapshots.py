@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.functions import utc_date
 
@@ -63,16 +64,28 @@ def last_scrape_day(listings: DataFrame):
     return listings.agg(F.max(utc_date("scraped_at"))).scalar()
 
 
+FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.BooleanType)
+
+
 def distinct_reviews(reviews: DataFrame, columns: tuple[str, ...] = REVIEW_CONTENT[:-1]) -> DataFrame:
     """One row per review id, keeping ``columns`` of its earliest delivery.
 
     Re-deliveries normally repeat the content, but a later delivery may fill
     or blank a field; taking the first arrival makes the choice
     deterministic and matches what a stream keeps. Deliveries equal in
-    (review_id, ingested_at) are copies. The per-id limit is applied on the
-    map side before the shuffle on the near-unique review id.
+    (review_id, ingested_at) are copies.
+
+    When every kept column is fixed-width, ``min_by`` per review id runs as
+    a hash aggregate with map-side partial aggregation; otherwise a per-id
+    window with a partial limit before the shuffle does the same. Either
+    way the shuffle is on the near-unique review id, so it stays balanced.
     """
     cols = list(columns)
     if "review_id" not in cols:
         raise ValueError("columns must include review_id")
+    types = {f.name: f.dataType for f in reviews.schema.fields}
+    rest = [c for c in cols if c != "review_id"]
+    if all(isinstance(types[c], FIXED_WIDTH) for c in rest):
+        firsts = [F.min_by(c, "ingested_at").alias(c) for c in rest]
+        return reviews.groupBy("review_id").agg(*firsts).select(*cols) if rest else reviews.select("review_id").distinct()
     return latest_per_key(reviews.select(*cols, "ingested_at"), "review_id", "ingested_at", earliest=True).select(*cols)

@@ -21,7 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.plans.common import load_current, load_reviews
+from staylens.operators.snapshots import distinct_reviews
+from staylens.plans.common import load_current
+from staylens.sources.tables import read_reviews
 from staylens.session import checkpoint_root
 
 # Rounds after which propagation gives up with an error instead of
@@ -85,4 +87,5 @@ def components(reviews: DataFrame, current: DataFrame, max_rounds: int = MAX_ROU
 
 def guest_host_components(spark: SparkSession, base: str) -> DataFrame:
     """Hosts and guests grouped into communities connected through reviews of current listings."""
-    return components(load_reviews(spark, base), load_current(spark, base))
+    reviews = distinct_reviews(read_reviews(spark, base), ("review_id", "listing_id", "reviewer_id"))
+    return components(reviews, load_current(spark, base))
