@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import month_start, utc_date, utc_midnight_micros
-from staylens.plans.common import DISTINCT_REVIEWS_SQL, load_reviews
+from staylens.operators.snapshots import distinct_reviews
+from staylens.plans.common import DISTINCT_REVIEWS_SQL
 from staylens.plans.ingest import LATE_AFTER_DAYS
 from staylens.sources.tables import read_listings, read_reviews
 
@@ -59,7 +60,8 @@ def listing_review_gaps(spark: SparkSession, base: str) -> DataFrame:
     reviews it has. The longest gap is the earliest one on ties; a listing
     reviewed on one day only has no gap.
     """
-    days = load_reviews(spark, base).select("listing_id", "review_date").distinct()
+    reviews = distinct_reviews(read_reviews(spark, base), ("review_id", "listing_id", "review_date"))
+    days = reviews.select("listing_id", "review_date").distinct()
     w = Window.partitionBy("listing_id").orderBy("review_date")
     gaps = days.withColumn("gap_start", F.lag("review_date").over(w)).withColumn(
         "gap_days", F.datediff("review_date", "gap_start")
