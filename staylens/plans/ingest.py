@@ -23,12 +23,6 @@ from staylens.sources.tables import read_calendar, read_labels, read_listings, r
 # Deliveries ingested more than this many days after the review day count as late.
 LATE_AFTER_DAYS = 7
 
-TYPED_LISTING_COLUMNS = (
-    "id", "scraped_at", "host_id", "host_name", "host_listings_count", "name", "city", "latitude", "longitude",
-    "room_type", "accommodates", "amenities", "price", "price_raw", "reviews_per_month", "picture_url",
-)
-
-
 def _typed_listings(raw: DataFrame) -> DataFrame:
     return raw.select(
         "id",
@@ -98,9 +92,6 @@ def run_ingest_listings(spark: SparkSession, base: str, out_dir: str) -> dict[st
 
 # ---------------------------------------------------------------- current listings
 
-STATE_COLUMNS = ("id", "scraped_at", "host_id", "city", "room_type", "price", "latitude", "longitude")
-
-
 def listing_state(listings: DataFrame) -> DataFrame:
     """Per id: its latest snapshot's fields plus the set of its scrape times.
 
