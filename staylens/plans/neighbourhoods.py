@@ -94,9 +94,15 @@ def unassigned_listings_by_city(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
-    """Label rows (repeats kept) joined to assigned current listings."""
-    a = assigned_listings(spark, base)
+    """Label rows (repeats kept) joined to assigned current listings.
+
+    Only labelled listings are located: a semi-join against the labels runs
+    before the spatial join, which is the costly step per listing.
+    """
     labels = read_labels(spark, base)
+    current = load_current(spark, base)
+    labelled = current.join(labels.select("listing_id"), current["id"] == labels["listing_id"], "left_semi")
+    a = spatial.assign_neighbourhood(labelled, read_neighbourhoods(spark, base))
     return labels.join(a, labels["listing_id"] == a["id"]).drop(a["id"])
 
 
