@@ -36,24 +36,22 @@ def located(current: DataFrame) -> DataFrame:
 def location_clusters(current: DataFrame, k: int = DEFAULT_K, max_iter: int = 100, tol: float = 1e-5, seed: int = SEED) -> DataFrame:
     """k-means clusters of listing coordinates, iterated until centres move less than ``tol``.
 
-    Returns one row per located listing: id, latitude, longitude, cluster and
-    its centre.
+    Returns one row per current listing: id, coordinates, cluster and its
+    centre; listings without usable coordinates keep null cluster columns.
     """
-    points = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(
-        located(current).select("id", "latitude", "longitude")
-    )
+    assembler = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features")
+    points = assembler.transform(located(current).select("id", "latitude", "longitude"))
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, initMode="k-means||").fit(points)
     centres = model.clusterCenters()
     centre_lon = F.element_at(F.array(*[F.lit(float(c[0])) for c in centres]), F.col("prediction") + 1)
     centre_lat = F.element_at(F.array(*[F.lit(float(c[1])) for c in centres]), F.col("prediction") + 1)
-    return model.transform(points).select(
+    clustered = model.transform(points).select(
         "id",
-        "latitude",
-        "longitude",
         F.col("prediction").cast("int").alias("cluster"),
         centre_lat.alias("centre_latitude"),
         centre_lon.alias("centre_longitude"),
     )
+    return current.select("id", "latitude", "longitude").join(clustered, "id", "left")
 
 
 def listing_location_clusters(spark: SparkSession, base: str, k: int = DEFAULT_K) -> DataFrame:
@@ -67,14 +65,19 @@ def _category(c: str) -> F.Column:
 
 
 def price_features(current: DataFrame) -> DataFrame:
-    """Model inputs per current listing: categorical text, capacity, location and amenity tokens."""
-    return located(current).select(
+    """Model inputs per current listing: categorical text, capacity, location and amenity tokens.
+
+    Missing, NaN or (0, 0) coordinates become null and are imputed later.
+    """
+    lon, lat = F.col("longitude"), F.col("latitude")
+    usable = valid_point(lon, lat) & ~((lon == 0.0) & (lat == 0.0))
+    return current.select(
         "id",
         _category("room_type"),
         _category("city"),
         integer("accommodates").cast("double").alias("accommodates"),
-        "latitude",
-        "longitude",
+        F.when(usable, lat).alias("latitude"),
+        F.when(usable, lon).alias("longitude"),
         F.array_distinct(amenity_tokens("amenities")).alias("tokens"),
         money("price").alias("price"),
     )
@@ -86,10 +89,14 @@ def price_pipeline() -> Pipeline:
         stages=[
             StringIndexer(inputCols=["room_type", "city"], outputCols=["room_idx", "city_idx"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["room_idx", "city_idx"], outputCols=["room_vec", "city_vec"], handleInvalid="keep"),
-            Imputer(inputCols=["accommodates"], outputCols=["accommodates_f"], strategy="median"),
+            Imputer(
+                inputCols=["accommodates", "latitude", "longitude"],
+                outputCols=["accommodates_f", "latitude_f", "longitude_f"],
+                strategy="median",
+            ),
             CountVectorizer(inputCol="tokens", outputCol="amenity_vec", binary=True, minDF=2.0),
             VectorAssembler(
-                inputCols=["room_vec", "city_vec", "accommodates_f", "latitude", "longitude", "amenity_vec"],
+                inputCols=["room_vec", "city_vec", "accommodates_f", "latitude_f", "longitude_f", "amenity_vec"],
                 outputCol="features",
                 handleInvalid="keep",
             ),
@@ -99,7 +106,7 @@ def price_pipeline() -> Pipeline:
 
 
 def price_model_predictions(current: DataFrame, train_fraction: float = 1.0, seed: int = SEED) -> DataFrame:
-    """Fit on listings with a positive price and predict every located current listing.
+    """Fit on listings with a positive price and predict every current listing.
 
     With ``train_fraction`` below 1 only that share of priced listings
     (chosen by a hash of the id) is used to fit, so the rest can measure
@@ -118,7 +125,7 @@ def price_model_predictions(current: DataFrame, train_fraction: float = 1.0, see
 
 
 def price_model(spark: SparkSession, base: str) -> DataFrame:
-    """Predicted nightly price for every located current listing, next to its listed price."""
+    """Predicted nightly price for every current listing, next to its listed price."""
     return price_model_predictions(load_current(spark, base)).drop("in_training")
 
 
@@ -150,10 +157,11 @@ def clean_labels(labels: DataFrame) -> DataFrame:
 
 
 def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: int = 20, seed: int = SEED) -> DataFrame:
-    """Fit a random forest from coordinates to cleaned labels; score every located listing.
+    """Fit a random forest from coordinates to cleaned labels; score every current listing.
 
     Returns id, coordinates, the known label (null when unlabelled), the
-    predicted label and its probability.
+    predicted label and its probability; both are null for a listing
+    without usable coordinates.
     """
     pts = located(current).select("id", "longitude", "latitude")
     known = clean_labels(labels)
@@ -168,13 +176,12 @@ def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: in
     forest_model = forest.fit(index_model.transform(assembler.transform(train)))
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=index_model.labels)
     scored = to_text.transform(forest_model.transform(assembler.transform(data)))
-    return scored.select(
-        "id",
-        "longitude",
-        "latitude",
-        "label",
-        "predicted_label",
-        F.array_max(vector_to_array("probability")).alias("probability"),
+    scored = scored.select(
+        "id", "predicted_label", F.array_max(vector_to_array("probability")).alias("probability")
+    )
+    everyone = current.select("id", "longitude", "latitude").join(known, current["id"] == known["listing_id"], "left")
+    return everyone.join(scored, "id", "left").select(
+        "id", "longitude", "latitude", "label", "predicted_label", "probability"
     )
 
 

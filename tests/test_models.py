@@ -55,7 +55,14 @@ def test_components_match_union_find(spark):
 
 
 def test_clusters_assign_nearest_centre(spark):
-    rows = models.listing_location_clusters(spark, dataset("sf0.01"), k=5).collect()
+    base = dataset("odd")
+    every = models.listing_location_clusters(spark, base, k=5).collect()
+    assert len(every) == load_current(spark, base).count()
+    rows = [r for r in every if r["cluster"] is not None]
+    for r in every:
+        if r["cluster"] is None:
+            lon, lat = r["longitude"], r["latitude"]
+            assert lon is None or lat is None or math.isnan(lon) or math.isnan(lat) or (lon == 0.0 and lat == 0.0)
     centres = {r["cluster"]: (r["centre_longitude"], r["centre_latitude"]) for r in rows}
     assert len(centres) == 5
     for r in rows:
@@ -67,6 +74,14 @@ def test_clusters_assign_nearest_centre(spark):
         assert abs(sum(m[1] for m in members) / len(members) - cy) < 1e-3
 
 
+def test_models_cover_every_current_listing(spark):
+    base = dataset("odd")
+    n = load_current(spark, base).count()
+    assert models.price_model(spark, base).filter("predicted_price IS NOT NULL").count() == n
+    labelled = models.label_model_predictions(load_current(spark, base), read_labels(spark, base))
+    assert labelled.count() == n
+
+
 def test_price_model_beats_mean_on_held_out_listings(spark):
     preds = models.price_model_predictions(load_current(spark, dataset("sf0.1")), train_fraction=0.8)
     held = preds.filter(~F.col("in_training") & (F.col("price") > 0))
