@@ -123,3 +123,35 @@ def test_top_guests_written_in_query_city_order(spark, scratch):
             rows.extend(csv.reader(fh))
     assert [r[0] for r in rows] == ["Seattle"] * 3 + ["New York"] * 3
     assert [r[1] for r in rows] == ["1", "2", "3"] * 2
+
+
+def test_raw_exports_feed_the_analyses(spark, scratch):
+    """Tab-separated listings and a GeoJSON file go through dedup, market figures and assignment."""
+    from pyspark.sql import functions as F
+
+    from staylens.operators.snapshots import current_listings
+    from staylens.operators.spatial import assign_neighbourhood
+    from staylens.plans.market import city_figures
+
+    pos = LISTING_POSITIONS
+    header = _listing_line({i: f"c{i}" for i in range(82)})
+    lines = [header]
+    for i, (city, price, lon, lat) in enumerate([("Seattle", "$100.00", 0.5, 0.5), ("Seattle", "$300.00", 5.0, 5.0), ("Portland", "", 0.2, 0.8)]):
+        lines.append(_listing_line({pos["id"]: str(i + 1), pos["host_id"]: "9", pos["city"]: city, pos["price"]: price,
+                                    pos["longitude"]: str(lon), pos["latitude"]: str(lat), pos["reviews_per_month"]: "2"}))
+    tsv = os.path.join(scratch, "listings.tsv")
+    with open(tsv, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"neighbourhood": "Unit", "neighbourhood_group": "G"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[square(0, 0, 1, 1)]]}}]}
+    gj = os.path.join(scratch, "n.geojson")
+    with open(gj, "w", encoding="utf-8") as fh:
+        json.dump(doc, fh)
+    current = current_listings(read_listings_tsv(spark, tsv, scraped_at="2017-01-03 00:00:00"))
+    figures = {r["city"]: r for r in city_figures(current).collect()}
+    assert figures["Seattle"]["avg_price"] == 200.0 and figures["Portland"]["avg_price"] is None
+    assert figures["Seattle"]["nights_per_year"] == 4.0 * 1.3 * 3 * 12
+    assigned = {r["id"]: r["neighbourhood"] for r in assign_neighbourhood(current, read_geojson(spark, gj)).collect()}
+    assert assigned == {1: "Unit", 2: None, 3: "Unit"}
+    assert current.filter(F.col("id").isNull()).count() == 0
