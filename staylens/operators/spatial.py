@@ -32,6 +32,7 @@ large share of the listings.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,7 @@ RAY_OFFSET = 0.01
 
 DEFAULT_CELL_SIZE = 0.01
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_MAX_CELLS = 20_000_000
 
 # Rough serialized bytes per cell row and per edge in a broadcast table.
 _CELL_BYTES = 48
@@ -179,35 +181,59 @@ def build_index(
     features: DataFrame,
     cell_size: float = DEFAULT_CELL_SIZE,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    max_cells: int = DEFAULT_MAX_CELLS,
 ) -> FeatureIndex:
     """Prepare features and decide, from their measured size, what to broadcast.
 
-    One small aggregate over the feature table counts features, edges and
-    grid cells; a side is broadcast only when its estimated size is within
-    ``broadcast_limit`` bytes.
+    One small aggregate over the feature table measures features, edges and
+    box extents. The number of grid cells at size ``c`` is at most
+    sum((w / c + 2) * (h / c + 2)) over the boxes; if that exceeds
+    ``max_cells`` the cell size is raised just enough, so a feature spanning
+    a huge area cannot explode into more cells than that. A side is
+    broadcast only when its estimated size is within ``broadcast_limit``.
     """
     if cell_size <= 0:
         raise ValueError("cell_size must be positive")
     prepared = prepare_features(features)
-    n_cells = (_cell(F.col("max_lon"), cell_size) - _cell(F.col("min_lon"), cell_size) + 1) * (
-        _cell(F.col("max_lat"), cell_size) - _cell(F.col("min_lat"), cell_size) + 1
-    )
+    w = F.col("max_lon") - F.col("min_lon")
+    h = F.col("max_lat") - F.col("min_lat")
     stats = prepared.agg(
         F.count("*").alias("n_features"),
         F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n_edges"),
-        F.coalesce(F.sum(n_cells), F.lit(0)).alias("n_cells"),
+        F.coalesce(F.sum(w * h), F.lit(0.0)).alias("area"),
+        F.coalesce(F.sum(w + h), F.lit(0.0)).alias("sides"),
     ).first()
+    size = _cell_size_within(cell_size, stats["n_features"], stats["area"], stats["sides"], max_cells)
+    n_cells = stats["area"] / size**2 + 2 * stats["sides"] / size + 4 * stats["n_features"]
     feature_bytes = stats["n_features"] * _FEATURE_BYTES + stats["n_edges"] * _EDGE_BYTES
-    cell_bytes = stats["n_cells"] * _CELL_BYTES
     return FeatureIndex(
         prepared=prepared,
-        cells=feature_cells(prepared, cell_size),
-        cell_size=cell_size,
-        broadcast_cells=cell_bytes <= broadcast_limit,
+        cells=feature_cells(prepared, size),
+        cell_size=size,
+        broadcast_cells=n_cells * _CELL_BYTES <= broadcast_limit,
         broadcast_features=feature_bytes <= broadcast_limit,
     )
 
 
+def _cell_size_within(requested: float, n: int, area: float, sides: float, max_cells: int) -> float:
+    """Smallest cell size >= ``requested`` whose cell-count bound stays within ``max_cells``."""
+    budget = max_cells - 4 * n
+    if budget <= 0:
+        raise ValueError(f"{n} features need more than max_cells={max_cells} cells")
+
+    def bound(c: float) -> float:
+        return area / c**2 + 2 * sides / c
+
+    if bound(requested) <= budget:
+        return requested
+    # Solve area * x^2 + 2 * sides * x = budget for x = 1 / cell size.
+    if area > 0:
+        x = (-2 * sides + math.sqrt(4 * sides**2 + 4 * area * budget)) / (2 * area)
+    else:
+        x = budget / (2 * sides)
+    return max(requested, 1.0 / x) * (1 + 1e-9)
+
+
 def _in_box(px: Column, py: Column) -> Column:
     return (
         (px >= F.col("min_lon")) & (px <= F.col("max_lon")) & (py >= F.col("min_lat")) & (py <= F.col("max_lat"))
@@ -340,13 +366,14 @@ def assign_neighbourhood(
     keep: tuple[str, ...] = (),
     cell_size: float = DEFAULT_CELL_SIZE,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    max_cells: int = DEFAULT_MAX_CELLS,
 ) -> DataFrame:
     """Each point with its winning feature: the containing one latest in file order.
 
     Adds feature_idx, neighbourhood and neighbourhood_group, all null for a
     point no feature contains (null or NaN coordinates included).
     """
-    index = build_index(features, cell_size=cell_size, broadcast_limit=broadcast_limit)
+    index = build_index(features, cell_size=cell_size, broadcast_limit=broadcast_limit, max_cells=max_cells)
     assigned = assigned_feature(points, index, id_col, lon, lat, keep)
     names = index.prepared.select("feature_idx", "neighbourhood", "neighbourhood_group")
     names = F.broadcast(names) if index.broadcast_features else names

@@ -152,3 +152,12 @@ def test_ray_through_a_vertex(geo):
     """Point 5's test segment passes exactly through the corner (35, 5) of its island."""
     brute = _brute_crossings()
     assert len(brute[(5, 1)]) % 2 == 1
+
+
+def test_cell_size_grows_to_bound_the_cell_count(geo):
+    pts, feats = geo
+    index = spatial.build_index(feats, cell_size=0.001, max_cells=5000)
+    assert index.cell_size > 0.001
+    assert index.cells.count() <= 5000
+    got = {tuple(r) for r in spatial.point_in_polygon_join(pts, feats, cell_size=0.001, max_cells=5000).collect()}
+    assert got == EXPECTED
