@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions import amenity_tokens, booked, integer, money, number, utc_date
 from staylens.operators import tables
-from staylens.operators.snapshots import latest_per_key
 from staylens.plans.common import money_sql
 from staylens.sources.tables import read_calendar, read_labels, read_listings, read_neighbourhoods, read_reviews
 
@@ -92,25 +91,32 @@ def run_ingest_listings(spark: SparkSession, base: str, out_dir: str) -> dict[st
 
 # ---------------------------------------------------------------- current listings
 
+STATE_FIELDS = ("scraped_at", "host_id", "city", "room_type", "price", "latitude", "longitude")
+
+
+def _latest_state(df: DataFrame, times: F.Column) -> DataFrame:
+    latest = F.max_by(F.struct(*STATE_FIELDS), "scraped_at").alias("s")
+    return df.groupBy("id").agg(latest, times.alias("scrape_times")).select(
+        "id", *[F.col(f"s.{c}").alias(c) for c in STATE_FIELDS], "scrape_times"
+    )
+
+
 def listing_state(listings: DataFrame) -> DataFrame:
     """Per id: its latest snapshot's fields plus the set of its scrape times.
 
-    The state of a set of snapshots is the same whatever order or batches
-    they arrive in, which makes merging idempotent.
+    One grouped aggregation with map-side partial aggregation does both, so
+    the snapshots are shuffled once. Rows tied on (id, scraped_at) are
+    identical, so the latest is well defined. The state of a set of
+    snapshots is the same whatever order or batches they arrive in, which
+    makes merging idempotent.
     """
-    times = listings.groupBy("id").agg(F.collect_set("scraped_at").alias("scrape_times"))
-    latest = latest_per_key(listings, "id", "scraped_at").select(
-        "id", "scraped_at", "host_id", "city", "room_type", money("price").alias("price"), "latitude", "longitude"
-    )
-    return latest.join(times, "id")
+    typed = listings.select("id", *[money("price").alias("price") if c == "price" else c for c in STATE_FIELDS])
+    return _latest_state(typed, F.collect_set("scraped_at"))
 
 
 def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
     """Union two states and keep, per id, the newer snapshot and all scrape times."""
-    both = old.unionByName(new)
-    times = both.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("scrape_times"))).alias("scrape_times"))
-    latest = latest_per_key(both.drop("scrape_times"), "id", "scraped_at")
-    return latest.join(times, "id")
+    return _latest_state(old.unionByName(new), F.array_distinct(F.flatten(F.collect_list("scrape_times"))))
 
 
 def finish_state(state: DataFrame) -> DataFrame:
