@@ -35,21 +35,6 @@ def current_listings(listings: DataFrame) -> DataFrame:
     return latest_per_key(listings, "id", "scraped_at")
 
 
-def current_listings_state(listings: DataFrame) -> DataFrame:
-    """Latest snapshot per id with its scrape history and activity flag.
-
-    Adds first_scraped_at (earliest scrape), n_scrapes (distinct scrape
-    times) and active (its latest scrape falls on the latest UTC scrape day
-    of the whole table). Rows are one per id, so the result is the same
-    whatever order or batches the snapshots arrive in.
-    """
-    per_id = listings.groupBy("id").agg(
-        F.min("scraped_at").alias("first_scraped_at"),
-        F.count_distinct("scraped_at").alias("n_scrapes"),
-    )
-    return active_flag(listings, current_listings(listings).join(per_id, "id"))
-
-
 def active_flag(listings: DataFrame, current: DataFrame) -> DataFrame:
     """``current`` plus ``active``: its scrape day equals the table's last scrape day.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions import amenity_tokens, booked, money, percent, ratio, set_text
 from staylens.operators import spatial
 from staylens.plans.common import CURRENT_LISTINGS_SQL, load_current, money_sql
-from staylens.sources.sinks import write_csv
+from staylens.sources.sinks import write_csv, write_table
 from staylens.sources.tables import read_calendar, read_labels, read_neighbourhoods
 
 
@@ -69,7 +69,7 @@ def neighbourhood_grid_assignment(spark: SparkSession, base: str, cell_size: flo
 
 def write_assignments(spark: SparkSession, base: str, path: str) -> None:
     """Write the assignment table as Parquet."""
-    assign_neighbourhood(spark, base).write.mode("overwrite").parquet(path)
+    write_table(assign_neighbourhood(spark, base), path)
 
 
 def overlapping_assignments(spark: SparkSession, base: str) -> DataFrame:
