@@ -308,38 +308,52 @@ def run_ingest_neighbourhoods(spark: SparkSession, base: str, path: str) -> int:
 
 # ---------------------------------------------------------------- changes and history
 
-def _daily_presence(listings: DataFrame) -> DataFrame:
-    """Per (id, scrape day): the price text of its latest snapshot that day."""
-    days = listings.withColumn("day", utc_date("scraped_at"))
-    w = Window.partitionBy("id", "day").orderBy(F.col("scraped_at").desc())
-    return days.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("id", "day", "price")
+def scrape_days(listings: DataFrame) -> DataFrame:
+    """The distinct UTC scrape days numbered in order: (day, k, next_day).
+
+    One row per scrape, so the ordering window runs over a small table.
+    """
+    days = listings.select(utc_date("scraped_at").alias("day")).distinct()
+    w = Window.orderBy("day")
+    return days.select("day", (F.row_number().over(w) - 1).alias("k"), F.lead("day").over(w).alias("next_day"))
 
 
 def changes(listings: DataFrame) -> DataFrame:
     """Listings new, removed or repriced between consecutive scrape days.
 
-    The scrape days form a small table (one row per scrape), numbered in
-    order; each listing's presence on a day is then paired with its presence
-    on the previous day through a full outer join on (id, day).
+    All work per listing happens in one window partitioned by id (bounded by
+    the number of scrapes): the last snapshot of each day gives the day's
+    price, and the previous and next days the listing was present on
+    decide what changed. A row on scrape k yields 'new' when the listing was
+    absent on k-1 and 'price' when its price text differs from k-1 (null
+    equal to null); it yields 'removed' on k+1 when absent there.
     """
-    presence = _daily_presence(listings)
-    days = listings.select(utc_date("scraped_at").alias("day")).distinct()
-    ordered = days.withColumn("next_day", F.lead("day").over(Window.orderBy("day")))
-    pairs = ordered.filter(F.col("next_day").isNotNull())
-    first_day = days.agg(F.min("day")).scalar()
-    old = presence.join(pairs, "day").select(
-        "id", F.col("next_day").alias("scrape_day"), F.col("price").alias("old_price"), F.lit(True).alias("had")
+    days = scrape_days(listings)
+    last_k = days.agg(F.max("k")).scalar()
+    snaps = listings.select("id", "scraped_at", "price", utc_date("scraped_at").alias("day")).join(days, "day")
+    by_id = Window.partitionBy("id").orderBy("day", "scraped_at")
+    daily = snaps.withColumn("_next_in_id", F.lead("day").over(by_id)).filter(
+        F.col("_next_in_id").isNull() | (F.col("_next_in_id") != F.col("day"))
     )
-    new = presence.filter(F.col("day") > first_day).select(
-        "id", F.col("day").alias("scrape_day"), F.col("price").alias("new_price"), F.lit(True).alias("has")
+    by_day = Window.partitionBy("id").orderBy("k")
+    marked = (
+        daily.withColumn("prev_k", F.lag("k").over(by_day))
+        .withColumn("prev_price", F.lag("price").over(by_day))
+        .withColumn("following_k", F.lead("k").over(by_day))
     )
-    j = old.join(new, ["id", "scrape_day"], "full_outer")
-    change = (
-        F.when(F.col("had").isNull(), F.lit("new"))
-        .when(F.col("has").isNull(), F.lit("removed"))
-        .when(~F.col("old_price").eqNullSafe(F.col("new_price")), F.lit("price"))
+    k = F.col("k")
+    appeared = (k > 0) & (F.col("prev_k").isNull() | (F.col("prev_k") < k - 1))
+    repriced = (F.col("prev_k") == k - 1) & ~F.col("price").eqNullSafe(F.col("prev_price"))
+    removed = (k < last_k) & (F.col("following_k").isNull() | (F.col("following_k") > k + 1))
+    null_text = F.lit(None).cast("string")
+    events = F.array_compact(
+        F.array(
+            F.when(appeared, F.struct(F.col("day").alias("scrape_day"), F.lit("new").alias("change"), null_text.alias("old_price"), F.col("price").alias("new_price"))),
+            F.when(repriced, F.struct(F.col("day").alias("scrape_day"), F.lit("price").alias("change"), F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"))),
+            F.when(removed, F.struct(F.col("next_day").alias("scrape_day"), F.lit("removed").alias("change"), F.col("price").alias("old_price"), null_text.alias("new_price"))),
+        )
     )
-    return j.select("id", "scrape_day", change.alias("change"), "old_price", "new_price").filter(F.col("change").isNotNull())
+    return marked.select("id", F.explode(events).alias("e")).select("id", "e.scrape_day", "e.change", "e.old_price", "e.new_price")
 
 
 def listing_changes(spark: SparkSession, base: str) -> DataFrame:
