@@ -140,7 +140,10 @@ def city_occupancy(spark: SparkSession, base: str) -> DataFrame:
     joined = current.join(days, current["id"] == days["listing_id"])
     return (
         joined.groupBy("city")
-        .agg(F.sum("calendar_days").cast("bigint").alias("calendar_days"), F.sum("booked_days").cast("bigint").alias("booked_days"))
+        .agg(
+            F.sum("calendar_days").cast("bigint").alias("calendar_days"),
+            F.sum("booked_days").cast("bigint").alias("booked_days"),
+        )
         .withColumn("occupancy", ratio("booked_days", "calendar_days"))
     )
 

@@ -234,7 +234,9 @@ def append_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> di
     new = collapsed if existing is None else collapsed.join(existing.select("review_id"), "review_id", "left_anti")
     new.write.mode("append").parquet(table_path)
     late = F.unix_micros("ingested_at") > (F.unix_date("review_date").cast("bigint") + LATE_AFTER_DAYS) * 86_400_000_000
-    stats = batch.agg(F.count("*").alias("rows"), F.count_distinct("review_id").alias("ids"), F.count_if(late).alias("late")).first()
+    stats = batch.agg(
+        F.count("*").alias("rows"), F.count_distinct("review_id").alias("ids"), F.count_if(late).alias("late")
+    ).first()
     appended = spark.read.parquet(table_path).count() - (0 if existing is None else existing.count())
     return {"appended": appended, "redelivered": stats["rows"] - stats["ids"], "late": stats["late"]}
 
@@ -346,14 +348,28 @@ def changes(listings: DataFrame) -> DataFrame:
     repriced = (F.col("prev_k") == k - 1) & ~F.col("price").eqNullSafe(F.col("prev_price"))
     removed = (k < last_k) & (F.col("following_k").isNull() | (F.col("following_k") > k + 1))
     null_text = F.lit(None).cast("string")
+
+    def event(when: F.Column, day: str, change: str, old: F.Column, new: F.Column) -> F.Column:
+        return F.when(
+            when,
+            F.struct(
+                F.col(day).alias("scrape_day"),
+                F.lit(change).alias("change"),
+                old.alias("old_price"),
+                new.alias("new_price"),
+            ),
+        )
+
     events = F.array_compact(
         F.array(
-            F.when(appeared, F.struct(F.col("day").alias("scrape_day"), F.lit("new").alias("change"), null_text.alias("old_price"), F.col("price").alias("new_price"))),
-            F.when(repriced, F.struct(F.col("day").alias("scrape_day"), F.lit("price").alias("change"), F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"))),
-            F.when(removed, F.struct(F.col("next_day").alias("scrape_day"), F.lit("removed").alias("change"), F.col("price").alias("old_price"), null_text.alias("new_price"))),
+            event(appeared, "day", "new", null_text, F.col("price")),
+            event(repriced, "day", "price", F.col("prev_price"), F.col("price")),
+            event(removed, "next_day", "removed", F.col("price"), null_text),
         )
     )
-    return marked.select("id", F.explode(events).alias("e")).select("id", "e.scrape_day", "e.change", "e.old_price", "e.new_price")
+    return marked.select("id", F.explode(events).alias("e")).select(
+        "id", "e.scrape_day", "e.change", "e.old_price", "e.new_price"
+    )
 
 
 def listing_changes(spark: SparkSession, base: str) -> DataFrame:

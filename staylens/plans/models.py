@@ -33,7 +33,9 @@ def located(current: DataFrame) -> DataFrame:
     return current.filter(valid_point(lon, lat) & ~((lon == 0.0) & (lat == 0.0)))
 
 
-def location_clusters(current: DataFrame, k: int = DEFAULT_K, max_iter: int = 100, tol: float = 1e-5, seed: int = SEED) -> DataFrame:
+def location_clusters(
+    current: DataFrame, k: int = DEFAULT_K, max_iter: int = 100, tol: float = 1e-5, seed: int = SEED
+) -> DataFrame:
     """k-means clusters of listing coordinates, iterated until centres move less than ``tol``.
 
     Returns one row per current listing: id, coordinates, cluster and its

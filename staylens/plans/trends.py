@@ -31,7 +31,13 @@ def review_ingest_lag(spark: SparkSession, base: str, accuracy: int = 10000) ->
             q.alias("_q"),
             F.avg((lag > LATE_AFTER_DAYS).cast("double")).alias("late_share"),
         )
-        .select("month", "n_deliveries", F.col("_q")[0].alias("median_lag_days"), F.col("_q")[1].alias("p95_lag_days"), "late_share")
+        .select(
+            "month",
+            "n_deliveries",
+            F.col("_q")[0].alias("median_lag_days"),
+            F.col("_q")[1].alias("p95_lag_days"),
+            "late_share",
+        )
     )
 
 

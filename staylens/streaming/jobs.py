@@ -112,7 +112,8 @@ def start_review_dedup(spark: SparkSession, source: str, work_dir: str, trigger:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = latest_per_key(batch, "review_id", "ingested_at", earliest=True)
-        append_new_keys(spark, first.select(*REVIEW_CONTENT, F.col("ingested_at").alias("first_ingested_at")), target, "review_id")
+        rows = first.select(*REVIEW_CONTENT, F.col("ingested_at").alias("first_ingested_at"))
+        append_new_keys(spark, rows, target, "review_id")
 
     return _finish(_run(stream_source(spark, source), work_dir, handle, trigger=trigger), trigger)
 
