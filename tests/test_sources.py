@@ -155,3 +155,14 @@ def test_raw_exports_feed_the_analyses(spark, scratch):
     assigned = {r["id"]: r["neighbourhood"] for r in assign_neighbourhood(current, read_geojson(spark, gj)).collect()}
     assert assigned == {1: "Unit", 2: None, 3: "Unit"}
     assert current.filter(F.col("id").isNull()).count() == 0
+
+
+def test_command_line_runs_an_analysis(spark, scratch):
+    from staylens.__main__ import find_analysis, main
+    from tests.conftest import dataset
+
+    assert find_analysis("city_market_report").__name__ == "city_market_report"
+    out = scratch + "/report"
+    main(["avg_price_by_city", dataset("sf0.01"), out, "--format", "csv"])
+    header = open(sorted(glob.glob(out + "/part-*.csv"))[0], encoding="utf-8").readline().strip()
+    assert header == "city,avg_price"
