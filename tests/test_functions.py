@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staylens import functions as fx
@@ -66,3 +68,13 @@ def test_utc_date_ignores_session_zone(spark):
 def test_text_key_renders_nulls_empty(spark):
     df = spark.createDataFrame([("NY", 5, None)], "c string, i bigint, n string")
     assert df.select(fx.text_key("c", "i", "n")).first()[0] == "NY - 5 - "
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(min_value=0, max_value=10**9), min_size=1, max_size=200))
+def test_money_reads_formatted_amounts(spark, cents):
+    amounts = [c / 100 for c in cents]
+    texts = [f"${a:,.2f}" for a in amounts]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(fx.money("v")).collect()]
+    assert got == [float(t.replace("$", "").replace(",", "")) for t in texts]
