@@ -234,6 +234,26 @@ def neighbourhood_occupancy(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def neighbourhood_seasonality(spark: SparkSession, base: str) -> DataFrame:
+    """Booked share of calendar days per assigned neighbourhood name and week (starting Monday).
+
+    Calendar rows are reduced per (listing, week) before meeting the
+    assignment, so the join carries a handful of rows per listing.
+    """
+    a = assigned_listings(spark, base).select("id", _name_or_blank("neighbourhood").alias("neighbourhood"))
+    cal = read_calendar(spark, base)
+    week = F.date_sub(F.col("cal_date"), F.weekday("cal_date"))
+    per_listing = cal.groupBy("listing_id", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("c"), F.count_if(booked("available")).alias("b")
+    )
+    joined = a.join(per_listing, a["id"] == per_listing["listing_id"])
+    return (
+        joined.groupBy("neighbourhood", "week")
+        .agg(F.sum("c").cast("bigint").alias("calendar_days"), F.sum("b").cast("bigint").alias("booked_days"))
+        .withColumn("occupancy", ratio("booked_days", "calendar_days"))
+    )
+
+
 def room_type_mix_by_neighbourhood(spark: SparkSession, base: str) -> DataFrame:
     """Current listings per assigned neighbourhood name and room type."""
     a = assigned_listings(spark, base, keep=("room_type",))
@@ -384,5 +404,11 @@ SELECT COALESCE(a_name, '') AS neighbourhood, count(*) AS calendar_days,
        count(*) FILTER (WHERE available = 'f') / count(*) AS occupancy
 FROM assigned a JOIN calendar c ON c.listing_id = a.id GROUP BY 1"""
 
+NEIGHBOURHOOD_SEASONALITY_SQL = f"""{CONTAINS_SQL}
+SELECT COALESCE(a_name, '') AS neighbourhood, CAST(date_trunc('week', c.cal_date) AS DATE) AS week,
+       count(*) AS calendar_days, count(*) FILTER (WHERE available = 'f') AS booked_days,
+       count(*) FILTER (WHERE available = 'f') / count(*) AS occupancy
+FROM assigned a JOIN calendar c ON c.listing_id = a.id GROUP BY 1, 2"""
+
 ROOM_TYPE_MIX_BY_NEIGHBOURHOOD_SQL = f"""{CONTAINS_SQL}
 SELECT COALESCE(a_name, '') AS neighbourhood, room_type, count(*) AS n_listings FROM assigned GROUP BY 1, 2"""
