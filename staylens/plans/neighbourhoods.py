@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions import amenity_tokens, booked, money, percent, ratio, set_text
+from staylens.functions import amenity_tokens, booked, money, month_start, percent, ratio, set_text
 from staylens.operators import spatial
 from staylens.plans.common import CURRENT_LISTINGS_SQL, load_current, money_sql
 from staylens.sources.sinks import write_csv, write_table
@@ -254,6 +254,25 @@ def neighbourhood_seasonality(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def neighbourhood_calendar_price(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+    """Nightly calendar prices per assigned neighbourhood name and month.
+
+    Reports priced days, the mean and an approximate median (an actual
+    price whose rank is within n / accuracy of the exact median). The
+    quantile sketch merges partially, so the month's rows of a large
+    neighbourhood never meet in one task.
+    """
+    a = assigned_listings(spark, base).select("id", _name_or_blank("neighbourhood").alias("neighbourhood"))
+    cal = read_calendar(spark, base).select("listing_id", month_start("cal_date").alias("month"), money("price").alias("p"))
+    priced = cal.filter(F.col("p").isNotNull())
+    joined = a.join(priced, a["id"] == priced["listing_id"])
+    return joined.groupBy("neighbourhood", "month").agg(
+        F.count("*").alias("n_priced_days"),
+        F.avg("p").alias("avg_price"),
+        F.percentile_approx("p", 0.5, accuracy).alias("median_price"),
+    )
+
+
 def room_type_mix_by_neighbourhood(spark: SparkSession, base: str) -> DataFrame:
     """Current listings per assigned neighbourhood name and room type."""
     a = assigned_listings(spark, base, keep=("room_type",))

@@ -97,3 +97,24 @@ def test_review_ingest_lag(spark, data):
         for q, v in ((0.5, row["median_lag_days"]), (0.95, row["p95_lag_days"])):
             ranks = [i + 1 for i, x in enumerate(lags) if abs(x - v) < 1e-9]
             assert any(abs(r - math.ceil(q * n)) <= slack for r in ranks), (month, q)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_neighbourhood_calendar_price(spark, data):
+    from staylens.plans import neighbourhoods
+
+    base = dataset(data)
+    sql = f"""{neighbourhoods.CONTAINS_SQL}
+    SELECT COALESCE(a_name, '') AS neighbourhood, CAST(date_trunc('month', c.cal_date) AS DATE) AS month,
+           list_sort(list({money_sql('c.price')})) AS prices
+    FROM assigned a JOIN calendar c ON c.listing_id = a.id
+    WHERE {money_sql('c.price')} IS NOT NULL GROUP BY 1, 2"""
+    exact = {(r[0], r[1]): r[2] for r in duck_for(base).sql(sql).fetchall()}
+    got = {(r[0], r[1]): r for r in neighbourhoods.neighbourhood_calendar_price(spark, base).collect()}
+    assert got.keys() == exact.keys()
+    for key, prices in exact.items():
+        row, n = got[key], len(prices)
+        assert row["n_priced_days"] == n
+        assert math.isclose(row["avg_price"], sum(prices) / n, rel_tol=1e-9)
+        ranks = [i + 1 for i, x in enumerate(prices) if x == row["median_price"]]
+        assert any(abs(r - math.ceil(0.5 * n)) <= max(1, math.floor(0.01 * n)) for r in ranks), key
