@@ -119,9 +119,14 @@ def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
     return _latest_state(old.unionByName(new), F.array_distinct(F.flatten(F.collect_list("scrape_times"))))
 
 
-def finish_state(state: DataFrame) -> DataFrame:
-    """Current-listings table from a state: first scrape, scrape count and active flag."""
-    last_day = state.agg(F.max(utc_date("scraped_at"))).scalar()
+def finish_state(state: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
+    """Current-listings table from a state: first scrape, scrape count and active flag.
+
+    The last scrape day is the latest day of ``snapshots`` when given (a scan
+    of one column), else of the state itself; both hold the same latest day.
+    """
+    source = state if snapshots is None else snapshots
+    last_day = source.agg(F.max(utc_date("scraped_at"))).scalar()
     return state.select(
         "id",
         "scraped_at",
@@ -139,7 +144,8 @@ def finish_state(state: DataFrame) -> DataFrame:
 
 def current_listings(spark: SparkSession, base: str) -> DataFrame:
     """The current-listings table: the latest known state of every listing id."""
-    return finish_state(listing_state(read_listings(spark, base)))
+    listings = read_listings(spark, base)
+    return finish_state(listing_state(listings), listings)
 
 
 def upsert_current_listings(spark: SparkSession, batch: DataFrame, table_root: str) -> int:
