@@ -264,16 +264,21 @@ def candidate_pairs(
     return boxed.join(feats, "feature_idx", how)
 
 
-def candidate_pairs_by_box(points: DataFrame, features: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
-    """Candidates by a box-overlap nested-loop join against broadcast features.
+def candidate_pairs_by_box(
+    points: DataFrame, features: DataFrame, lon: str = "longitude", lat: str = "latitude", **kw
+) -> DataFrame:
+    """Candidates by a box-overlap join against the broadcast feature table.
 
-    Simpler than the grid join and fine for a few hundred features; every
-    point is tested against every box. Used to cross-check the grid join.
+    Every point is tested against every feature box, which suits a few
+    hundred features and cross-checks the grid join. The features are
+    measured first; beyond the broadcast limit the grid join is used.
     """
-    prepared = prepare_features(features)
+    index = build_index(features, **kw)
+    if not index.broadcast_features:
+        return candidate_pairs(points, index, lon, lat)
     px, py = F.col(lon), F.col(lat)
     pts = points.filter(valid_point(px, py))
-    return pts.join(F.broadcast(prepared), _in_box(px, py)).drop(
+    return pts.join(F.broadcast(index.prepared), _in_box(px, py)).drop(
         "neighbourhood", "neighbourhood_group", "min_lon", "min_lat", "max_lon", "max_lat"
     )
 
@@ -330,7 +335,7 @@ def point_in_polygon_join(
     if method == "grid":
         pairs = candidate_pairs(pts, build_index(features, **kw), lon, lat)
     elif method == "box":
-        pairs = candidate_pairs_by_box(pts, features, lon, lat)
+        pairs = candidate_pairs_by_box(pts, features, lon, lat, **kw)
     else:
         raise ValueError(f"unknown method {method!r}")
     return pairs.filter(crossing_count(lon, lat) % 2 == 1).select(id_col, "feature_idx")

@@ -161,3 +161,11 @@ def test_cell_size_grows_to_bound_the_cell_count(geo):
     assert index.cells.count() <= 5000
     got = {tuple(r) for r in spatial.point_in_polygon_join(pts, feats, cell_size=0.001, max_cells=5000).collect()}
     assert got == EXPECTED
+
+
+def test_box_join_falls_back_to_grid_beyond_the_limit(geo):
+    pts, feats = geo
+    got = spatial.point_in_polygon_join(pts, feats, method="box", broadcast_limit=0)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan
+    assert {tuple(r) for r in got.collect()} == EXPECTED
