@@ -169,3 +169,19 @@ def test_box_join_falls_back_to_grid_beyond_the_limit(geo):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan
     assert {tuple(r) for r in got.collect()} == EXPECTED
+
+
+def test_cell_size_bound_edge_cases():
+    assert spatial._cell_size_within(0.01, 0, 0.0, 0.0, 100) == 0.01
+    # Zero-area boxes (a vertical line of features): only the sides term grows.
+    size = spatial._cell_size_within(0.01, 10, 0.0, 50.0, 1000)
+    assert 2 * 50.0 / size + 40 <= 1000 + 1e-6 and size > 0.01
+    with pytest.raises(ValueError):
+        spatial._cell_size_within(0.01, 300, 1.0, 1.0, 1000)
+
+
+def test_no_features_leaves_every_point_unassigned(spark, geo):
+    pts, feats = geo
+    empty = feats.limit(0)
+    rows = spatial.assign_neighbourhood(pts, empty).collect()
+    assert len(rows) == len(POINTS) and all(r["feature_idx"] is None for r in rows)
