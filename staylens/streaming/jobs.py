@@ -137,11 +137,15 @@ def start_daily_reviews(spark: SparkSession, source: str, work_dir: str, trigger
     """Keep ``<work_dir>/daily`` (review_date, n_reviews, n_reviewers) current.
 
     On-time deliveries are reduced to distinct (review_date, review_id,
-    reviewer_id) and appended once to ``<work_dir>/seen``; the days a batch
-    touches are then recounted from it and upserted. Late deliveries are
-    counted per batch in ``<work_dir>/late_report``.
+    reviewer_id) and appended once to ``<work_dir>/seen``, a table
+    partitioned by review month; a batch reads back only the months it
+    touches (the semi-join on the partition column prunes the rest), both to
+    skip rows already recorded and to recount its days, which are then
+    upserted. Late deliveries are counted per batch in
+    ``<work_dir>/late_report``.
     """
     seen, daily, report = f"{work_dir}/seen", f"{work_dir}/daily", f"{work_dir}/late_report"
+    triple = ["review_date", "review_id", "reviewer_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -155,11 +159,18 @@ def start_daily_reviews(spark: SparkSession, source: str, work_dir: str, trigger
         late = batch.agg(F.count_if(~ok).alias("n_late"), F.count("*").alias("n_rows")).withColumn(
             "batch_id", F.lit(batch_id)
         )
-        keep = batch.filter(ok).select("review_date", "review_id", "reviewer_id").distinct()
-        append_new_keys(spark, keep, seen, "review_id")
+        keep = batch.filter(ok).select(*triple).distinct().withColumn("review_month", month_start("review_date"))
         days = keep.select("review_date").distinct()
+        months = keep.select("review_month").distinct()
+
+        def touched() -> DataFrame:
+            return spark.read.parquet(seen).join(months, "review_month", "left_semi")
+
+        if _exists(spark, seen):
+            keep = keep.join(touched(), [*triple, "review_month"], "left_anti")
+        keep.write.mode("append").partitionBy("review_month").parquet(seen)
         counts = (
-            spark.read.parquet(seen)
+            touched()
             .join(days, "review_date", "left_semi")
             .groupBy("review_date")
             .agg(F.count_distinct("review_id").alias("n_reviews"), F.count_distinct("reviewer_id").alias("n_reviewers"))
