@@ -166,3 +166,14 @@ def test_command_line_runs_an_analysis(spark, scratch):
     main(["avg_price_by_city", dataset("sf0.01"), out, "--format", "csv"])
     header = open(sorted(glob.glob(out + "/part-*.csv"))[0], encoding="utf-8").readline().strip()
     assert header == "city,avg_price"
+
+
+def test_command_line_refuses_helpers_and_unknown_names():
+    import pytest
+
+    from staylens.__main__ import find_analysis
+
+    for name in ("city_figures", "no_such_analysis", "_labelled"):
+        with pytest.raises(SystemExit):
+            find_analysis(name)
+    assert find_analysis("stream_booked_days").__module__ == "staylens.streaming.jobs"
