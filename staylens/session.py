@@ -50,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` and makes it the folder of
     ``DataFrame.checkpoint`` too. A local-mode session without it gets a
-    new temporary folder, which is then set on the session; on a cluster a
+    new temporary folder, which its Spark context then keeps; on a cluster a
     missing setting is an error, since executors need shared storage.
     """
     sc = spark.sparkContext
@@ -62,7 +62,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     root = tempfile.mkdtemp(prefix="staylens-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 import pytest
 
-from staylens.session import build_session
+from staylens.session import build_session, checkpoint_root
 from staylens.sources.tables import TABLE_NAMES, table_path
 
 
@@ -25,8 +25,7 @@ def dataset(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="staylens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="staylens-test-ckpt-"))
+    checkpoint_root(session)
     yield session
 
 
