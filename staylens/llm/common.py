@@ -6,12 +6,13 @@ from __future__ import annotations
 
 import functools
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staylens.session import scratch_folder
 
@@ -24,6 +25,9 @@ ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Tables of at most this many bytes may be sent to every executor.
 BROADCAST_BYTES = 8 << 20
 
+# Rows numbered together in one task by ``numbered``.
+NUMBERED_PART_ROWS = 50_000
+
 
 def read(spark: SparkSession, base: str, table: str) -> DataFrame:
     """One table of a dataset folder."""
@@ -55,6 +59,30 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % divisor
 
 
+def numbered(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group without gaps from 0, also in groups of any size.
+
+    Each group is dealt out by hash into parts of about ``NUMBERED_PART_ROWS``
+    rows. Parts are numbered on their own, each from the sum of the parts
+    before it.
+    """
+    parts = df.count() // NUMBERED_PART_ROWS + 1
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        dealt.groupBy(group, "_part")
+        .agg(F.count("*").alias("_rows"))
+        .select(group, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    )
+    inside = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)) - 1
+    return (
+        dealt.withColumn("_inside", inside)
+        .join(starts, [group, "_part"])
+        .withColumn(name, (F.col("_start") + F.col("_inside")).cast("long"))
+        .drop("_part", "_start", "_inside")
+    )
+
+
 def by_batch(
     df: DataFrame, make: Callable[..., Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str, *args
 ) -> DataFrame:

@@ -16,16 +16,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from staylens.llm.common import read
+from staylens.llm.common import numbered, read
 
 # A shard: (region, rack, shard number, weight).
 Shard = tuple[str, str, int, float]
 
-# Rows numbered together in one task when slots are given out.
-SLOT_GROUP_ROWS = 50_000
-
 
 def balanced_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int = 2) -> list[Shard]:
     """Equal shards 0..n-1, dealt out to racks and regions in order."""
@@ -71,30 +67,6 @@ def assigned_shard(key: Column, tree: Sequence[Shard]) -> Column:
     return winner(winner(winner(F.array(*regions), "below"), "below"), "shard")
 
 
-def numbered(df: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group without gaps from 0, also in groups of any size.
-
-    Each group is dealt out by hash into parts of about ``SLOT_GROUP_ROWS``
-    rows. Parts are numbered on their own, each from the sum of the parts
-    before it.
-    """
-    parts = df.count() // SLOT_GROUP_ROWS + 1
-    dealt = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        dealt.groupBy(group, "_part")
-        .agg(F.count("*").alias("_rows"))
-        .select(group, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    )
-    inside = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)) - 1
-    return (
-        dealt.withColumn("_inside", inside)
-        .join(starts, [group, "_part"])
-        .withColumn(name, (F.col("_start") + F.col("_inside")).cast("long"))
-        .drop("_part", "_start", "_inside")
-    )
-
-
 def shard_documents(docs: DataFrame, tree: Sequence[Shard], grown: Sequence[Shard] | None = None) -> DataFrame:
     """Place every document in a shard of ``tree`` and give it a slot there.
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from staylens.llm import sharding
+from staylens.llm import common, sharding
 from tests.llm.conftest import DOCS, documents
 
 
@@ -35,7 +35,7 @@ def test_weight_change_moves_rows_only_through_its_subtree(spark):
 
 
 def test_slots_are_gapless_over_many_parts(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "SLOT_GROUP_ROWS", 50)
+    monkeypatch.setattr(common, "NUMBERED_PART_ROWS", 50)
     texts = [None, "", "é", *["same text"] * 40, *[f"text {i}" for i in range(400)]]
     rows = sharding.shard_documents(documents(spark, texts, "shard slot _part"), sharding.balanced_tree(8)).collect()
     slots = defaultdict(list)
