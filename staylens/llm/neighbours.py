@@ -21,15 +21,15 @@ from pyspark.sql.window import Window
 from staylens.llm.common import by_batch, read, small_or_shuffled, store
 
 # Neighbours kept for every node.
-DEGREE = 16
+DEGREE = 32
 # Nodes compared at once for the first graph, and how many such divisions it uses.
 BLOCK = 512
 DIVISIONS = 4
 # Rows from which the hyperplanes' middles are taken.
 SAMPLE = 10_000
 # Nearest nodes that a search keeps, and how many it expands at a time.
-BEAM = 64
-EXPAND = 12
+BEAM = 96
+EXPAND = 16
 # Rounds end when fewer than this share of the graph's edges are new.
 SETTLED = 0.02
 SEED = 5
@@ -88,7 +88,7 @@ def _group_batches(degree: int):
             ids[place] = flat.field("id")
             reach = np.zeros(place.shape)
             reach[place] = flat.field("reach")
-            values = np.asarray(flat.field("vector").flatten(), dtype=np.float32)
+            values = np.frombuffer(b"".join(flat.field("code").to_pylist()), dtype=np.int8)
             points = np.zeros((*place.shape, len(values) // len(flat)), dtype=np.float32)
             points[place] = values.reshape(len(flat), -1)
             found.append(_compare(ids, points, reach, degree))
@@ -97,11 +97,32 @@ def _group_batches(degree: int):
     return work
 
 
+def _code_batches(largest: float):
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values = np.asarray(batch.column("vector").flatten()).reshape(batch.num_rows, -1)
+        codes = np.round(values * (127 / largest)).astype(np.int8)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array([c.tobytes() for c in codes], pa.binary())], names=["node", "code"]
+        )
+
+    return work
+
+
+def coded(nodes: DataFrame) -> DataFrame:
+    """Vectors with one byte a component, all on one scale: node, code.
+
+    The graph is built from these, since its rounds send every vector to all
+    of its neighbours. Searches measure the vectors themselves.
+    """
+    largest = nodes.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0]
+    return store(by_batch(nodes.select("node", "vector"), _code_batches, "node long, code binary", largest), "node-codes")
+
+
 def _compared(grouped: DataFrame, degree: int) -> DataFrame:
     return by_batch(grouped.select("members"), _group_batches, "node long, other long, distance double", degree)
 
 
-def first_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
+def first_graph(nodes: DataFrame, codes: DataFrame, degree: int = DEGREE) -> DataFrame:
     """Neighbours among nodes on the same side of random hyperplanes.
 
     Each division cuts the nodes by enough hyperplanes for blocks of about
@@ -119,29 +140,30 @@ def first_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
         )
         return F.when(product > float(middle), "1").otherwise("0")
 
-    codes = [
+    sides = [
         F.concat(F.lit(f"{d}:"), *[side(planes[d * bits + b], middles[d * bits + b]) for b in range(bits)])
         for d in range(DIVISIONS if bits else 1)
     ]
-    dealt = store(nodes.select("node", "vector", F.explode(F.array(*codes)).alias("code")), "node-codes")
-    sizes = store(dealt.groupBy("code").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts")), "code-sizes")
-    member = F.struct(F.col("node").alias("id"), F.lit(float("inf")).alias("reach"), F.col("vector").cast("array<float>").alias("vector"))
+    dealt = store(nodes.select("node", F.explode(F.array(*sides)).alias("side")), "node-sides")
+    sizes = store(dealt.groupBy("side").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts")), "side-sizes")
+    member = F.struct(F.col("node").alias("id"), F.lit(float("inf")).alias("reach"), "code")
     blocks = (
-        dealt.join(small_or_shuffled(sizes, 40), "code")
-        .groupBy("code", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+        dealt.join(small_or_shuffled(sizes, 40), "side").join(codes, "node")
+        .groupBy("side", F.pmod(F.xxhash64("node"), "parts").alias("part"))
         .agg(F.collect_list(member).alias("members"))
     )
     return store(nearest(_compared(blocks, degree).withColumn("new", F.lit(True)), degree), "graph")
 
 
 def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
-    """Approximate nearest neighbours of every node: node, other, distance.
+    """Approximate nearest neighbours of every node: node, other, distance (in code units).
 
     ``nodes`` has a distinct long ``node`` and its ``vector``. Every round
-    joins each node's neighbours, and as many nodes that list it, with their
-    vectors and compares them with each other.
+    joins each node's neighbours, and half as many nodes that list it, with
+    their vectors and compares them with each other.
     """
-    graph = first_graph(nodes, degree)
+    codes = coded(nodes)
+    graph = first_graph(nodes, codes, degree)
     edges = graph.count()
     fresh = edges
     while fresh > SETTLED * edges:
@@ -149,18 +171,18 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
         order = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("new"), F.xxhash64("id", "hub")))
         members = (
             graph.select(F.col("node").alias("hub"), F.col("other").alias("id"))
-            .unionByName(back.withColumn("rank", order).where(F.col("rank") <= degree).select("hub", "id"))
+            .unionByName(back.withColumn("rank", order).where(F.col("rank") <= degree // 2).select("hub", "id"))
             .distinct()
         )
         reach = graph.groupBy(F.col("node").alias("id")).agg(
             F.when(F.count("*") < degree, float("inf")).otherwise(F.max("distance")).alias("reach")
         )
         points = store(
-            nodes.select(F.col("node").alias("id"), F.col("vector").cast("array<float>").alias("vector"))
+            codes.withColumnRenamed("node", "id")
             .join(reach, "id", "left").fillna(float("inf"), ["reach"]),
             "points",
         )
-        groups = members.join(points, "id").groupBy("hub").agg(F.collect_list(F.struct("id", "reach", "vector")).alias("members"))
+        groups = members.join(points, "id").groupBy("hub").agg(F.collect_list(F.struct("id", "reach", "code")).alias("members"))
         better = _compared(groups, degree // 2).withColumn("new", F.lit(True))
         graph = store(nearest(graph.withColumn("new", F.lit(False)).unionByName(better), degree), "graph")
         fresh = graph.where("new").count()
