@@ -11,6 +11,7 @@ over.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from staylens.llm.common import by_batch, numbered, read, store
+from staylens.llm.common import ASCII_LOWER, by_batch, numbered, read, store
 
 CAPACITY = 4096
 # Tokens of its place that a piece may leave empty before it is cut.
@@ -30,11 +31,17 @@ END_OF_DOCUMENT = 2
 CACHED_WORDS = 400_000
 
 
+# Between an ASCII letter or digit and punctuation other than an apostrophe.
+_WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])")
+# Stands between words that are tokenised in one call.
+_BETWEEN = "\x01"
+
+
 class WordTokenizer:
     """Token ids of whole texts, tokenising each distinct word once.
 
-    Only for tokenizers that drop white space and never merge across it, as
-    one with word ends does.
+    Only for tokenizers that lower-case, drop white space and never merge
+    across it or across the end of a word, as one with word ends does.
     """
 
     def __init__(self, path: str):
@@ -42,6 +49,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.between = self.tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
@@ -49,18 +57,36 @@ class WordTokenizer:
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenise words and keep their ids; many share a call, split again at the ids between them."""
+        texts = [w.decode() for w in words]
+        calls = [f" {_BETWEEN} ".join([*texts[i : i + 500], ""]) for i in range(0, len(texts), 500)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(calls, add_special_tokens=False)]
+        ids = np.concatenate(found)
+        ends = np.flatnonzero(ids == self.between[0])
+        sizes = np.diff(ends, prepend=-1) - 1
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.delete(ids, ends)])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit numbers."""
         if len(self.known) > CACHED_WORDS:
             self._forget()
-        split = [t.encode("utf-8", "replace").split() for t in texts]
+        split = []
+        for text in texts:
+            data = text.encode("utf-8", "replace")
+            # Special tokens, such as <|endoftext|>, are case-sensitive and hold punctuation.
+            split.append((data if b"<|" in data else _WORD_END.sub(b" ", data.translate(ASCII_LOWER))).split())
         new = list(set().union(*split) - self.known.keys())
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-            ends = self.starts[-1] + np.cumsum([len(f) for f in found])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *[np.array(f, np.uint32) for f in found]])
-            self.starts = np.concatenate([self.starts, ends])
+        plain = [w for w in new if _BETWEEN.encode() not in w]
+        if plain:
+            self._learn(plain)
+        for word in set(new).difference(plain):
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            self.known[word] = len(self.known)
+            self.starts = np.append(self.starts, self.starts[-1] + len(ids))
+            self.ids = np.append(self.ids, np.array(ids, np.uint32))
         out = []
         for words in split:
             at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
@@ -89,9 +115,9 @@ def _piece_batches(path: str, capacity: int):
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for at in range(0, batch.num_rows, 64):
-            ids_of = batch.column("doc_id")[at : at + 64].to_pylist()
-            texts = [t or "" for t in batch.column("text")[at : at + 64].to_pylist()]
+        for at in range(0, batch.num_rows, 256):
+            ids_of = batch.column("doc_id")[at : at + 256].to_pylist()
+            texts = [t or "" for t in batch.column("text")[at : at + 256].to_pylist()]
             for doc, ids in zip(ids_of, tokenizer.encode(texts)):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 start = 0
