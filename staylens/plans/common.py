@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators.snapshots import current_listings, distinct_reviews
-from staylens.sources.tables import read_listings, read_reviews
+from staylens.session import scratch_folder
+from staylens.sources.tables import REVIEW_FLAGS, read_listings, read_reviews, read_table
 
 # DuckDB SQL for the same inputs, used as the reference for the analyses'
 # own checks: latest snapshot per listing id, and money text as a number.
@@ -33,6 +35,25 @@ def load_current(spark: SparkSession, base: str) -> DataFrame:
     return current_listings(read_listings(spark, base))
 
 
+def stored_current(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Chosen columns of current listings, written to the shared work folder and read back.
+
+    Adaptive execution splits a hot listing's reviews only if both sides of
+    their join come fresh from an exchange. Current listings as computed are
+    already grouped by id and would skip theirs; read from files they don't.
+    """
+    current = load_current(spark, base).select("id", *columns)
+    path = scratch_folder(spark, "current-listings")
+    current.write.parquet(path)
+    return spark.read.schema(current.schema).parquet(path)
+
+
 def load_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Distinct reviews of a dataset folder (without comments)."""
     return distinct_reviews(read_reviews(spark, base))
+
+
+def cancellation_notes(spark: SparkSession, base: str) -> DataFrame:
+    """Ids of reviews that are automated notes about a cancelled reservation, not stays."""
+    flags = read_table(spark, base, REVIEW_FLAGS)
+    return flags.where(F.col("flag") == "auto_cancellation").select("review_id").distinct()

@@ -26,10 +26,6 @@ from staylens.plans.common import load_current
 from staylens.sources.tables import read_reviews
 from staylens.session import checkpoint_root
 
-# Rounds after which propagation gives up with an error instead of
-# returning labels that have not converged.
-MAX_ROUNDS = 200
-
 
 def host_guest_edges(reviews: DataFrame, current: DataFrame) -> DataFrame:
     """Distinct (guest, host) pairs through reviews of current listings.
@@ -42,13 +38,16 @@ def host_guest_edges(reviews: DataFrame, current: DataFrame) -> DataFrame:
     return pairs.join(hosts, "listing_id").select(F.col("reviewer_id").alias("guest"), F.col("host_id").alias("host")).distinct()
 
 
-def host_components(hosts: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every host with the smallest host id of its component: (host, label)."""
+def host_components(hosts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every host with the smallest host id of its component: (host, label).
+
+    Labels only ever fall, so the rounds end when none changes.
+    """
     spark = hosts.sparkSession
     checkpoint_root(spark)
     labels = hosts.select(F.col("host_id").alias("host")).distinct().withColumn("label", F.col("host"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    while True:
         guest_min = edges.join(labels, "host").groupBy("guest").agg(F.min("label").alias("glabel"))
         host_min = edges.join(guest_min, "guest").groupBy("host").agg(F.min("glabel").alias("m"))
         hooked = labels.join(host_min, "host", "left").select(
@@ -63,10 +62,9 @@ def host_components(hosts: DataFrame, edges: DataFrame, max_rounds: int = MAX_RO
         if changed.isEmpty():
             return jumped
         labels = jumped
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def components(reviews: DataFrame, current: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(reviews: DataFrame, current: DataFrame) -> DataFrame:
     """One row per host and guest node with its component id and size.
 
     The edge table is read twice per round, so it is materialised once in
@@ -74,7 +72,7 @@ def components(reviews: DataFrame, current: DataFrame, max_rounds: int = MAX_ROU
     """
     checkpoint_root(current.sparkSession)
     edges = host_guest_edges(reviews, current).checkpoint()
-    hosts = host_components(current, edges, max_rounds)
+    hosts = host_components(current, edges)
     guests = edges.join(hosts, "host").groupBy("guest").agg(F.min("label").alias("label"))
     nodes = hosts.select(F.lit("host").alias("node_type"), F.col("host").alias("node_id"), "label").unionByName(
         guests.select(F.lit("guest").alias("node_type"), F.col("guest").alias("node_id"), "label")

@@ -240,11 +240,9 @@ def append_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> di
     new = collapsed if existing is None else collapsed.join(existing.select("review_id"), "review_id", "left_anti")
     new.write.mode("append").parquet(table_path)
     late = F.unix_micros("ingested_at") > (F.unix_date("review_date").cast("bigint") + LATE_AFTER_DAYS) * 86_400_000_000
-    stats = batch.agg(
-        F.count("*").alias("rows"), F.count_distinct("review_id").alias("ids"), F.count_if(late).alias("late")
-    ).first()
+    stats = batch.agg(F.count("*").alias("rows"), F.count_if(late).alias("late")).first()
     appended = spark.read.parquet(table_path).count() - (0 if existing is None else existing.count())
-    return {"appended": appended, "redelivered": stats["rows"] - stats["ids"], "late": stats["late"]}
+    return {"appended": appended, "redelivered": stats["rows"] - appended, "late": stats["late"]}
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -338,7 +336,9 @@ def changes(listings: DataFrame) -> DataFrame:
     """
     days = scrape_days(listings)
     last_k = days.agg(F.max("k")).scalar()
-    snaps = listings.select("id", "scraped_at", "price", utc_date("scraped_at").alias("day")).join(days, "day")
+    snaps = listings.select("id", "scraped_at", "price", utc_date("scraped_at").alias("day")).join(
+        F.broadcast(days), "day"  # one row per scrape day
+    )
     by_id = Window.partitionBy("id").orderBy("day", "scraped_at")
     daily = snaps.withColumn("_next_in_id", F.lead("day").over(by_id)).filter(
         F.col("_next_in_id").isNull() | (F.col("_next_in_id") != F.col("day"))

@@ -119,13 +119,14 @@ def approx_price_quantiles_by_city(spark: SparkSession, base: str, accuracy: int
 def write_market_report(spark: SparkSession, base: str, out_dir: str) -> None:
     """Write each per-city figure as its own comma-separated result folder.
 
-    Folders: avg_price, avg_price_by_room_type, avg_reviews_per_month,
+    Folders: n_listings, avg_price, avg_price_by_room_type, avg_reviews_per_month,
     nights_per_year and spend_per_year (rounded to cents, no exponent).
-    The figures are computed once and cached for the five writes.
+    The figures are computed once and cached for the writes.
     """
     figures = city_figures(load_current(spark, base)).cache()
     try:
         out = out_dir.rstrip("/")
+        write_csv(figures.select("city", "n_listings"), os.path.join(out, "n_listings"))
         write_csv(figures.select("city", "avg_price"), os.path.join(out, "avg_price"))
         write_csv(figures.select("city", "avg_reviews_per_month"), os.path.join(out, "avg_reviews_per_month"))
         write_csv(figures.select("city", "nights_per_year"), os.path.join(out, "nights_per_year"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Imputer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Imputer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +25,8 @@ from staylens.sources.tables import read_labels
 
 DEFAULT_K = 8
 SEED = 42
+# Amenity tokens are hashed to this many features: none is left out, and no vocabulary is gathered.
+AMENITY_SLOTS = 1 << 14
 
 
 def located(current: DataFrame) -> DataFrame:
@@ -44,6 +46,9 @@ def location_clusters(
     assembler = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features")
     points = assembler.transform(located(current).select("id", "latitude", "longitude"))
     model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, initMode="k-means||").fit(points)
+    while model.summary.numIter >= max_iter:  # stopped by the limit, not by its centres
+        max_iter *= 4
+        model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, initMode="k-means||").fit(points)
     centres = model.clusterCenters()
     centre_lon = F.element_at(F.array(*[F.lit(float(c[0])) for c in centres]), F.col("prediction") + 1)
     centre_lat = F.element_at(F.array(*[F.lit(float(c[1])) for c in centres]), F.col("prediction") + 1)
@@ -96,7 +101,7 @@ def price_pipeline() -> Pipeline:
                 outputCols=["accommodates_f", "latitude_f", "longitude_f"],
                 strategy="median",
             ),
-            CountVectorizer(inputCol="tokens", outputCol="amenity_vec", binary=True, minDF=2.0),
+            HashingTF(inputCol="tokens", outputCol="amenity_vec", binary=True, numFeatures=AMENITY_SLOTS),
             VectorAssembler(
                 inputCols=["room_vec", "city_vec", "accommodates_f", "latitude_f", "longitude_f", "amenity_vec"],
                 outputCol="features",
@@ -172,8 +177,10 @@ def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: in
     indexer = StringIndexer(inputCol="label", outputCol="label_idx")
     train = data.filter(F.col("label").isNotNull())
     index_model = indexer.fit(train)
+    # Deep enough for a leaf per label with room to spare; Spark's trees have at most 30 levels.
+    depth = min(30, len(index_model.labels).bit_length() + 3)
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label_idx", numTrees=num_trees, maxDepth=8, seed=seed
+        featuresCol="features", labelCol="label_idx", numTrees=num_trees, maxDepth=depth, seed=seed
     )
     forest_model = forest.fit(index_model.transform(assembler.transform(train)))
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=index_model.labels)

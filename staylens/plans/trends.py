@@ -51,7 +51,7 @@ def host_churn(spark: SparkSession, base: str) -> DataFrame:
     present = listings.groupBy("host_id", "day").agg(F.count_distinct("id").alias("listings_before"))
     days = listings.select("day").distinct()
     pairs = days.withColumn("next_day", F.lead("day").over(Window.orderBy("day"))).filter(F.col("next_day").isNotNull())
-    before = present.join(pairs, "day")
+    before = present.join(F.broadcast(pairs), "day")  # one row per scrape day
     after = present.select("host_id", F.col("day").alias("next_day"))
     return before.join(after, ["host_id", "next_day"], "left_anti").select(
         "host_id", F.col("next_day").alias("scrape_day"), "listings_before"

@@ -1,7 +1,7 @@
 """Readers for the rental tables stored as Parquet, one file or folder per table.
 
 A dataset folder holds ``listings``, ``calendar``, ``reviews``,
-``neighbourhood_labels`` and ``neighbourhoods``, each as ``<name>.parquet``.
+``neighbourhood_labels``, ``neighbourhoods`` and ``review_flags``, each as ``<name>.parquet``.
 Reads are lazy: Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -14,8 +14,9 @@ CALENDAR = "calendar"
 REVIEWS = "reviews"
 LABELS = "neighbourhood_labels"
 NEIGHBOURHOODS = "neighbourhoods"
+REVIEW_FLAGS = "review_flags"
 
-TABLE_NAMES = (LISTINGS, CALENDAR, REVIEWS, LABELS, NEIGHBOURHOODS)
+TABLE_NAMES = (LISTINGS, CALENDAR, REVIEWS, LABELS, NEIGHBOURHOODS, REVIEW_FLAGS)
 
 
 def table_path(base: str, name: str) -> str:

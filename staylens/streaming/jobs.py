@@ -164,7 +164,8 @@ def start_daily_reviews(spark: SparkSession, source: str, work_dir: str, trigger
         months = keep.select("review_month").distinct()
 
         def touched() -> DataFrame:
-            return spark.read.parquet(seen).join(months, "review_month", "left_semi")
+            # An empty first batch leaves a table without files to take the schema from.
+            return spark.read.schema(keep.schema).parquet(seen).join(months, "review_month", "left_semi")
 
         if _exists(spark, seen):
             keep = keep.join(touched(), [*triple, "review_month"], "left_anti")

@@ -88,7 +88,7 @@ def test_market_report_writes_plain_spend(spark, scratch):
     market.write_market_report(spark, data, scratch + "/report")
     text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(scratch + "/report/spend_per_year/part-*"))
     assert "E" not in text and text.strip().split(",")[1].count(".") == 1
-    assert len(glob.glob(scratch + "/report/*/_SUCCESS")) == 5
+    assert len(glob.glob(scratch + "/report/*/_SUCCESS")) == 6
 
 
 def test_amenity_sets_written_as_text(spark, scratch):
