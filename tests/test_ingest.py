@@ -78,7 +78,7 @@ def test_append_reviews_adds_each_id_once(spark, scratch):
     first = ingest.append_reviews(spark, batch, table)
     again = ingest.append_reviews(spark, batch, table)
     assert first == {"appended": 2, "redelivered": 1, "late": 2}
-    assert again["appended"] == 0
+    assert again == {"appended": 0, "redelivered": 3, "late": 2}
     rows = {r["review_id"]: r for r in spark.read.parquet(table).collect()}
     assert rows[1]["n_deliveries"] == 2 and rows[1]["first_ingested_at"].replace(tzinfo=None) == on_time.replace(tzinfo=None)
 

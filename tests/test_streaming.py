@@ -60,3 +60,16 @@ def test_daily_counts_leave_out_late_deliveries(spark):
     rows = [tuple(r) for r in jobs.stream_daily_reviews(spark, dataset("odd")).collect()]
     expected = duck_for(dataset("odd")).sql(jobs.STREAM_DAILY_REVIEWS_SQL).fetchall()
     assert_same_rows(rows, expected)
+
+
+def test_daily_counts_start_with_late_deliveries_only(spark, scratch):
+    src = spark.read.parquet(os.path.join(dataset("sf0.01"), "reviews.parquet"))
+    source, work = scratch + "/source", scratch + "/work"
+    src.filter(~jobs.on_time()).coalesce(1).write.mode("append").parquet(source)
+    jobs.start_daily_reviews(spark, source, work)
+    src.filter(jobs.on_time()).coalesce(1).write.mode("append").parquet(source)
+    jobs.start_daily_reviews(spark, source, work)
+    from staylens.operators import tables
+
+    got = [tuple(r) for r in tables.read_latest(spark, work + "/daily").collect()]
+    assert_same_rows(got, duck_for(dataset("sf0.01")).sql(jobs.STREAM_DAILY_REVIEWS_SQL).fetchall())
