@@ -25,6 +25,9 @@ ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Tables of at most this many bytes may be sent to every executor.
 BROADCAST_BYTES = 8 << 20
 
+# Setting that removes a query's shuffle files as soon as it ends.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Rows numbered together in one task by ``numbered``.
 NUMBERED_PART_ROWS = 50_000
 
@@ -38,11 +41,18 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
 
     Later steps then start from files instead of recomputing ``df``, also
-    after an executor is lost.
+    after an executor is lost. Nothing reads the shuffle files of the write
+    again, so Spark removes them when it ends.
     """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small_or_shuffled(df: DataFrame, row_bytes: Column | int) -> DataFrame:

@@ -1,11 +1,16 @@
 """Score texts with a Katz backoff bigram model.
 
-Word and word-pair counts of all training texts are stored as tables. Good
-and Turing's estimate discounts small counts, and the mass so freed in a
+Good and Turing's estimate discounts small counts, and the mass so freed in a
 context is shared among the words never seen there, in proportion to their
 own probability. Each context's backoff weight makes its distribution sum to
 exactly one over the known words and a single unknown one. A token is looked
 up as a pair, and only if that was never seen as a word.
+
+Texts are dealt into blocks. A block asks once for each distinct word and pair
+it holds, so a frequent one costs no more than a rare one. What all blocks
+add to a key is summed in the key's bucket and sent back to every block that
+asked. This happens twice: for the counts, then for the sums over each
+context's seen words, from which its backoff weight follows.
 """
 
 from __future__ import annotations
@@ -18,143 +23,241 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.common import ASCII_LOWER, by_batch, read, remainder, store
+from staylens.llm.common import ASCII_LOWER, read, remainder, store
 
 # Counts above this are trusted as they are.
 TRUSTED = 5
 # Every context, and the word table itself, leaves at least this count to unseen words.
 LEAST_LEFT = 0.5
+# Bytes of text in a block, on average, and as many blocks as buckets.
+BLOCK_BYTES = 8 << 20
 # Words are keyed by XXH64; no word is empty or holds white space, so these are free.
-START, END = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" start", b" end"))
+START, END = (np.uint64(xxhash.xxh64_intdigest(mark) & ~1) for mark in (b" start", b" end"))
+# The lowest bit of a key tells pairs from words.
+PAIR = np.uint64(1)
+# Odd factor that tells a pair from its reverse.
+FIRST = np.uint64(0x9E3779B97F4A7C15)
+
+ASKED = "block long, bucket long, keys binary, amounts binary"
+ANSWERED = "block long, bucket long, totals binary, summary array<long>"
 
 
 def token_keys(text: str | None) -> np.ndarray:
     """Keys of a text's words, A-Z lower-cased, between a start and an end mark."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(ASCII_LOWER).split()
     keys = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return np.concatenate(([START], keys, [END])).view(np.int64)
+    return np.concatenate(([START], keys & ~PAIR, [END]))
 
 
-def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of neighbouring keys over some texts, and how often each occurs."""
-    before, word = np.concatenate([k[:-1] for k in keys]), np.concatenate([k[1:] for k in keys])
-    order = np.lexsort((word, before))
-    before, word = before[order], word[order]
-    first = np.flatnonzero(np.concatenate(([True], (before[1:] != before[:-1]) | (word[1:] != word[:-1]))))
-    return before[first], word[first], np.diff(np.append(first, len(order)))
+class Block:
+    """The distinct words and pairs of some texts, and where each token finds its own."""
 
+    def __init__(self, texts: pa.ChunkedArray):
+        streams = [token_keys(t.as_py()) for t in texts]
+        self.sizes = np.array([len(s) - 1 for s in streams])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words, place = np.unique(np.concatenate(streams), return_inverse=True)
+        marks = self.starts + np.arange(len(streams))
+        self.word = np.delete(place, marks)
+        pairs, self.pair = np.unique(np.delete(place, marks + self.sizes) * len(self.words) + self.word, return_inverse=True)
+        self.before, self.after = np.divmod(pairs, len(self.words))
 
-def _pair_batches(per_text: bool):
-    """Pairs counted by text, with its row number, or over the whole batch."""
+    def keys(self) -> np.ndarray:
+        """Keys of all words, then of all pairs."""
+        return np.concatenate([self.words, self.words[self.before] * FIRST + self.words[self.after] | PAIR])
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys = [token_keys(t.as_py()) for t in batch.column("text")]
-        found = [_distinct([k]) for k in keys] if per_text else [_distinct(keys)]
-        columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-        names = ["before", "word", "n"]
-        if per_text:
-            rows = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
-            columns, names = [batch.column("row").take(pa.array(rows)), *columns], ["row", *names]
-        return pa.RecordBatch.from_arrays(columns, names=names)
 
-    return work
+def ask(block: int, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pa.Table:
+    """One row for each bucket with a block's keys, in ascending order, and what it adds to them.
 
+    ``amounts`` has one row for each quantity.
+    """
+    order = np.argsort(keys)
+    keys, amounts = keys[order], amounts[:, order].astype(np.float64)
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    spans = list(zip(starts, [*starts[1:], len(keys)]))
+    return pa.table({
+        "block": pa.array([block] * len(starts), pa.int64()),
+        "bucket": bucket[starts],
+        "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+        "amounts": pa.array([amounts[:, a:b].tobytes() for a, b in spans], pa.binary()),
+    })
 
-@dataclass
-class BackoffModel:
-    """Stored tables of a trained model.
 
-    words: word, n, log_p; pairs: before, word, log_n (discounted count);
-    contexts: before, log_seen, log_unseen. All logarithms are decimal.
+def answer(rows: pa.Table) -> pa.Table:
+    """Totals of a bucket's keys for every block that asked, in the order it asked.
+
+    The last quantity is 1 for exactly one of the blocks that added to a key
+    and 0 for the others. One row also has the bucket's summary: how many
+    words, then pairs, were counted 1 to ``TRUSTED`` + 1 times, all words'
+    counts and the number of counted words.
     """
+    keys = [np.frombuffer(k.as_py(), np.uint64) for k in rows["keys"]]
+    amounts = np.concatenate(
+        [np.frombuffer(a.as_py()).reshape(-1, len(k)) for a, k in zip(rows["amounts"], keys)], axis=1
+    )
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.array([np.bincount(place, a) for a in amounts])
+    adding = np.flatnonzero(amounts[0] > 0)
+    chosen = np.zeros(len(place))
+    chosen[adding[np.unique(place[adding], return_index=True)[1]]] = 1
+    totals = np.vstack([sums[:, place], chosen])
+    is_pair = (distinct & PAIR).astype(bool)
+    few = [np.count_nonzero(sums[0][group] == n) for group in (~is_pair, is_pair) for n in range(1, TRUSTED + 2)]
+    summary = [*few, int(sums[0][~is_pair].sum()), np.count_nonzero(sums[0][~is_pair])]
+    ends = np.cumsum([len(k) for k in keys])
+    return pa.table({
+        "block": rows["block"],
+        "bucket": rows["bucket"],
+        "totals": pa.array([totals[:, b - len(k) : b].tobytes() for k, b in zip(keys, ends)], pa.binary()),
+        "summary": pa.array([summary] + [None] * (len(keys) - 1), pa.list_(pa.int64())),
+    })
 
-    words: DataFrame
-    pairs: DataFrame
-    contexts: DataFrame
-    tokens: int
-    distinct: int
-    log_unknown: float
 
+def answered(rows: pa.Table, keys: np.ndarray, step: int) -> np.ndarray:
+    """Totals from a block's answers of one step, in the order of ``keys``."""
+    parts = sorted((r for r in rows.to_pylist() if r["step"] == step), key=lambda r: r["bucket"])
+    quantities = 2 if step == 1 else 3
+    totals = np.concatenate([np.frombuffer(r["totals"]).reshape(quantities, -1) for r in parts], axis=1)
+    out = np.empty_like(totals)
+    out[:, np.argsort(keys)] = totals
+    return out
 
-def discounted(counts: DataFrame) -> Column:
-    """Good-Turing discounted count for a table's column ``n``, by Katz's formula.
 
-    Where the counts of counts are too sparse to give a share between 0 and 1, the count stays.
+def shares(few: list[int]) -> np.ndarray:
+    """Share of each count from 0 to ``TRUSTED`` + 1 that Good-Turing discounting keeps, by Katz's formula.
+
+    ``few`` says how many words or pairs have each count from 1. Where that
+    is too sparse to give a share between 0 and 1, the count stays.
     """
-    few = dict(counts.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect())
-    rest = (TRUSTED + 1) * few.get(TRUSTED + 1, 0) / few[1] if few.get(1) else 1.0
-    value = F.col("n").cast("double")
+    out = np.ones(TRUSTED + 2)
+    rest = (TRUSTED + 1) * few[TRUSTED] / few[0] if few[0] else 1.0
     for n in range(1, TRUSTED + 1):
-        if few.get(n) and rest < 1:
-            share = ((n + 1) * few.get(n + 1, 0) / few[n] / n - rest) / (1 - rest)
+        if few[n - 1] and rest < 1:
+            share = ((n + 1) * few[n] / few[n - 1] / n - rest) / (1 - rest)
             if 0 < share < 1:
-                value = F.when(F.col("n") == n, n * share).otherwise(value)
-    return value
+                out[n] = share
+    return out
 
 
-def train(docs: DataFrame) -> BackoffModel:
-    """Count all texts and derive the model's tables. A null text counts as empty."""
-    pairs = store(
-        by_batch(docs.select(F.col("text").cast("string")), _pair_batches, "before long, word long, n long", False)
-        .groupBy("before", "word").agg(F.sum("n").alias("n")),
-        "pair-counts",
-    )
-    counted = store(pairs.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    value = discounted(counted)
-    tokens, distinct, kept = counted.agg(F.sum("n"), F.count("*"), F.sum(value)).first()
-    tokens, kept = tokens or 0, kept or 0.0
-    left = max(1 - kept / tokens, LEAST_LEFT / (tokens + LEAST_LEFT)) if tokens else 1.0
-    words = store(counted.withColumn("log_p", F.log10(value * ((1 - left) / kept if kept else 0.0))), "words")
-    joined = pairs.withColumn("value", discounted(pairs)).join(words.select("word", F.pow(F.lit(10.0), "log_p").alias("p")), "word")
-    sums = joined.groupBy("before").agg(F.sum("n").alias("n"), F.sum("value").alias("kept"), F.sum("p").alias("p"))
-    unseen = F.greatest(1 - F.col("kept") / F.col("n"), LEAST_LEFT / (F.col("n") + LEAST_LEFT))
-    contexts = store(
-        sums.select(
-            "before",
-            F.log10((1 - unseen) / F.col("kept")).alias("log_seen"),
-            F.log10(unseen / F.greatest(1 - F.col("p"), F.lit(left))).alias("log_unseen"),
-        ),
-        "contexts",
-    )
-    logs = pairs.select("before", "word", F.log10(discounted(pairs)).alias("log_n"))
-    return BackoffModel(words, logs, contexts, tokens, distinct, float(np.log10(left)))
+@dataclass
+class Totals:
+    """What the model needs to know about all training texts together."""
+
+    tokens: int
+    distinct: int
+    word_shares: np.ndarray
+    pair_shares: np.ndarray
+    # Discounted count of all words, and the probability left to an unknown one.
+    kept: float
+    left: float
+
+    @classmethod
+    def of(cls, summary: list[int]) -> Totals:
+        few_words, few_pairs = summary[: TRUSTED + 1], summary[TRUSTED + 1 : -2]
+        tokens, distinct = summary[-2:]
+        word_shares = shares(few_words)
+        kept = tokens - sum(n * few_words[n - 1] * (1 - word_shares[n]) for n in range(1, TRUSTED + 1))
+        left = max(1 - kept / tokens, LEAST_LEFT / (tokens + LEAST_LEFT)) if tokens else 1.0
+        return cls(tokens, distinct, word_shares, shares(few_pairs), kept, left)
+
+    def word_probability(self, n: np.ndarray) -> np.ndarray:
+        """Probability of words counted ``n`` times."""
+        known = discounted(n, self.word_shares) * ((1 - self.left) / (self.kept or 1.0))
+        return np.where(n > 0, known, self.left)
+
+
+def discounted(n: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    return n * kept[np.minimum(n, TRUSTED + 1).astype(np.int64)]
+
+
+def _count(rows: pa.Table, buckets: int) -> pa.Table:
+    """Ask for the counts of a block's words and pairs, adding those of its training texts."""
+    block = Block(rows["text"])
+    learn = np.repeat(np.asarray(rows["learn"], dtype=np.float64), block.sizes)
+    counts = [np.bincount(at, learn, n) for at, n in ((block.word, len(block.words)), (block.pair, len(block.before)))]
+    return ask(rows["block"][0].as_py(), block.keys(), np.concatenate(counts)[None], buckets)
+
 
+def _seen_after(rows: pa.Table, answers: pa.Table, totals: Totals, buckets: int) -> pa.Table:
+    """Ask for each context's discounted count and the words' own probability, summed over the words seen there.
+
+    Each pair is added by the one block chosen for it.
+    """
+    block = Block(rows["text"])
+    n, chosen = answered(answers, block.keys(), 1)
+    words = len(block.words)
+    kept = np.bincount(block.before, discounted(n[words:], totals.pair_shares) * chosen[words:], words)
+    own = np.bincount(block.before, totals.word_probability(n[:words])[block.after] * chosen[words:], words)
+    return ask(rows["block"][0].as_py(), block.words, np.array([kept, own]), buckets)
+
+
+def _score(rows: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
+    """Scores of a block's texts from the counts and context sums it was sent."""
+    block = Block(rows["text"])
+    n, _ = answered(answers, block.keys(), 1)
+    n, pairs = n[: len(block.words)], n[len(block.words) :]
+    kept, own, _ = answered(answers, block.words, 2)
+    # Every word is followed by a token, and every text has one start and one end.
+    follow = np.where(block.words == START, n[block.words == END], n)
+    unseen = np.maximum(1 - kept / np.maximum(follow, 1), LEAST_LEFT / (follow + LEAST_LEFT))
+    log_seen = np.log10((1 - unseen) / np.where(kept > 0, kept, 1), where=follow > 0, out=np.zeros(len(n)))
+    log_unseen = np.where(follow > 0, np.log10(unseen / np.maximum(1 - own, totals.left)), 0)
+    log_pair = np.log10(discounted(pairs, totals.pair_shares), where=pairs > 0, out=np.zeros(len(pairs)))
+    log_word = np.log10(totals.word_probability(n))
+    score = np.where(pairs > 0, log_pair + log_seen[block.before], log_unseen[block.before] + log_word[block.after])
+    base = np.log10((n + 0.5) / (totals.tokens + 0.5 * (totals.distinct + 1)))
+    by_text = lambda values: np.add.reduceat(values, block.starts)
+    return pa.table({
+        "doc_id": rows["doc_id"],
+        "n_tokens": block.sizes.astype(np.int64),
+        "n_known": by_text((n > 0).astype(np.int64)[block.word]),
+        "train_tokens": np.full(len(block.sizes), totals.tokens, np.int64),
+        "base_score": by_text(base[block.word]),
+        "score": by_text(score[block.pair]),
+    })
 
-def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
-    """Score every text: doc_id, n_tokens, n_known, base_score, score.
 
-    ``score`` is the decimal log probability of the text's words and its end.
-    ``base_score`` is that of single words with half a count added to each
-    known and one unknown word. A null or empty text is just its end.
-    Repeated rows are scored one by one; an empty table gives an empty result.
+def backoff_scores(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Score every text by a model of those texts for which ``learn`` is true.
+
+    Returns doc_id, n_tokens, n_known (tokens that the training texts hold),
+    train_tokens, base_score and score. ``score`` is the decimal log
+    probability of the text's words and its end. ``base_score`` is that of
+    single words with half a count added to each known and one unknown word.
+    A null or empty text is just its end. Repeated rows are counted and
+    scored one by one; an empty table gives an empty result. Only doc_id,
+    text and the columns of ``learn`` are used.
     """
-    rows = store(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string")), "texts"
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    texts = docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
+        F.col("doc_id").cast("long"),
+        F.col("text").cast("string"),
+        F.coalesce(learn, F.lit(False)).alias("learn"),
+    ).groupBy("block")
+    counts = store(
+        texts.applyInArrow(lambda rows: _count(rows, blocks), ASKED).groupBy("bucket").applyInArrow(answer, ANSWERED), "counts"
     )
-    total = model.tokens + 0.5 * (model.distinct + 1)
-    n = F.col("n")
-    pair = F.coalesce(F.col("log_n") + F.col("log_seen"), F.coalesce("log_unseen", F.lit(0.0)) + F.coalesce("log_p", F.lit(model.log_unknown)))
-    scored = (
-        by_batch(rows.select("row", "text"), _pair_batches, "row long, before long, word long, n long", True)
-        .join(model.pairs, ["before", "word"], "left")
-        .join(model.contexts, "before", "left")
-        .join(model.words.withColumnRenamed("n", "count"), "word", "left")
-        .groupBy("row")
-        .agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(F.col("count") > 0, n).otherwise(0)).alias("n_known"),
-            F.sum(n * F.log10((F.coalesce("count", F.lit(0)) + 0.5) / F.lit(total))).alias("base_score"),
-            F.sum(n * pair).alias("score"),
-        )
+    summary = counts.select(*[F.sum(F.col("summary")[i]) for i in range(2 * TRUSTED + 4)]).first()
+    totals = Totals.of([n or 0 for n in summary])
+    counts = counts.select("block", "bucket", "totals", F.lit(1).alias("step"))
+    contexts = store(
+        texts.cogroup(counts.groupBy("block"))
+        .applyInArrow(lambda rows, answers: _seen_after(rows, answers, totals, blocks), ASKED)
+        .groupBy("bucket").applyInArrow(answer, ANSWERED),
+        "contexts",
+    ).select("block", "bucket", "totals", F.lit(2).alias("step"))
+    return texts.cogroup(counts.unionByName(contexts).groupBy("block")).applyInArrow(
+        lambda rows, answers: _score(rows, answers, totals),
+        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
-    return rows.select("row", "doc_id").join(scored, "row").drop("row")
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """Language-model scores of all documents of a dataset folder, learned from four fifths of them."""
-    docs, fold = read(spark, base, "documents"), F.coalesce(remainder("doc_id", 5), F.lit(0))
-    model = train(docs.where(fold != 1))
-    return score(docs, model).select(
-        "doc_id", (fold == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score",
-    )
+    fold = F.coalesce(remainder("doc_id", 5), F.lit(0))
+    scores = backoff_scores(read(spark, base, "documents"), fold != 1)
+    return scores.select("doc_id", (fold == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

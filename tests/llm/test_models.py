@@ -52,48 +52,62 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify_languages(docs, {}).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
-def test_backoff_distributions_sum_to_one(spark, words):
-    texts = [" ".join(words(60, 30)) for _ in range(20)] + ["Only once", None, ""]
-    model = language_model.train(documents(spark, texts, "row word n"))
-    known = sorted({w for t in texts for w in (t or "").lower().split()})
-    for before in (known[0], known[7], "once", "never-seen"):
-        # Every possible next word, an unknown one and the end, scored as the difference of two texts' scores.
-        nexts = [f"{before} {w}" for w in [*known, "unknown-word"]]
-        rows = language_model.score(documents(spark, [before, *nexts]), model).collect()
-        keys = {r.doc_id: r.score for r in rows}
-        ends = {w: s for w, s in zip([*known, "unknown-word"], _end_scores(model, [*known, "unknown-word", before]))}
-        end_here = _end_scores(model, [before])[0]
-        start = keys[0] - end_here
-        total = 10**end_here + sum(10 ** (keys[i + 1] - start - ends[w]) for i, w in enumerate([*known, "unknown-word"]))
-        assert total == pytest.approx(1, abs=1e-9)
-
-
-def _end_scores(model, befores):
-    """log P(end | word) read straight from the model's tables."""
-    pairs = {(r.before, r.word): r.log_n for r in model.pairs.collect()}
-    contexts = {r.before: r for r in model.contexts.collect()}
-    words = {r.word: r.log_p for r in model.words.collect()}
-    out = []
-    for word in befores:
-        _, key, end = language_model.token_keys(word).tolist()
-        if (key, end) in pairs:
-            out.append(pairs[key, end] + contexts[key].log_seen)
-        else:
-            out.append((contexts[key].log_unseen if key in contexts else 0.0) + words[end])
-    return out
+def _katz(texts):
+    """A backoff model in plain dictionaries: its probability of a word after another, and its known words."""
+    pairs, words = Counter(), Counter()
+    for text in texts:
+        tokens = ["<start>", *(text or "").lower().split(), "<end>"]
+        pairs.update(itertools.pairwise(tokens))
+        words.update(tokens[1:])
+
+    def discount(counts):
+        few = Counter(counts.values())
+        rest = 6 * few[6] / few[1]
+        share = {n: ((n + 1) * few[n + 1] / few[n] / n - rest) / (1 - rest) for n in range(1, 6) if few[n] and rest < 1}
+        return {key: n * (share[n] if 0 < share.get(n, 1) < 1 else 1) for key, n in counts.items()}
+
+    kept, total = discount(words), sum(words.values())
+    left = max(1 - sum(kept.values()) / total, 0.5 / (total + 0.5))
+    alone = lambda w: kept[w] * (1 - left) / sum(kept.values()) if w in kept else left
+    seen = discount(pairs)
+
+    def probability(before, word):
+        here = {w: n for (b, w), n in seen.items() if b == before}
+        if not here:
+            return alone(word)
+        n = sum(count for (b, _), count in pairs.items() if b == before)
+        free = max(1 - sum(here.values()) / n, 0.5 / (n + 0.5))
+        if word in here:
+            return here[word] * (1 - free) / sum(here.values())
+        return free * alone(word) / (1 - sum(map(alone, here)))
+
+    return probability, list(words)
+
+
+@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+def test_backoff_scores_match_a_plain_model_that_sums_to_one(spark, words, block_bytes):
+    texts = [" ".join(words(random.Random(i).randint(1, 60), 60)) for i in range(40)] + ["Only once", None, ""]
+    held = [" ".join(words(30, 90)), "never seen", "once only ONCE", "", None]
+    probability, known = _katz(texts)
+    for before in ("<start>", known[0], known[7], "once", "never-seen"):
+        assert sum(probability(before, w) for w in [*known, "unknown"]) == pytest.approx(1, abs=1e-9)
+    docs = documents(spark, [*texts, *held], "block learn bucket")
+    found = {r.doc_id: r.score for r in language_model.backoff_scores(docs, F.col("doc_id") < len(texts), block_bytes).collect()}
+    for i, text in enumerate([*texts, *held]):
+        tokens = ["<start>", *(text or "").lower().split(), "<end>"]
+        assert found[i] == pytest.approx(sum(math.log10(probability(*pair)) for pair in itertools.pairwise(tokens)))
 
 
 def test_base_score(spark):
-    texts = ["A b\tb", "c", None]
-    model = language_model.train(documents(spark, texts))
-    rows = {r.doc_id: r for r in language_model.score(documents(spark, [*texts, "b new"]), model).collect()}
+    docs = documents(spark, ["A b\tb", "c", None, "b new"])
+    rows = {r.doc_id: r for r in language_model.backoff_scores(docs, F.col("doc_id") < 3).collect()}
     counts = Counter(["a", "b", "b", "c", *["end"] * 3])
     log = lambda w: math.log10((counts[w] + 0.5) / (7 + 0.5 * 5))
     assert rows[0].base_score == pytest.approx(log("a") + 2 * log("b") + log("end"))
-    assert (rows[2].n_tokens, rows[3].n_tokens, rows[3].n_known) == (1, 3, 2)
+    assert (rows[2].n_tokens, rows[3].n_tokens, rows[3].n_known, rows[3].train_tokens) == (1, 3, 2, 7)
     assert rows[3].base_score == pytest.approx(log("b") + log("new") + log("end"))
-    empty = language_model.train(spark.createDataFrame([], DOCS))
-    assert language_model.score(documents(spark, ["a"]), empty).first().n_known == 0
+    assert language_model.backoff_scores(docs, F.lit(False)).where("n_known = 0 AND train_tokens = 0").count() == 4
+    assert language_model.backoff_scores(spark.createDataFrame([], DOCS), F.lit(True)).collect() == []
 
 
 def test_neighbour_recall_and_ties(spark):
