@@ -232,19 +232,39 @@ def append_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> di
 
     New ids are found with an anti-join against the table, so a rerun of a
     batch, or a restart after a stop at any point, adds no id twice; the
-    append itself is committed by Spark as a whole or not at all. Returns
-    counts of appended ids, re-delivered rows and late rows.
+    append itself is committed by Spark as a whole or not at all. Delivery
+    counts go to an append-only table beside it, marked with the batch's
+    content, and ``read_review_table`` adds them up. Returns counts of
+    appended ids, re-delivered rows and late rows.
     """
+    late = F.unix_micros("ingested_at") > (F.unix_date("review_date").cast("bigint") + LATE_AFTER_DAYS) * 86_400_000_000
+    content = F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))
+    stats = batch.agg(F.count("*").alias("rows"), F.count_if(late).alias("late"), content.alias("content")).first()
     collapsed = collapse_deliveries(batch)
+    mark = F.lit(f"{stats['rows']}:{stats['content']}").alias("batch")
+    collapsed.select(mark, "review_id", "n_deliveries").write.mode("append").parquet(_deliveries_path(table_path))
     existing = _read_if_exists(spark, table_path)
+    before = 0 if existing is None else existing.count()
     new = collapsed if existing is None else collapsed.join(existing.select("review_id"), "review_id", "left_anti")
-    new.write.mode("append").parquet(table_path)
-    late = F.unix_micros("ingested_at") > (F.unix_date("review_date").cast("bigint") + LATE_AFTER_DAYS) * 86_400_000_000
-    stats = batch.agg(F.count("*").alias("rows"), F.count_if(late).alias("late")).first()
-    appended = spark.read.parquet(table_path).count() - (0 if existing is None else existing.count())
+    new.drop("n_deliveries").write.mode("append").parquet(table_path)
+    appended = spark.read.parquet(table_path).count() - before
     return {"appended": appended, "redelivered": stats["rows"] - appended, "late": stats["late"]}
 
 
+def read_review_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The reviews that ``append_reviews`` has stored, each with its deliveries over all batches.
+
+    A batch that was run again left the same rows again, which count once.
+    """
+    deliveries = spark.read.parquet(_deliveries_path(table_path)).distinct()
+    counts = deliveries.groupBy("review_id").agg(F.sum("n_deliveries").alias("n_deliveries"))
+    return spark.read.parquet(table_path).join(counts, "review_id")
+
+
+def _deliveries_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}-deliveries"
+
+
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -305,9 +325,10 @@ def ingest_neighbourhoods(spark: SparkSession, base: str) -> DataFrame:
 def run_ingest_neighbourhoods(spark: SparkSession, base: str, path: str) -> int:
     """Write the feature table with its coordinates; fail if any feature is invalid."""
     shapes = feature_shapes(read_neighbourhoods(spark, base))
-    bad = shapes.filter(~F.col("valid")).select("feature_idx").limit(20).collect()
-    if bad:
-        raise ValueError(f"invalid neighbourhood features: {[r['feature_idx'] for r in bad]}")
+    bad = shapes.filter(~F.col("valid")).select("feature_idx")
+    if n_bad := bad.count():
+        first = [r["feature_idx"] for r in bad.orderBy("feature_idx").limit(20).collect()]
+        raise ValueError(f"{n_bad} invalid neighbourhood features, the first being {first}")
     shapes.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).count()
 

@@ -71,14 +71,16 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: str)
 
 
 def upsert_by_key(spark: SparkSession, updates: DataFrame, table_root: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and add new ones.
+    """Replace the rows of ``keys`` present in ``updates`` and add new ones; null keys equal each other.
 
     The merged content is written as the table's next version; replaying
     the same updates yields the same content.
     """
     old = tables.read_latest(spark, table_root)
-    merged = updates if old is None else old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    tables.write_next(spark, table_root, merged)
+    if old is not None:
+        same = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+        updates = old.alias("old").join(updates.alias("new"), same, "left_anti").unionByName(updates)
+    tables.write_next(spark, table_root, updates)
 
 
 def _run(
@@ -276,41 +278,47 @@ def stream_new_listings(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- neighbourhood reviews
 
 def start_neighbourhood_reviews(
-    spark: SparkSession, source: str, assignment: DataFrame, work_dir: str, trigger: dict | None = None
+    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ``<work_dir>/counts`` (neighbourhood, month, n_reviews) current.
+    """Keep ``<work_dir>/counts`` (listing_id, month, n_reviews) current.
 
-    ``assignment`` maps listing_id to a neighbourhood name; it is written
-    once under the work folder so every micro-batch joins the same table.
-    Review ids are deduplicated in the state store before the join.
+    Review ids are deduplicated in the state store. Listings move between
+    neighbourhoods and can become known after their first reviews, so the
+    counts stay per listing and ``neighbourhood_reviews`` joins the
+    assignment that holds when they are read.
     """
-    fixed = f"{work_dir}/assignment"
-    assignment.write.mode("overwrite").parquet(fixed)
-    names = spark.read.parquet(fixed)
     counts = f"{work_dir}/counts"
     stream = (
         stream_source(spark, source)
         .select("review_id", "listing_id", "review_date")
         .dropDuplicates(["review_id"])
-        .join(names, "listing_id")
-        .groupBy("neighbourhood", month_start("review_date").alias("month"))
+        .groupBy("listing_id", month_start("review_date").alias("month"))
         .agg(F.count("*").alias("n_reviews"))
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, counts, ["neighbourhood", "month"])
+        upsert_by_key(spark, batch, counts, ["listing_id", "month"])
 
     return _finish(_run(stream, work_dir, handle, output_mode="update", trigger=trigger), trigger)
 
 
+def neighbourhood_reviews(spark: SparkSession, work_dir: str, assignment: DataFrame) -> DataFrame:
+    """Reviews per neighbourhood and month from the streamed counts.
+
+    ``assignment`` maps listing_id to a neighbourhood name; reviews of other listings are left out.
+    """
+    counts = _latest_or_empty(spark, f"{work_dir}/counts", "listing_id bigint, month date, n_reviews bigint")
+    return counts.join(assignment, "listing_id").groupBy("neighbourhood", "month").agg(F.sum("n_reviews").alias("n_reviews"))
+
+
 def stream_neighbourhood_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Streamed reviews per assigned neighbourhood name and month."""
+    work = scratch_folder(spark, "neighbourhood-reviews")
+    start_neighbourhood_reviews(spark, table_path(base, REVIEWS), work)
     assignment = assigned_listings(spark, base).select(
         F.col("id").alias("listing_id"), F.coalesce("neighbourhood", F.lit("")).alias("neighbourhood")
     )
-    work = scratch_folder(spark, "neighbourhood-reviews")
-    start_neighbourhood_reviews(spark, table_path(base, REVIEWS), assignment, work)
-    return _latest_or_empty(spark, f"{work}/counts", "neighbourhood string, month date, n_reviews bigint")
+    return neighbourhood_reviews(spark, work, assignment)
 
 
 # DuckDB reference SQL over the raw tables, registered as views by name.

@@ -79,10 +79,23 @@ def test_append_reviews_adds_each_id_once(spark, scratch):
     again = ingest.append_reviews(spark, batch, table)
     assert first == {"appended": 2, "redelivered": 1, "late": 2}
     assert again == {"appended": 0, "redelivered": 3, "late": 2}
-    rows = {r["review_id"]: r for r in spark.read.parquet(table).collect()}
+    rows = {r["review_id"]: r for r in ingest.read_review_table(spark, table).collect()}
     assert rows[1]["n_deliveries"] == 2 and rows[1]["first_ingested_at"].replace(tzinfo=None) == on_time.replace(tzinfo=None)
 
 
+def test_deliveries_in_later_batches_are_counted(spark, scratch):
+    schema = "review_id bigint, listing_id bigint, review_date date, reviewer_id bigint, reviewer_name string, comments string, ingested_at timestamp"
+    deliver = lambda id_, day: (id_, 10, dt.date(2016, 5, 1), 100, "Bo", "ok", dt.datetime(2016, 5, day, tzinfo=UTC))
+    table = scratch + "/reviews"
+    first = spark.createDataFrame([deliver(1, 2), deliver(1, 2), deliver(2, 2)], schema)
+    second = spark.createDataFrame([deliver(1, 5), deliver(3, 5)], schema)
+    for batch in (first, second, second):
+        report = ingest.append_reviews(spark, batch, table)
+    assert report == {"appended": 0, "redelivered": 2, "late": 0}
+    rows = ingest.read_review_table(spark, table).collect()
+    assert {r.review_id: (r.n_deliveries, r.first_ingested_at.day) for r in rows} == {1: (3, 2), 2: (1, 2), 3: (1, 5)}
+
+
 def test_feature_ingest_fails_on_invalid_geometry(spark, scratch):
     bad = [feature(0, "A", [[square(0, 0, 1, 1)]]), feature(1, "B", [[[[0.0, 0.0], [1.0, 1.0]]]])]
     data = write_dataset(spark, scratch + "/f", features=bad)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from staylens.operators import tables
 from staylens.streaming import jobs
+from tests.builders import CALENDAR_SCHEMA, LISTINGS_SCHEMA, T0, T1, T2, listing
 from tests.conftest import assert_same_rows, dataset, duck_for
 
 
@@ -49,7 +52,6 @@ def test_listing_counts_survive_restarts(spark, scratch):
     jobs.start_listing_review_counts(spark, source, work)
     _land(spark, parts[2:], source)
     jobs.start_listing_review_counts(spark, source, work)
-    from staylens.operators import tables
 
     got = [tuple(r) for r in tables.read_latest(spark, work + "/counts").collect()]
     expected = duck_for(dataset("sf0.01")).sql(jobs.STREAM_LISTING_REVIEW_COUNTS_SQL).fetchall()
@@ -69,7 +71,49 @@ def test_daily_counts_start_with_late_deliveries_only(spark, scratch):
     jobs.start_daily_reviews(spark, source, work)
     src.filter(jobs.on_time()).coalesce(1).write.mode("append").parquet(source)
     jobs.start_daily_reviews(spark, source, work)
-    from staylens.operators import tables
 
     got = [tuple(r) for r in tables.read_latest(spark, work + "/daily").collect()]
     assert_same_rows(got, duck_for(dataset("sf0.01")).sql(jobs.STREAM_DAILY_REVIEWS_SQL).fetchall())
+
+
+def _add(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_neighbourhood_counts_follow_the_assignment_when_read(spark, scratch):
+    source, work = scratch + "/source", scratch + "/work"
+    schema, may = "review_id bigint, listing_id bigint, review_date date", dt.date(2016, 5, 7)
+    named = lambda *rows: spark.createDataFrame(rows, "listing_id bigint, neighbourhood string")
+    _add(spark, [(1, 10, may), (1, 10, may), (2, 20, may), (3, 10, None)], schema, source)
+    jobs.start_neighbourhood_reviews(spark, source, work)
+    read = lambda names: sorted(map(tuple, jobs.neighbourhood_reviews(spark, work, names).collect()), key=str)
+    month = dt.date(2016, 5, 1)
+    assert read(named((10, "North"))) == [("North", None, 1), ("North", month, 1)]
+    # Listing 10 has moved, and listing 20 has become known after its review.
+    _add(spark, [(4, 10, may), (2, 20, may), (5, 10, None)], schema, source)
+    jobs.start_neighbourhood_reviews(spark, source, work)
+    assert read(named((10, "South"), (20, "South"))) == [("South", None, 2), ("South", month, 3)]
+
+
+def test_booked_days_survive_restarts(spark, scratch):
+    source, work = scratch + "/source", scratch + "/work"
+    day = lambda id_, d, flag: (id_, dt.date(2017, 1, d), flag, "$10", 1)
+    _add(spark, [day(1, 1, "f"), day(1, 2, "t"), day(2, 1, "t")], CALENDAR_SCHEMA, source)
+    jobs.start_booked_days(spark, source, work)
+    _add(spark, [day(1, 3, "f"), day(3, 1, "f")], CALENDAR_SCHEMA, source)
+    jobs.start_booked_days(spark, source, work)
+    jobs.start_booked_days(spark, source, work)
+    assert sorted(map(tuple, tables.read_latest(spark, work + "/booked").collect())) == [(1, 2, 3), (2, 0, 1), (3, 1, 1)]
+
+
+def test_new_listings_survive_restarts(spark, scratch):
+    source, work = scratch + "/source", scratch + "/work"
+    columns = [c.split()[0] for c in LISTINGS_SCHEMA.split(", ")]
+    snapshots = lambda *rows: [tuple(r[c] for c in columns) for r in rows]
+    _add(spark, snapshots(listing(1, T1, price="$2"), listing(1, T0, price="$1")), LISTINGS_SCHEMA, source)
+    jobs.start_new_listings(spark, source, work)
+    _add(spark, snapshots(listing(1, T2, price="$3"), listing(2, T2, price="$4")), LISTINGS_SCHEMA, source)
+    jobs.start_new_listings(spark, source, work)
+    jobs.start_new_listings(spark, source, work)
+    got = spark.read.parquet(work + "/new_listings").select("id", "price_raw").collect()
+    assert sorted(map(tuple, got)) == [(1, "$1"), (2, "$4")]
