@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 import zlib
 
 import numpy as np
@@ -27,8 +29,8 @@ CAPACITY = 4096
 # Tokens of its place that a piece may leave empty before it is cut.
 SLACK = 48
 END_OF_DOCUMENT = 2
-# Distinct words whose ids a task keeps.
-CACHED_WORDS = 400_000
+# Distinct words whose ids a Python worker keeps.
+CACHED_WORDS = 1_000_000
 
 
 # Between an ASCII letter or digit and punctuation other than an apostrophe.
@@ -78,7 +80,7 @@ class WordTokenizer:
             data = text.encode("utf-8", "replace")
             # Special tokens, such as <|endoftext|>, are case-sensitive and hold punctuation.
             split.append((data if b"<|" in data else _WORD_END.sub(b" ", data.translate(ASCII_LOWER))).split())
-        new = list(set().union(*split) - self.known.keys())
+        new = list(set().union(*split).difference(self.known))
         plain = [w for w in new if _BETWEEN.encode() not in w]
         if plain:
             self._learn(plain)
@@ -96,6 +98,17 @@ class WordTokenizer:
         return out
 
 
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its words from task to task.
+
+    It hangs on a module of its own, since this package's globals arrive anew with every task.
+    """
+    kept = sys.modules.setdefault("_staylens_tokenizers", types.ModuleType("_staylens_tokenizers"))
+    if path not in vars(kept):
+        setattr(kept, path, WordTokenizer(path))
+    return getattr(kept, path)
+
+
 def cut(tokens: int, capacity: int = CAPACITY, slack: int = SLACK) -> list[int]:
     """Lengths of the pieces that a document of ``tokens`` tokens is cut into."""
     pieces = [capacity] * (tokens // capacity)
@@ -111,7 +124,7 @@ def cut(tokens: int, capacity: int = CAPACITY, slack: int = SLACK) -> list[int]:
 
 
 def _piece_batches(path: str, capacity: int):
-    tokenizer = WordTokenizer(path)
+    tokenizer = worker_tokenizer(path)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
