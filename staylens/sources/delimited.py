@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Default positions of the listings export columns (0-based).
@@ -57,6 +57,13 @@ COLUMN_TYPES: Mapping[str, str] = {
 }
 
 
+def utc_text(text: Column) -> Column:
+    """Timestamp text that names its zone, taking text without one as UTC."""
+    return F.when(text.rlike(r"(Z|[+-]\d\d:?\d\d)$"), text).when(text.contains(":"), F.concat(text, F.lit("Z"))).otherwise(
+        F.concat(text, F.lit(" 00:00:00Z"))
+    )
+
+
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """All columns of a headed, unquoted tab-separated file, as text."""
     return (
@@ -99,7 +106,7 @@ def read_listings_tsv(
     when omitted the load time is used.
     """
     df = _read(spark, path, positions)
-    stamp = F.lit(scraped_at).cast("timestamp") if scraped_at else F.current_timestamp()
+    stamp = utc_text(F.lit(scraped_at)).cast("timestamp") if scraped_at else F.current_timestamp()
     return df.withColumn("scraped_at", stamp)
 
 
