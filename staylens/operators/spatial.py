@@ -20,9 +20,10 @@ settles rays passing exactly through a vertex.
 Execution plan. Each feature is prepared once: its bounding box, its target
 point O and its edges as one array. Candidate (point, feature) pairs come
 from a grid-cell equi-join: a feature's box is covered by cells of
-``cell_size`` degrees, a point falls in exactly one cell, and a point inside
-a box always lies in one of that box's cells, so the join finds every
-candidate exactly once. The crossing count then runs as a JVM-side
+``cell_size`` degrees, or of twice, four times ... that size for boxes too wide
+for such cells. A point falls in exactly one cell of each of these grids, and a
+point inside a box always lies in one of that box's cells, so the join finds
+every candidate exactly once. The crossing count then runs as a JVM-side
 ``aggregate`` over the candidate feature's edge array, so no Python runs and
 no edge rows are materialised. The feature side is broadcast only after its
 size has been measured against ``broadcast_limit``; above it both joins
@@ -32,7 +33,6 @@ large share of the listings.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,10 +44,11 @@ RAY_OFFSET = 0.01
 
 DEFAULT_CELL_SIZE = 0.01
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-DEFAULT_MAX_CELLS = 20_000_000
+# Cells that a feature's box may be wide or high before it moves to a coarser grid.
+BOX_CELLS = 64
 
 # Rough serialized bytes per cell row and per edge in a broadcast table.
-_CELL_BYTES = 48
+_CELL_BYTES = 96
 _EDGE_BYTES = 64
 _FEATURE_BYTES = 256
 
@@ -138,21 +139,29 @@ def prepare_features(features: DataFrame) -> DataFrame:
     )
 
 
-def _cell(v: Column, cell_size: float) -> Column:
-    return F.floor(v / F.lit(cell_size)).cast("bigint")
+def _cell(v: Column, size: Column) -> Column:
+    return F.floor(v / size).cast("bigint")
+
+
+def _grid_level(cell_size: float) -> Column:
+    """How often ``cell_size`` is doubled until a feature's box is at most ``BOX_CELLS`` cells wide and high."""
+    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+    return F.greatest(F.lit(0), F.coalesce(F.ceil(F.log2(extent / (cell_size * BOX_CELLS))), F.lit(0))).cast("int")
 
 
 def feature_cells(prepared: DataFrame, cell_size: float) -> DataFrame:
-    """Grid cells covering each feature's box: (cx, cy, feature_idx, box)."""
-    return prepared.select(
-        "feature_idx",
-        "min_lon",
-        "min_lat",
-        "max_lon",
-        "max_lat",
-        F.explode(F.sequence(_cell(F.col("min_lon"), cell_size), _cell(F.col("max_lon"), cell_size))).alias("cx"),
-        F.sequence(_cell(F.col("min_lat"), cell_size), _cell(F.col("max_lat"), cell_size)).alias("_cys"),
-    ).select("cx", F.explode("_cys").alias("cy"), "feature_idx", "min_lon", "min_lat", "max_lon", "max_lat")
+    """Grid cells covering each feature's box: (level, cx, cy, feature_idx, box)."""
+    size = F.lit(cell_size) * F.pow(F.lit(2.0), "level")
+    box = ("min_lon", "min_lat", "max_lon", "max_lat")
+    return (
+        prepared.select("feature_idx", *box, _grid_level(cell_size).alias("level"))
+        .select(
+            "feature_idx", *box, "level",
+            F.explode(F.sequence(_cell(F.col("min_lon"), size), _cell(F.col("max_lon"), size))).alias("cx"),
+            F.sequence(_cell(F.col("min_lat"), size), _cell(F.col("max_lat"), size)).alias("_cys"),
+        )
+        .select("level", "cx", F.explode("_cys").alias("cy"), "feature_idx", *box)
+    )
 
 
 def valid_point(lon: Column, lat: Column) -> Column:
@@ -167,6 +176,7 @@ class FeatureIndex:
     prepared: DataFrame
     cells: DataFrame
     cell_size: float
+    levels: tuple[int, ...]
     broadcast_cells: bool
     broadcast_features: bool
 
@@ -181,59 +191,38 @@ def build_index(
     features: DataFrame,
     cell_size: float = DEFAULT_CELL_SIZE,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    max_cells: int = DEFAULT_MAX_CELLS,
 ) -> FeatureIndex:
     """Prepare features and decide, from their measured size, what to broadcast.
 
     One small aggregate over the feature table measures features, edges and
-    box extents. The number of grid cells at size ``c`` is at most
-    sum((w / c + 2) * (h / c + 2)) over the boxes; if that exceeds
-    ``max_cells`` the cell size is raised just enough, so a feature spanning
-    a huge area cannot explode into more cells than that. A side is
+    grid cells, and finds the grid levels in use. A feature has at most
+    about ``BOX_CELLS`` squared cells, however large its box. A side is
     broadcast only when its estimated size is within ``broadcast_limit``.
     """
     if cell_size <= 0:
         raise ValueError("cell_size must be positive")
     prepared = prepare_features(features)
-    w = F.col("max_lon") - F.col("min_lon")
-    h = F.col("max_lat") - F.col("min_lat")
+    level = _grid_level(cell_size)
+    size = F.lit(cell_size) * F.pow(F.lit(2.0), level)
+    wide = (F.col("max_lon") - F.col("min_lon")) / size + 2
+    high = (F.col("max_lat") - F.col("min_lat")) / size + 2
     stats = prepared.agg(
         F.count("*").alias("n_features"),
         F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n_edges"),
-        F.coalesce(F.sum(w * h), F.lit(0.0)).alias("area"),
-        F.coalesce(F.sum(w + h), F.lit(0.0)).alias("sides"),
+        F.coalesce(F.sum(wide * high), F.lit(0.0)).alias("n_cells"),
+        F.collect_set(level).alias("levels"),  # a few: each level doubles the cells
     ).first()
-    size = _cell_size_within(cell_size, stats["n_features"], stats["area"], stats["sides"], max_cells)
-    n_cells = stats["area"] / size**2 + 2 * stats["sides"] / size + 4 * stats["n_features"]
     feature_bytes = stats["n_features"] * _FEATURE_BYTES + stats["n_edges"] * _EDGE_BYTES
     return FeatureIndex(
         prepared=prepared,
-        cells=feature_cells(prepared, size),
-        cell_size=size,
-        broadcast_cells=n_cells * _CELL_BYTES <= broadcast_limit,
+        cells=feature_cells(prepared, cell_size),
+        cell_size=cell_size,
+        levels=tuple(sorted(stats["levels"])) or (0,),
+        broadcast_cells=stats["n_cells"] * _CELL_BYTES <= broadcast_limit,
         broadcast_features=feature_bytes <= broadcast_limit,
     )
 
 
-def _cell_size_within(requested: float, n: int, area: float, sides: float, max_cells: int) -> float:
-    """Smallest cell size >= ``requested`` whose cell-count bound stays within ``max_cells``."""
-    budget = max_cells - 4 * n
-    if budget <= 0:
-        raise ValueError(f"{n} features need more than max_cells={max_cells} cells")
-
-    def bound(c: float) -> float:
-        return area / c**2 + 2 * sides / c
-
-    if bound(requested) <= budget:
-        return requested
-    # Solve area * x^2 + 2 * sides * x = budget for x = 1 / cell size.
-    if area > 0:
-        x = (-2 * sides + math.sqrt(4 * sides**2 + 4 * area * budget)) / (2 * area)
-    else:
-        x = budget / (2 * sides)
-    return max(requested, 1.0 / x) * (1 + 1e-9)
-
-
 def _in_box(px: Column, py: Column) -> Column:
     return (
         (px >= F.col("min_lon")) & (px <= F.col("max_lon")) & (py >= F.col("min_lat")) & (py <= F.col("max_lat"))
@@ -249,40 +238,26 @@ def candidate_pairs(
 ) -> DataFrame:
     """Points joined to every feature whose box contains them, borders included.
 
-    With ``how='left'`` a point without candidates is kept once with null
-    feature columns. The result carries the feature's O and edge array.
+    With ``how='left'`` a point is also kept, with null feature columns, for
+    every grid level that has no candidate for it. The result carries the feature's O and edge array.
     """
     px, py = F.col(lon), F.col(lat)
     ok = valid_point(px, py)
-    keyed = points.withColumn("_cx", F.when(ok, _cell(px, index.cell_size))).withColumn(
-        "_cy", F.when(ok, _cell(py, index.cell_size))
+    size = F.lit(index.cell_size) * F.pow(F.lit(2.0), "_level")
+    keyed = points.withColumn("_level", F.explode(F.array(*map(F.lit, index.levels)))).withColumns(
+        {"_cx": F.when(ok, _cell(px, size)), "_cy": F.when(ok, _cell(py, size))}
     )
     cells = index.cells_side()
-    cond = (keyed["_cx"] == cells["cx"]) & (keyed["_cy"] == cells["cy"]) & _in_box(px, py)
-    boxed = keyed.join(cells, cond, how).drop("_cx", "_cy", "cx", "cy", "min_lon", "min_lat", "max_lon", "max_lat")
+    cond = (
+        (keyed["_level"] == cells["level"]) & (keyed["_cx"] == cells["cx"]) & (keyed["_cy"] == cells["cy"]) & _in_box(px, py)
+    )
+    boxed = keyed.join(cells, cond, how).drop(
+        "_level", "_cx", "_cy", "level", "cx", "cy", "min_lon", "min_lat", "max_lon", "max_lat"
+    )
     feats = index.features_side().select("feature_idx", "ox", "oy", "edges")
     return boxed.join(feats, "feature_idx", how)
 
 
-def candidate_pairs_by_box(
-    points: DataFrame, features: DataFrame, lon: str = "longitude", lat: str = "latitude", **kw
-) -> DataFrame:
-    """Candidates by a box-overlap join against the broadcast feature table.
-
-    Every point is tested against every feature box, which suits a few
-    hundred features and cross-checks the grid join. The features are
-    measured first; beyond the broadcast limit the grid join is used.
-    """
-    index = build_index(features, **kw)
-    if not index.broadcast_features:
-        return candidate_pairs(points, index, lon, lat)
-    px, py = F.col(lon), F.col(lat)
-    pts = points.filter(valid_point(px, py))
-    return pts.join(F.broadcast(index.prepared), _in_box(px, py)).drop(
-        "neighbourhood", "neighbourhood_group", "min_lon", "min_lat", "max_lon", "max_lat"
-    )
-
-
 def crossing_count(lon: str = "longitude", lat: str = "latitude") -> Column:
     """Number of the candidate feature's edges crossed by the point's test segment."""
     px, py, ox, oy = F.col(lon), F.col(lat), F.col("ox"), F.col("oy")
@@ -318,26 +293,10 @@ def boundary_crossing_counts(
 
 
 def point_in_polygon_join(
-    points: DataFrame,
-    features: DataFrame,
-    id_col: str = "id",
-    lon: str = "longitude",
-    lat: str = "latitude",
-    method: str = "grid",
-    **kw,
+    points: DataFrame, features: DataFrame, id_col: str = "id", lon: str = "longitude", lat: str = "latitude", **kw
 ) -> DataFrame:
-    """Every (point id, feature_idx) where the feature contains the point.
-
-    ``method='grid'`` uses the grid-cell equi-join, ``method='box'`` the
-    broadcast box join; both give the same pairs.
-    """
-    pts = points.select(id_col, lon, lat)
-    if method == "grid":
-        pairs = candidate_pairs(pts, build_index(features, **kw), lon, lat)
-    elif method == "box":
-        pairs = candidate_pairs_by_box(pts, features, lon, lat, **kw)
-    else:
-        raise ValueError(f"unknown method {method!r}")
+    """Every (point id, feature_idx) where the feature contains the point."""
+    pairs = candidate_pairs(points.select(id_col, lon, lat), build_index(features, **kw), lon, lat)
     return pairs.filter(crossing_count(lon, lat) % 2 == 1).select(id_col, "feature_idx")
 
 
@@ -371,14 +330,13 @@ def assign_neighbourhood(
     keep: tuple[str, ...] = (),
     cell_size: float = DEFAULT_CELL_SIZE,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    max_cells: int = DEFAULT_MAX_CELLS,
 ) -> DataFrame:
     """Each point with its winning feature: the containing one latest in file order.
 
     Adds feature_idx, neighbourhood and neighbourhood_group, all null for a
     point no feature contains (null or NaN coordinates included).
     """
-    index = build_index(features, cell_size=cell_size, broadcast_limit=broadcast_limit, max_cells=max_cells)
+    index = build_index(features, cell_size=cell_size, broadcast_limit=broadcast_limit)
     assigned = assigned_feature(points, index, id_col, lon, lat, keep)
     names = index.prepared.select("feature_idx", "neighbourhood", "neighbourhood_group")
     names = F.broadcast(names) if index.broadcast_features else names

@@ -49,9 +49,9 @@ def boundary_crossing_counts(spark: SparkSession, base: str) -> DataFrame:
     return spatial.boundary_crossing_counts(load_current(spark, base), read_neighbourhoods(spark, base))
 
 
-def point_in_polygon_join(spark: SparkSession, base: str, method: str = "grid") -> DataFrame:
+def point_in_polygon_join(spark: SparkSession, base: str) -> DataFrame:
     """Every (listing, feature) where the feature contains the current listing."""
-    return spatial.point_in_polygon_join(load_current(spark, base), read_neighbourhoods(spark, base), method=method)
+    return spatial.point_in_polygon_join(load_current(spark, base), read_neighbourhoods(spark, base))
 
 
 def assign_neighbourhood(spark: SparkSession, base: str) -> DataFrame:

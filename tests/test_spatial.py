@@ -124,7 +124,10 @@ def test_grid_result_independent_of_cell_size(geo, cell_size):
 
 def test_box_join_and_shuffled_joins_agree(geo):
     pts, feats = geo
-    assert {tuple(r) for r in spatial.point_in_polygon_join(pts, feats, method="box").collect()} == EXPECTED
+    boxes = spatial.prepare_features(feats)
+    in_box = pts.longitude.between(boxes.min_lon, boxes.max_lon) & pts.latitude.between(boxes.min_lat, boxes.max_lat)
+    contained = pts.join(boxes, in_box).where(spatial.crossing_count() % 2 == 1).select("id", "feature_idx")
+    assert {tuple(r) for r in contained.collect()} == EXPECTED
     shuffled = spatial.point_in_polygon_join(pts, feats, broadcast_limit=0)
     assert {tuple(r) for r in shuffled.collect()} == EXPECTED
 
@@ -154,30 +157,15 @@ def test_ray_through_a_vertex(geo):
     assert len(brute[(5, 1)]) % 2 == 1
 
 
-def test_cell_size_grows_to_bound_the_cell_count(geo):
+def test_wide_features_use_coarser_grids(geo):
     pts, feats = geo
-    index = spatial.build_index(feats, cell_size=0.001, max_cells=5000)
-    assert index.cell_size > 0.001
-    assert index.cells.count() <= 5000
-    got = {tuple(r) for r in spatial.point_in_polygon_join(pts, feats, cell_size=0.001, max_cells=5000).collect()}
-    assert got == EXPECTED
-
-
-def test_box_join_falls_back_to_grid_beyond_the_limit(geo):
-    pts, feats = geo
-    got = spatial.point_in_polygon_join(pts, feats, method="box", broadcast_limit=0)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastNestedLoopJoin" not in plan
-    assert {tuple(r) for r in got.collect()} == EXPECTED
-
-
-def test_cell_size_bound_edge_cases():
-    assert spatial._cell_size_within(0.01, 0, 0.0, 0.0, 100) == 0.01
-    # Zero-area boxes (a vertical line of features): only the sides term grows.
-    size = spatial._cell_size_within(0.01, 10, 0.0, 50.0, 1000)
-    assert 2 * 50.0 / size + 40 <= 1000 + 1e-6 and size > 0.01
-    with pytest.raises(ValueError):
-        spatial._cell_size_within(0.01, 300, 1.0, 1.0, 1000)
+    index = spatial.build_index(feats, cell_size=0.001)
+    assert index.cell_size == 0.001 and len(index.levels) > 1 and min(index.levels) > 0
+    assert index.cells.count() <= feats.count() * (spatial.BOX_CELLS + 2) ** 2
+    got = [tuple(r) for r in spatial.point_in_polygon_join(pts, feats, cell_size=0.001).collect()]
+    assert len(got) == len(EXPECTED) and set(got) == EXPECTED
+    fine, default = (spatial.assign_neighbourhood(pts, feats, **kw).collect() for kw in ({"cell_size": 0.001}, {}))
+    assert sorted(map(repr, fine)) == sorted(map(repr, default))  # as text, since one longitude is NaN
 
 
 def test_no_features_leaves_every_point_unassigned(spark, geo):

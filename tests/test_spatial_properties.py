@@ -43,7 +43,7 @@ def test_random_rectangles(spark, case):
         for f, (x0, y0, x1, y1, _) in enumerate(rects)
         if x0 < x < x1 and y0 < y < y1
     }
-    for kw in ({}, {"method": "box"}, {"broadcast_limit": 0, "cell_size": 0.7}):
+    for kw in ({}, {"cell_size": 0.001}, {"broadcast_limit": 0, "cell_size": 0.7}):
         got = {tuple(r) for r in spatial.point_in_polygon_join(points, feats, **kw).collect()}
         assert got == want, kw
     winners = {r["id"]: r["feature_idx"] for r in spatial.assign_neighbourhood(points.repartition(3), feats).collect()}
