@@ -35,17 +35,22 @@ def load_current(spark: SparkSession, base: str) -> DataFrame:
     return current_listings(read_listings(spark, base))
 
 
-def stored_current(spark: SparkSession, base: str, *columns: str) -> DataFrame:
-    """Chosen columns of current listings, written to the shared work folder and read back.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
 
-    Adaptive execution splits a hot listing's reviews only if both sides of
-    their join come fresh from an exchange. Current listings as computed are
-    already grouped by id and would skip theirs; read from files they don't.
+    This cuts its lineage. It also lets adaptive execution split a hot key of
+    a later join, which it does only if both sides come fresh from an
+    exchange: a side already grouped by the key would skip its own, also
+    after a checkpoint, but read from files it doesn't.
     """
-    current = load_current(spark, base).select("id", *columns)
-    path = scratch_folder(spark, "current-listings")
-    current.write.parquet(path)
-    return spark.read.schema(current.schema).parquet(path)
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_current(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Chosen columns of current listings, stored so that a hot listing's reviews can be split when they join."""
+    return stored(load_current(spark, base).select("id", *columns), "current-listings")
 
 
 def load_reviews(spark: SparkSession, base: str) -> DataFrame:

@@ -11,9 +11,9 @@ hosts, hosts the smallest label of their guests, and every host then jumps
 to the label of the host its label names. Pointer jumping shortens long
 chains quickly, so the number of rounds grows with the logarithm of the
 component diameter in practice. Each round is a few joins and grouped
-minimums with map-side combine; the label table's lineage is cut every round
-with a reliable checkpoint in the session's checkpoint folder, so a lost
-executor only recomputes one round.
+minimums with map-side combine. Labels are stored in the shared work folder
+every round, so a lost executor only recomputes one round and the rows of a
+label that most hosts share can be split when they join.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.snapshots import distinct_reviews
-from staylens.plans.common import load_current
+from staylens.plans.common import load_current, stored
 from staylens.sources.tables import read_reviews
-from staylens.session import checkpoint_root
 
 
 def host_guest_edges(reviews: DataFrame, current: DataFrame) -> DataFrame:
@@ -43,21 +42,20 @@ def host_components(hosts: DataFrame, edges: DataFrame) -> DataFrame:
 
     Labels only ever fall, so the rounds end when none changes.
     """
-    spark = hosts.sparkSession
-    checkpoint_root(spark)
     labels = hosts.select(F.col("host_id").alias("host")).distinct().withColumn("label", F.col("host"))
-    labels = labels.checkpoint()
+    labels = stored(labels, "labels")
     while True:
         guest_min = edges.join(labels, "host").groupBy("guest").agg(F.min("label").alias("glabel"))
         host_min = edges.join(guest_min, "guest").groupBy("host").agg(F.min("glabel").alias("m"))
-        hooked = labels.join(host_min, "host", "left").select(
-            "host", F.least("label", F.coalesce("m", "label")).alias("label")
+        hooked = stored(
+            labels.join(host_min, "host", "left").select("host", F.least("label", F.coalesce("m", "label")).alias("label")),
+            "labels",
         )
         parent = hooked.select(F.col("host").alias("label"), F.col("label").alias("plabel"))
         jumped = hooked.join(parent, "label", "left").select(
             "host", F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
-        jumped = jumped.checkpoint()
+        jumped = stored(jumped, "labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "host").filter(F.col("label") != F.col("old"))
         if changed.isEmpty():
             return jumped
@@ -67,17 +65,16 @@ def host_components(hosts: DataFrame, edges: DataFrame) -> DataFrame:
 def components(reviews: DataFrame, current: DataFrame) -> DataFrame:
     """One row per host and guest node with its component id and size.
 
-    The edge table is read twice per round, so it is materialised once in
-    the checkpoint folder rather than recomputed from the reviews each time.
+    The edge table is read twice per round, so it is stored once rather than
+    recomputed from the reviews each time.
     """
-    checkpoint_root(current.sparkSession)
-    edges = host_guest_edges(reviews, current).checkpoint()
+    edges = stored(host_guest_edges(reviews, current), "edges")
     hosts = host_components(current, edges)
     guests = edges.join(hosts, "host").groupBy("guest").agg(F.min("label").alias("label"))
     nodes = hosts.select(F.lit("host").alias("node_type"), F.col("host").alias("node_id"), "label").unionByName(
         guests.select(F.lit("guest").alias("node_type"), F.col("guest").alias("node_id"), "label")
     )
-    sizes = nodes.groupBy("label").agg(F.count("*").alias("component_size"))
+    sizes = stored(nodes.groupBy("label").agg(F.count("*").alias("component_size")), "component-sizes")
     return nodes.join(sizes, "label").select(
         "node_type", "node_id", F.col("label").alias("component_id"), "component_size"
     )

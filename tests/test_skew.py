@@ -1,11 +1,11 @@
-"""A listing with most of the reviews is split over tasks when reviews meet the listings."""
+"""A listing with most of the reviews, or a community of most hosts, is split over tasks when joined."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.plans import guests
+from staylens.plans import communities, guests
 from tests.conftest import dataset
 
 SETTINGS = {
@@ -21,9 +21,16 @@ SETTINGS = {
 
 
 @pytest.mark.parametrize(
-    "query", [guests.reviews_with_listing, guests.top_guests_by_city, guests.top_spending_guest, guests.guest_city_span]
+    "query",
+    [
+        guests.reviews_with_listing,
+        guests.top_guests_by_city,
+        guests.top_spending_guest,
+        guests.guest_city_span,
+        communities.guest_host_components,
+    ],
 )
-def test_hot_listing_is_split(spark, scratch, query):
+def test_hot_key_is_split(spark, scratch, query):
     source = dataset("sf0.01")
     spark.read.parquet(f"{source}/listings.parquet").write.parquet(f"{scratch}/listings.parquet")
     reviews = spark.read.parquet(f"{source}/reviews.parquet")
