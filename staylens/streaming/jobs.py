@@ -33,18 +33,18 @@ from staylens.sources.tables import LISTINGS, REVIEWS, CALENDAR, table_path
 # by the daily counts.
 LATE_LIMIT_DAYS = 30
 
+# Files that one batch reads, so that a first run doesn't take all history at once.
+MAX_FILES = 1000
 
-def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_source(spark: SparkSession, path: str, max_files: int) -> DataFrame:
     """A Parquet table folder (or single file) read as a file stream.
 
     The schema is taken from the table as it is now; a single file is read
     through a one-file glob, since a stream source needs a pattern or folder.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_as_pattern(spark, path))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(_as_pattern(spark, path))
 
 
 def _as_pattern(spark: SparkSession, path: str) -> str:
@@ -104,7 +104,9 @@ def _finish(query: StreamingQuery, trigger: dict | None) -> StreamingQuery:
 
 # ---------------------------------------------------------------- review dedup
 
-def start_review_dedup(spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_review_dedup(
+    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, max_files: int = MAX_FILES
+) -> StreamingQuery:
     """Append each streamed review id once to ``<work_dir>/reviews``.
 
     Within a batch, deliveries of one id collapse to the earliest one;
@@ -117,7 +119,7 @@ def start_review_dedup(spark: SparkSession, source: str, work_dir: str, trigger:
         rows = first.select(*REVIEW_CONTENT, F.col("ingested_at").alias("first_ingested_at"))
         append_new_keys(spark, rows, target, "review_id")
 
-    return _finish(_run(stream_source(spark, source), work_dir, handle, trigger=trigger), trigger)
+    return _finish(_run(stream_source(spark, source, max_files), work_dir, handle, trigger=trigger), trigger)
 
 
 def stream_review_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -135,7 +137,9 @@ def on_time(max_days: int = LATE_LIMIT_DAYS) -> F.Column:
     return F.unix_micros("ingested_at") <= limit
 
 
-def start_daily_reviews(spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_daily_reviews(
+    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, max_files: int = MAX_FILES
+) -> StreamingQuery:
     """Keep ``<work_dir>/daily`` (review_date, n_reviews, n_reviewers) current.
 
     On-time deliveries are reduced to distinct (review_date, review_id,
@@ -181,7 +185,7 @@ def start_daily_reviews(spark: SparkSession, source: str, work_dir: str, trigger
         upsert_by_key(spark, counts, daily, ["review_date"])
         append_new_keys(spark, late, report, "batch_id")
 
-    return _finish(_run(stream_source(spark, source), work_dir, handle, trigger=trigger), trigger)
+    return _finish(_run(stream_source(spark, source, max_files), work_dir, handle, trigger=trigger), trigger)
 
 
 def stream_daily_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -199,7 +203,7 @@ def _latest_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- per-listing review counts
 
 def start_listing_review_counts(
-    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None
+    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Keep ``<work_dir>/counts`` (listing_id, n_reviews, last_review) current.
 
@@ -209,7 +213,7 @@ def start_listing_review_counts(
     """
     counts = f"{work_dir}/counts"
     stream = (
-        stream_source(spark, source)
+        stream_source(spark, source, max_files)
         .select("review_id", "listing_id", "review_date")
         .dropDuplicates(["review_id"])
         .groupBy("listing_id")
@@ -231,11 +235,13 @@ def stream_listing_review_counts(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- booked days
 
-def start_booked_days(spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_booked_days(
+    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, max_files: int = MAX_FILES
+) -> StreamingQuery:
     """Keep ``<work_dir>/booked`` (listing_id, booked_days, calendar_days) current."""
     target = f"{work_dir}/booked"
     stream = (
-        stream_source(spark, source)
+        stream_source(spark, source, max_files)
         .groupBy("listing_id")
         .agg(F.count_if(booked("available")).alias("booked_days"), F.count(F.lit(1)).alias("calendar_days"))
     )
@@ -255,7 +261,9 @@ def stream_booked_days(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- new listings
 
-def start_new_listings(spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_new_listings(
+    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, max_files: int = MAX_FILES
+) -> StreamingQuery:
     """Append each listing id once to ``<work_dir>/new_listings``, from its earliest snapshot."""
     target = f"{work_dir}/new_listings"
 
@@ -265,7 +273,7 @@ def start_new_listings(spark: SparkSession, source: str, work_dir: str, trigger:
         )
         append_new_keys(spark, first, target, "id")
 
-    return _finish(_run(stream_source(spark, source), work_dir, handle, trigger=trigger), trigger)
+    return _finish(_run(stream_source(spark, source, max_files), work_dir, handle, trigger=trigger), trigger)
 
 
 def stream_new_listings(spark: SparkSession, base: str) -> DataFrame:
@@ -278,7 +286,7 @@ def stream_new_listings(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- neighbourhood reviews
 
 def start_neighbourhood_reviews(
-    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None
+    spark: SparkSession, source: str, work_dir: str, trigger: dict | None = None, max_files: int = MAX_FILES
 ) -> StreamingQuery:
     """Keep ``<work_dir>/counts`` (listing_id, month, n_reviews) current.
 
@@ -289,7 +297,7 @@ def start_neighbourhood_reviews(
     """
     counts = f"{work_dir}/counts"
     stream = (
-        stream_source(spark, source)
+        stream_source(spark, source, max_files)
         .select("review_id", "listing_id", "review_date")
         .dropDuplicates(["review_id"])
         .groupBy("listing_id", month_start("review_date").alias("month"))
