@@ -62,10 +62,14 @@ def _compare(ids: np.ndarray, points: np.ndarray, reach: np.ndarray, degree: int
 
     Returns nodes, others and distances, ``degree`` nearest each, nearer than the node's reach.
     """
-    squares = (points**2).sum(2)
-    far = squares[:, :, None] + squares[:, None, :] - 2 * points @ points.transpose(0, 2, 1)
+    # Summed from differences: products of whole vectors would cancel out between close ones.
+    far = np.zeros((*ids.shape, ids.shape[1]))
+    for component in np.ascontiguousarray(points.transpose(2, 0, 1)):
+        apart = component[:, :, None] - component[:, None, :]
+        apart *= apart
+        far += apart
     far[(ids[:, :, None] == ids[:, None, :]) | (ids < 0)[:, None, :] | (ids < 0)[:, :, None]] = np.inf
-    far = np.sqrt(np.maximum(far, 0))
+    far = np.sqrt(far)
     degree = min(degree, ids.shape[1])
     others = np.argpartition(far, degree - 1, axis=2)[:, :, :degree]
     distance = np.take_along_axis(far, others, 2)
@@ -73,14 +77,14 @@ def _compare(ids: np.ndarray, points: np.ndarray, reach: np.ndarray, degree: int
     return ids[group, place], ids[group, others[group, place, rank]], distance[group, place, rank]
 
 
-def _group_batches(degree: int):
+def _group_batches(degree: int, kind: str):
     """Compare the members of each row's group with each other."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         members = batch.column("members")
         sizes = np.asarray(members.value_lengths())
-        step = max(1, (1 << 20) // int(sizes.max()) ** 2)
+        step = max(1, (1 << 15) // int(sizes.max()) ** 2)
         for at in range(0, len(sizes), step):
             flat, size = members[at : at + step].flatten(), sizes[at : at + step]
             place = np.arange(size.max()) < size[:, None]
@@ -88,8 +92,8 @@ def _group_batches(degree: int):
             ids[place] = flat.field("id")
             reach = np.zeros(place.shape)
             reach[place] = flat.field("reach")
-            values = np.frombuffer(b"".join(flat.field("code").to_pylist()), dtype=np.int8)
-            points = np.zeros((*place.shape, len(values) // len(flat)), dtype=np.float32)
+            values = np.frombuffer(b"".join(flat.field("packed").to_pylist()), dtype=kind)
+            points = np.zeros((*place.shape, len(values) // len(flat)))
             points[place] = values.reshape(len(flat), -1)
             found.append(_compare(ids, points, reach, degree))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["node", "other", "distance"])
@@ -97,36 +101,38 @@ def _group_batches(degree: int):
     return work
 
 
-def _code_batches(largest: float):
+def _packed_batches(kind: str):
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values = np.asarray(batch.column("vector").flatten()).reshape(batch.num_rows, -1)
-        codes = np.round(values * (127 / largest)).astype(np.int8)
+        values = np.asarray(batch.column("vector").flatten()).reshape(batch.num_rows, -1).astype(kind)
         return pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.array([c.tobytes() for c in codes], pa.binary())], names=["node", "code"]
+            [batch.column("node"), pa.array([v.tobytes() for v in values], pa.binary())], names=["node", "packed"]
         )
 
     return work
 
 
-def coded(nodes: DataFrame) -> DataFrame:
-    """Vectors with one byte a component, all on one scale: node, code.
+def packed_vectors(nodes: DataFrame) -> tuple[DataFrame, str]:
+    """Vectors as bytes (node, packed) and the number type they are packed in.
 
-    The graph is built from these, since its rounds send every vector to all
-    of its neighbours. Searches measure the vectors themselves.
+    Rounds send every vector to all of its neighbours, so components take four
+    bytes if that changes none of them, and eight otherwise.
     """
-    largest = nodes.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0]
-    return store(by_batch(nodes.select("node", "vector"), _code_batches, "node long, code binary", largest), "node-codes")
+    # Beyond the range of four bytes a cast gives infinity, which also differs.
+    longer = F.exists("vector", lambda x: x.cast("float").cast("double") != x)
+    kind = "<f4" if nodes.where(longer).isEmpty() else "<f8"
+    return store(by_batch(nodes.select("node", "vector"), _packed_batches, "node long, packed binary", kind), "node-vectors"), kind
 
 
-def _compared(grouped: DataFrame, degree: int) -> DataFrame:
-    return by_batch(grouped.select("members"), _group_batches, "node long, other long, distance double", degree)
+def _compared(grouped: DataFrame, degree: int, kind: str) -> DataFrame:
+    return by_batch(grouped.select("members"), _group_batches, "node long, other long, distance double", degree, kind)
 
 
-def first_graph(nodes: DataFrame, codes: DataFrame, degree: int = DEGREE) -> DataFrame:
+def first_graph(nodes: DataFrame, packed: DataFrame, kind: str, degree: int = DEGREE) -> DataFrame:
     """Neighbours among nodes on the same side of random hyperplanes.
 
     Each division cuts the nodes by enough hyperplanes for blocks of about
-    ``BLOCK`` nodes; larger blocks are split by hash.
+    ``BLOCK`` nodes; larger blocks are split by hash, in each division
+    differently, so that the parts of a close group are connected.
     """
     count = nodes.count()
     bits = max(0, math.ceil(math.log2(max(1, count) / BLOCK)))
@@ -146,24 +152,24 @@ def first_graph(nodes: DataFrame, codes: DataFrame, degree: int = DEGREE) -> Dat
     ]
     dealt = store(nodes.select("node", F.explode(F.array(*sides)).alias("side")), "node-sides")
     sizes = store(dealt.groupBy("side").agg(F.ceil(F.count("*") / (2 * BLOCK)).alias("parts")), "side-sizes")
-    member = F.struct(F.col("node").alias("id"), F.lit(float("inf")).alias("reach"), "code")
+    member = F.struct(F.col("node").alias("id"), F.lit(float("inf")).alias("reach"), "packed")
     blocks = (
-        dealt.join(small_or_shuffled(sizes, 40), "side").join(codes, "node")
-        .groupBy("side", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+        dealt.join(small_or_shuffled(sizes, 40), "side").join(packed, "node")
+        .groupBy("side", F.pmod(F.xxhash64("node", "side"), "parts").alias("part"))
         .agg(F.collect_list(member).alias("members"))
     )
-    return store(nearest(_compared(blocks, degree).withColumn("new", F.lit(True)), degree), "graph")
+    return store(nearest(_compared(blocks, degree, kind).withColumn("new", F.lit(True)), degree), "graph")
 
 
 def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
-    """Approximate nearest neighbours of every node: node, other, distance (in code units).
+    """Approximate nearest neighbours of every node: node, other, distance.
 
     ``nodes`` has a distinct long ``node`` and its ``vector``. Every round
     joins each node's neighbours, and half as many nodes that list it, with
     their vectors and compares them with each other.
     """
-    codes = coded(nodes)
-    graph = first_graph(nodes, codes, degree)
+    packed, kind = packed_vectors(nodes)
+    graph = first_graph(nodes, packed, kind, degree)
     edges = graph.count()
     fresh = edges
     while fresh > SETTLED * edges:
@@ -178,12 +184,12 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
             F.when(F.count("*") < degree, float("inf")).otherwise(F.max("distance")).alias("reach")
         )
         points = store(
-            codes.withColumnRenamed("node", "id")
+            packed.withColumnRenamed("node", "id")
             .join(reach, "id", "left").fillna(float("inf"), ["reach"]),
             "points",
         )
-        groups = members.join(points, "id").groupBy("hub").agg(F.collect_list(F.struct("id", "reach", "code")).alias("members"))
-        better = _compared(groups, degree // 2).withColumn("new", F.lit(True))
+        groups = members.join(points, "id").groupBy("hub").agg(F.collect_list(F.struct("id", "reach", "packed")).alias("members"))
+        better = _compared(groups, degree // 2, kind).withColumn("new", F.lit(True))
         graph = store(nearest(graph.withColumn("new", F.lit(False)).unionByName(better), degree), "graph")
         fresh = graph.where("new").count()
     return graph.drop("new")

@@ -133,3 +133,16 @@ def test_neighbour_recall_and_ties(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") > 0).collect() == []
     few = neighbours.nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
+
+
+def test_neighbours_in_a_close_group_beside_a_very_large_vector(spark):
+    rng = np.random.default_rng(8)
+    close = rng.normal(size=16) + rng.normal(scale=0.0003, size=(3000, 16))
+    points = np.concatenate([close, rng.normal(size=(500, 16)), [[1000.0] + [0.0] * 15]])
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0).collect()
+    best = {q: np.argsort(((points - points[q]) ** 2).sum(1))[1:11].tolist() for q in range(0, len(points), 50)}
+    assert len(found) == 10 * len(best)
+    for group in (range(3000), range(3000, 3501)):
+        own = [r.vec_id in best[r.query_id] for r in found if r.query_id in group]
+        assert sum(own) >= 0.9 * len(own)
