@@ -4,15 +4,15 @@ Every piece of text is filed under its root-to-leaf path of block tags. For
 each path, text length and punctuation per piece are summed: article
 paragraphs share one path with long, punctuated pieces, while menus and
 notices have short ones. Ratios are smoothed with those of the enclosing
-paths, fused into one score, and paths that score well are kept, with all
-their pieces.
+paths and fused into one score. Paths that score well show where the article
+is; everything in the blocks around them is kept, so that short items, table
+cells and captions stay with their paragraphs.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,10 @@ from staylens.llm.common import by_batch, read
 
 # Share of the page's best score that a path needs.
 THRESHOLD = 0.15
+# Share of the well-scoring text that the article's outermost block holds.
+WHOLE = 0.9
+# Outside article and main, blocks with more than this share of their text in links are menus.
+LINKED = 0.8
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
@@ -39,6 +43,10 @@ ASIDE_NAMES = frozenset(
     "pagination popup promo promoted promotion recommended related reply replies respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Blocks of running text. Of what lies directly in the page's body, only these go with its paragraphs.
+TEXT = frozenset(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption blockquote pre details summary".split()
+)
 # An opening tag that ends an open tag of these names.
 ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -51,24 +59,39 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 
 
-class _Block:
-    """An open block tag; ``skip`` if its text is never part of an article."""
+class _Path:
+    """All blocks with the same tags and names from the root down; ``skip`` if their text is never part of an article.
+
+    Sums are pieces, characters outside links, punctuation marks and
+    characters: ``own`` of the text directly in these blocks, ``near`` of that
+    up to two levels below. ``chosen`` paths score well; ``good`` is their text
+    in and below this one.
+    """
 
-    __slots__ = ("tag", "path", "skip", "article")
+    __slots__ = ("tag", "parent", "below", "skip", "article", "own", "near", "score", "chosen", "good", "within")
 
-    def __init__(self, tag: str, parent: _Block | None, names: set[str]):
-        self.tag = tag
-        self.path = (parent.path if parent else ()) + (".".join([tag, *sorted(names)[:2]]),)
+    def __init__(self, tag: str, parent: _Path | None, names: set[str]):
+        self.tag, self.parent, self.below = tag, parent, {}
         self.article = tag in ("article", "main") or bool(parent and parent.article)
         named = bool(names & ASIDE_NAMES) and tag not in ("html", "body", "article", "main")
         own_header = tag == "header" and not self.article
         self.skip = bool(parent and parent.skip) or tag in ASIDE or named or own_header
+        self.own, self.near = [0, 0, 0, 0], [0, 0, 0, 0]
+        self.score, self.chosen, self.good, self.within = 0.0, False, 0, 0
+
+    def enclosing(self) -> list[_Path]:
+        """The two paths around this one, as far as there are any."""
+        return [p for p in (self.parent, self.parent and self.parent.parent) if p]
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Pieces of visible text outside menus and the like, in order: path, text, characters in links."""
-    out: list[tuple[tuple[str, ...], str, int]] = []
-    stack = [_Block("", None, set())]
+def text_blocks(page: str) -> tuple[list[_Path], list[tuple[_Path, str, int]]]:
+    """All paths, each after those around it, and the pieces of visible text outside menus and the like.
+
+    Pieces are in order: path, text, characters in links.
+    """
+    out: list[tuple[_Path, str, int]] = []
+    stack = [_Path("", None, set())]
+    paths = stack[:]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -76,7 +99,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not stack[-1].skip:
-            out.append((stack[-1].path, text, linked))
+            out.append((stack[-1], text, linked))
         parts.clear()
         linked = 0
 
@@ -117,30 +140,55 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if stack[-1].tag in ENDS.get(tag, ()):
                 stack.pop()
         names = {w for n in _NAMES.finditer(match[3]) for w in re.split(r"[^a-z0-9]+", (n[1] or n[2] or n[3] or "").lower()) if w}
-        stack.append(_Block(tag, stack[-1], names))
+        key = (tag, *sorted(names)[:2], bool(names & ASIDE_NAMES))
+        path = stack[-1].below.get(key)
+        if not path:
+            path = stack[-1].below[key] = _Path(tag, stack[-1], names)
+            paths.append(path)
+        stack.append(path)
     close_piece()
-    return out
+    return paths, out
+
+
+def _mark_containers(paths: list[_Path]) -> None:
+    """Set ``within`` of every path: 2 in a block of the article, 1 for running text beside paragraphs in the page's body."""
+    for path in reversed(paths):
+        if path.parent:
+            path.parent.good += path.good
+    whole = [p for p in paths if p.below and p.good >= WHOLE * paths[0].good]
+    around = {p.parent for p in paths if p.chosen} | set(whole[-1:])
+    for path in paths:
+        up = path.parent.within if path.parent else 0
+        path.within = up if up == 2 or path.tag in TEXT else 0
+        if path in around:
+            path.within = max(path.within, 1 if path.tag in ("", "html", "body") else 2)
 
 
 def main_text(page: str | None) -> str:
     """Article text of one page, one block a line; empty if there is none."""
-    blocks = text_blocks(page or "")
-    # Per path and enclosing path: pieces, characters outside links, punctuation marks.
-    sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    own: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
+    paths, blocks = text_blocks(page or "")
     for path, text, linked in blocks:
-        values = (1, max(0, len(text) - linked), len(_PUNCTUATION.findall(text)))
-        for total in (own[path], *[sums[path[:n]] for n in range(max(1, len(path) - 2), len(path))]):
+        values = (1, max(0, len(text) - linked), len(_PUNCTUATION.findall(text)), len(text))
+        for total in (path.own, *[p.near for p in path.enclosing()]):
             for i, v in enumerate(values):
                 total[i] += v
-    scores = {}
-    for path, total in own.items():
-        near = [total, *[sums[path[:n]] for n in range(max(1, len(path) - 2), len(path))]]
-        length = sum(t[1] / t[0] for t in near) / len(near)
-        marks = sum(t[2] / t[0] for t in near) / len(near)
-        scores[path] = length * (1 + marks) * (2 if any(p.split(".")[0] in ("article", "main") for p in path) else 1)
-    least = THRESHOLD * max(scores.values(), default=0)
-    return "\n".join(text for path, text, _ in blocks if scores[path] >= least)
+    used = [p for p in paths if p.own[0]]
+    for path in used:
+        around = [path.own, *[p.near for p in path.enclosing()]]
+        length = sum(t[1] / t[0] for t in around) / len(around)
+        marks = sum(t[2] / t[0] for t in around) / len(around)
+        path.score = length * (1 + marks) * (2 if path.article else 1)
+    least = THRESHOLD * max((p.score for p in used), default=0)
+    for path in used:
+        path.chosen = path.score >= least
+        path.good = path.own[1] if path.chosen else 0
+    _mark_containers(paths)
+
+    def kept(path: _Path) -> bool:
+        menu = not path.article and path.own[3] - path.own[1] > LINKED * path.own[3]
+        return path.chosen or (path.within > 0 and not menu)
+
+    return "\n".join(text for path, text, _ in blocks if kept(path))
 
 
 def _page_batches():

@@ -31,6 +31,17 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class='content'>{}</div>", "{}"])
+def test_short_blocks_stay_with_their_paragraphs(around):
+    body = f"<p>{LONG * 4}</p>" * 5
+    items = "<ul><li>First short item<li>Second</ul><table><caption>Sizes</caption><tr><th>Name<td>12 cm</table>"
+    figure = "<figure><img src=a><figcaption>A small house</figcaption></figure>"
+    menu = "<div><ul><li><a href=a>Start</a><li><a href=b>Contact us</a></ul></div>"
+    text = html_text.main_text(f"<body>{menu}{around.format(body + items + figure + body)}</body>")
+    short = ["First short item", "Second", "Sizes", "Name", "12 cm", "A small house"]
+    assert text.split("\n") == [LONG * 4] * 5 + short + [LONG * 4] * 5
+
+
 def test_pages_keep_every_row(spark):
     rows = [(1, "u", f"<p>{LONG}</p>"), (1, "u", f"<p>{LONG}</p>"), (None, None, None)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
