@@ -47,6 +47,12 @@ ASIDE_NAMES = frozenset(
 TEXT = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption blockquote pre details summary".split()
 )
+# Those of them that mark what readers wrote, which can be longer than the article.
+REPLIES = frozenset("comment comments disqus reply replies respond".split())
+# Such words don't count on these tags.
+UNNAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+# Share of its score that a path inside a block with such a name keeps.
+NAMED = 0.1
 # An opening tag that ends an open tag of these names.
 ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -65,17 +71,19 @@ class _Path:
     Sums are pieces, characters outside links, punctuation marks and
     characters: ``own`` of the text directly in these blocks, ``near`` of that
     up to two levels below. ``chosen`` paths score well; ``good`` is their text
-    in and below this one.
+    in and below this one. ``names`` are those that mark menus and the like;
+    ``share`` is what they leave of the score, here or further up.
     """
 
-    __slots__ = ("tag", "parent", "below", "skip", "article", "own", "near", "score", "chosen", "good", "within")
+    __slots__ = ("tag", "parent", "below", "skip", "article", "names", "share", "marks", "holds", "own", "near", "score", "chosen", "good", "within")
 
     def __init__(self, tag: str, parent: _Path | None, names: set[str]):
         self.tag, self.parent, self.below = tag, parent, {}
         self.article = tag in ("article", "main") or bool(parent and parent.article)
-        named = bool(names & ASIDE_NAMES) and tag not in ("html", "body", "article", "main")
+        self.names = names & ASIDE_NAMES
+        self.share, self.marks, self.holds = 1.0, 0, False
         own_header = tag == "header" and not self.article
-        self.skip = bool(parent and parent.skip) or tag in ASIDE or named or own_header
+        self.skip = bool(parent and parent.skip) or tag in ASIDE or own_header
         self.own, self.near = [0, 0, 0, 0], [0, 0, 0, 0]
         self.score, self.chosen, self.good, self.within = 0.0, False, 0, 0
 
@@ -140,7 +148,7 @@ def text_blocks(page: str) -> tuple[list[_Path], list[tuple[_Path, str, int]]]:
             if stack[-1].tag in ENDS.get(tag, ()):
                 stack.pop()
         names = {w for n in _NAMES.finditer(match[3]) for w in re.split(r"[^a-z0-9]+", (n[1] or n[2] or n[3] or "").lower()) if w}
-        key = (tag, *sorted(names)[:2], bool(names & ASIDE_NAMES))
+        key = (tag, *sorted(names)[:2], *sorted(names & ASIDE_NAMES))
         path = stack[-1].below.get(key)
         if not path:
             path = stack[-1].below[key] = _Path(tag, stack[-1], names)
@@ -150,6 +158,32 @@ def text_blocks(page: str) -> tuple[list[_Path], list[tuple[_Path, str, int]]]:
     return paths, out
 
 
+def _mark_asides(paths: list[_Path]) -> None:
+    """Set ``share`` of every path: none for menus and the like beside a marked article.
+
+    A name never counts on a block that holds the page's article, or most of
+    its punctuated text. Beside a marked article that takes nearly all of the
+    text, more than an advert has, and replies never pass for the article.
+    """
+    for path in reversed(paths):
+        path.marks += path.own[2]
+        if path.parent:
+            path.parent.marks += path.marks
+    marked = False
+    for tag in ("article", "main"):
+        leading = max((p for p in paths if p.tag == tag and not p.names), key=lambda p: p.marks, default=None)
+        marked |= leading is not None
+        while leading and not leading.holds:
+            leading.holds = True
+            leading = leading.parent
+    for path in paths:
+        rest = paths[0].marks - path.marks
+        most = path.marks > 9 * (rest + 1) and not path.names & REPLIES if marked else path.marks > rest
+        named = bool(path.names) and path.tag not in UNNAMED and not path.holds and not most
+        own = 1.0 if not named else 0.0 if marked and not path.article else NAMED
+        path.share = min(own, path.parent.share if path.parent else 1.0)
+
+
 def _mark_containers(paths: list[_Path]) -> None:
     """Set ``within`` of every path: 2 in a block of the article, 1 for running text beside paragraphs in the page's body."""
     for path in reversed(paths):
@@ -159,8 +193,8 @@ def _mark_containers(paths: list[_Path]) -> None:
     around = {p.parent for p in paths if p.chosen} | set(whole[-1:])
     for path in paths:
         up = path.parent.within if path.parent else 0
-        path.within = up if up == 2 or path.tag in TEXT else 0
-        if path in around:
+        path.within = up if (up == 2 or path.tag in TEXT) and path.share == 1 else 0
+        if path in around and path.share == 1:
             path.within = max(path.within, 1 if path.tag in ("", "html", "body") else 2)
 
 
@@ -172,12 +206,13 @@ def main_text(page: str | None) -> str:
         for total in (path.own, *[p.near for p in path.enclosing()]):
             for i, v in enumerate(values):
                 total[i] += v
+    _mark_asides(paths)
     used = [p for p in paths if p.own[0]]
     for path in used:
         around = [path.own, *[p.near for p in path.enclosing()]]
         length = sum(t[1] / t[0] for t in around) / len(around)
         marks = sum(t[2] / t[0] for t in around) / len(around)
-        path.score = length * (1 + marks) * (2 if path.article else 1)
+        path.score = length * (1 + marks) * (2 if path.article else 1) * path.share
     least = THRESHOLD * max((p.score for p in used), default=0)
     for path in used:
         path.chosen = path.score >= least

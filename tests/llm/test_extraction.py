@@ -42,6 +42,25 @@ def test_short_blocks_stay_with_their_paragraphs(around):
     assert text.split("\n") == [LONG * 4] * 5 + short + [LONG * 4] * 5
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='content has-sidebar'><article>{}</article></div>", "<div class='text-widget'>{}</div>",
+        "<div class='post comments-open'><main>{}</main></div>", "<div id='social'><div class='content'>{}</div></div>",
+    ],
+)
+def test_names_of_wrappers_and_headings_lose_no_article(around):
+    article = f"<h2 class='section-header'>Title</h2><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>"
+    rest = "<div class=sidebar><p>Read this, too.</p></div><div id=comments><p>Nice text, thanks for it.</p></div>"
+    assert html_text.main_text(around.format(article) + rest).split("\n") == ["Title", LONG, LONG, LONG]
+
+
+def test_many_comments_are_no_article():
+    comments = "<article class=comment><p>Nice text, thanks for it.</p></article>" * 40
+    page = f"<article><p>{LONG * 2}</p><p>{LONG}</p></article><div id=comments>{comments}</div>"
+    assert html_text.main_text(page) == f"{LONG * 2}\n{LONG}"
+
+
 def test_pages_keep_every_row(spark):
     rows = [(1, "u", f"<p>{LONG}</p>"), (1, "u", f"<p>{LONG}</p>"), (None, None, None)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
