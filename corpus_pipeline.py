@@ -21,6 +21,9 @@ from staylens.llm.personal_data import masked
 from staylens.llm.quality import fit, quality_score
 from staylens.llm.simhash import near_duplicates
 
+# Column that holds a row's key inside a stage.
+ROW = "_row"
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, takes for good."""
@@ -28,17 +31,29 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Documents with a key of its own for every row, since ids may be missing or repeated.
+
+    They are stored, so that a row has the same key whenever it is read.
+    """
+    return store(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    repeats = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(store(repeats, "repeats"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every near-duplicate group: of the smallest id, or without one if all ids are null."""
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return rows.join(store(kept, "kept"), ROW, "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    hits = benchmark_hits(docs, read(spark, sf_dir, "benchmark"))
-    found = hits.where(contaminated(F.col("n_words"), F.col("n_hit"))).select("doc_id")
-    return docs.join(store(found, "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    hits = benchmark_hits(rows.select(F.col(ROW).alias("doc_id"), "text"), read(spark, sf_dir, "benchmark"))
+    found = hits.where(contaminated(F.col("n_words"), F.col("n_hit"))).select(F.col("doc_id").alias(ROW))
+    return rows.join(store(found, "contaminated"), ROW, "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
