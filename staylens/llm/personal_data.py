@@ -77,6 +77,8 @@ EXAMPLES = (
     "isbn 978-3-16-148410-0 in print",
     "serial A1B2-C3D4-E5F6 is void",
 )
+# Runs of more words than this are decoded on their own.
+LONG_RUN = 256
 _MARKED = re.compile(r"\[(\w+) ([^\]]+)\]")
 _CHAINED = re.compile(r"\S+")
 _NEEDED = re.compile(r"[0-9@]")
@@ -117,7 +119,7 @@ def _features(words: Sequence[str], i: int, before: str) -> Iterator[str]:
         if not 0 <= at < len(words):
             yield name + "none"
             continue
-        core = words[at][:80].strip("\"'!?*#$%&,;:<>[]{}|=~.")
+        core = words[at].strip("\"'!?*#$%&,;:<>[]{}|=~.")
         shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]", "9", core))
         yield name + shape[:24]
         yield name + re.sub(r"9+", "9", shape)[:12]
@@ -236,19 +238,23 @@ class ShapeTagger:
 
     def spans(self, text: str) -> list[Span]:
         """Spans of tagged words, without the punctuation around them."""
-        places, chains = [], []
-        for before, run in _chains(text):
-            # A long run of numbers is a table or a listing; its words are cut
-            # into pieces of equal length, which keeps a batch's padding small.
-            for at in range(0, len(run), 256):
-                part = run[at : at + 256]
-                words = [text[a:b] for a, b in part]
-                places.append(part)
-                chains.append([[self.ids.get(f, -1) for f in _features(words, i, before)] for i in range(len(words))])
-        if not chains:
-            return []
+        runs = list(_chains(text))
+        # A long run of numbers is a table or a listing. It is decoded whole, but
+        # on its own, which keeps the padding of the short ones small.
+        short = [r for r in runs if len(r[1]) <= LONG_RUN]
         found: list[Span] = []
-        for part, tags in zip(places, self.decode(chains)):
+        for batch in [short] * bool(short) + [[r] for r in runs if len(r[1]) > LONG_RUN]:
+            found += self._tagged(text, batch)
+        return found
+
+    def _tagged(self, text: str, runs: Sequence[tuple[str, list[tuple[int, int]]]]) -> list[Span]:
+        """Spans in runs of words that are decoded together."""
+        chains = []
+        for before, run in runs:
+            words = [text[a:b] for a, b in run]
+            chains.append([[self.ids.get(f, -1) for f in _features(words, i, before)] for i in range(len(words))])
+        found: list[Span] = []
+        for (_, part), tags in zip(runs, self.decode(chains)):
             i = 0
             while i < len(part):
                 if tags[i] == 0:

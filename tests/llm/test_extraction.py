@@ -108,3 +108,12 @@ def test_tagger_adds_forms_without_a_pattern_and_leaves_numbers_alone(spark):
     assert personal_data.personal_data(spark.createDataFrame([], DOCS)).collect() == []
     masked = documents(spark, ["write to ann@mail.example.com.", None]).select(personal_data.masked("text").alias("t")).collect()
     assert [r.t for r in masked] == ["write to [email].", None]
+
+
+def test_tagger_reads_long_listings_and_long_words_whole():
+    tagger = personal_data.ShapeTagger()
+    # The phone numbers are made up for the test.
+    for before in (20, 253, 254, 255):
+        listing = "1,250.00 " * before
+        assert tagger.spans(listing + "+1 312 555 0175")[-1] == (len(listing), len(listing) + 15, "phone")
+    assert tagger.spans("call " + "*" * 90 + "312-555-0175 now") == [(95, 107, "phone")]
