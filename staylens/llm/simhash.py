@@ -73,6 +73,9 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     ``prints`` has one long column ``fingerprint`` without repeats. In a
     bit-deleted entry one side has the bit set and the other not, so a pair
     meets once there and not in all 32 entries of an equal segment.
+
+    Both sides are shuffled at any size: each fingerprint becomes some 17
+    entries, which the size of the stored table doesn't show.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}")
@@ -91,7 +94,7 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     whole = F.shiftright("entry", SEGMENT_BITS).bitwiseAND(F.lit(63)) == SEGMENT_BITS
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     left, right = entries(False, "a"), entries(True, "b")
-    return left.join(right, "entry").where(near & (~whole | (F.col("a") < F.col("b")))).select("a", "b")
+    return left.hint("merge").join(right, "entry").where(near & (~whole | (F.col("a") < F.col("b")))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -82,3 +82,9 @@ def test_empty_and_null_ids(spark):
     same = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "else")], "doc_id long, text string")
     groups = [(r.doc_id, r.component_id) for r in simhash.near_duplicates(same).collect()]
     assert sorted(groups, key=str) == [(4, 4), (4, 4), (None, 4), (None, None)]
+
+
+def test_links_are_shuffled_at_any_size(spark):
+    """A fingerprint becomes many index entries, so a table that looks small must not be sent to every executor."""
+    plan = simhash.links(spark.createDataFrame([(1,), (2,)], "fingerprint long"))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
