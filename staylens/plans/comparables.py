@@ -22,7 +22,7 @@ def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _cube(lat: str, lon: str, side: float) -> list[Column]:
+def space_cube(lat: str, lon: str, side: float) -> list[Column]:
     """The cube of space, ``side`` metres wide, that holds a point of the sphere.
 
     Unlike cells of degrees, cubes are equally wide everywhere and know no
@@ -43,7 +43,7 @@ def nearby_prices(listings: DataFrame, metres: float = NEARBY_M) -> DataFrame:
     """
     kinds = listings.groupBy("kind", "price").agg(F.count("*").alias("n"))
     side = metres + 1.0  # a metre more than needed, for rounding
-    placed = kinds.select("kind", "price", "n", *[c.alias(a) for a, c in zip("xyz", _cube("kind.latitude", "kind.longitude", side))])
+    placed = kinds.select("kind", "price", "n", *[c.alias(a) for a, c in zip("xyz", space_cube("kind.latitude", "kind.longitude", side))])
     steps = F.array(*[F.struct(*[F.lit(s).alias(a) for a, s in zip("xyz", step)]) for step in itertools.product((-1, 0, 1), repeat=3)])
     asking = placed.select("kind", "x", "y", "z").distinct().withColumn("step", F.explode(steps))
     asking = asking.select(F.col("kind").alias("around"), *[(F.col(a) + F.col(f"step.{a}")).alias(a) for a in "xyz"])

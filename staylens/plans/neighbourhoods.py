@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import amenity_tokens, booked, money, month_start, percent, ratio, set_text
 from staylens.operators import spatial
+from staylens.operators.overlaps import overlapping_features
 from staylens.plans.common import CURRENT_LISTINGS_SQL, load_current, money_sql
 from staylens.sources.sinks import write_csv, write_table
 from staylens.sources.tables import read_calendar, read_labels, read_neighbourhoods
@@ -39,6 +40,11 @@ def polygon_bounds(spark: SparkSession, base: str) -> DataFrame:
     return spatial.polygon_bounds(read_neighbourhoods(spark, base))
 
 
+def neighbourhood_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbourhood features whose areas overlap, which is why a listing can lie in two of them."""
+    return overlapping_features(read_neighbourhoods(spark, base))
+
+
 def segment_crossing_join(spark: SparkSession, base: str) -> DataFrame:
     """Each current listing's test segment paired with every edge it crosses, per candidate feature."""
     return spatial.segment_crossing_join(load_current(spark, base), read_neighbourhoods(spark, base))
