@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,13 @@ TEXT = frozenset(
 )
 # Those of them that mark what readers wrote, which can be longer than the article.
 REPLIES = frozenset("comment comments disqus reply replies respond".split())
+# Names that never stand for the layout around an article: what readers wrote, adverts and notices.
+FOREIGN = REPLIES | frozenset(
+    "ad ads adv advert adverts advertisement advertising consent cookie cookies newsletter notice notification popup promo "
+    "promoted promotion signup sponsor sponsored subscribe subscription".split()
+)
+# Characters a piece in the blocks of running text.
+RUNNING = 40
 # Such words don't count on these tags.
 UNNAMED = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 # Share of its score that a path inside a block with such a name keeps.
@@ -100,6 +108,7 @@ def text_blocks(page: str) -> tuple[list[_Path], list[tuple[_Path, str, int]]]:
     out: list[tuple[_Path, str, int]] = []
     stack = [_Path("", None, set())]
     paths = stack[:]
+    n_open: Counter[str] = Counter()  # of each tag on the stack
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -111,6 +120,11 @@ def text_blocks(page: str) -> tuple[list[_Path], list[tuple[_Path, str, int]]]:
         parts.clear()
         linked = 0
 
+    def close_block() -> str:
+        tag = stack.pop().tag
+        n_open[tag] -= 1
+        return tag
+
     while at < len(page):
         match = _TAG.search(page, at)
         text = page[at : match.start() if match else len(page)]
@@ -139,14 +153,14 @@ def text_blocks(page: str) -> tuple[list[_Path], list[tuple[_Path, str, int]]]:
         if tag in VOID:
             continue
         if closing:
-            if any(b.tag == tag for b in stack):
-                while stack.pop().tag != tag:
-                    pass
+            while n_open[tag]:
+                if close_block() == tag:
+                    break
             continue
         if stack[-1].tag == "p" or stack[-1].tag in ENDS.get(tag, ()):
-            stack.pop()
+            close_block()
             if stack[-1].tag in ENDS.get(tag, ()):
-                stack.pop()
+                close_block()
         names = {w for n in _NAMES.finditer(match[3]) for w in re.split(r"[^a-z0-9]+", (n[1] or n[2] or n[3] or "").lower()) if w}
         key = (tag, *sorted(names)[:2], *sorted(names & ASIDE_NAMES))
         path = stack[-1].below.get(key)
@@ -154,6 +168,7 @@ def text_blocks(page: str) -> tuple[list[_Path], list[tuple[_Path, str, int]]]:
             path = stack[-1].below[key] = _Path(tag, stack[-1], names)
             paths.append(path)
         stack.append(path)
+        n_open[tag] += 1
     close_piece()
     return paths, out
 
@@ -163,7 +178,9 @@ def _mark_asides(paths: list[_Path]) -> None:
 
     A name never counts on a block that holds the page's article, or most of
     its punctuated text. Beside a marked article that takes nearly all of the
-    text, more than an advert has, and replies never pass for the article.
+    text, more than an advert has, and replies never pass for the article. The
+    same holds for replies, adverts and notices wherever a block without a
+    name has running text, however long they are.
     """
     for path in reversed(paths):
         path.marks += path.own[2]
@@ -176,11 +193,19 @@ def _mark_asides(paths: list[_Path]) -> None:
         while leading and not leading.holds:
             leading.holds = True
             leading = leading.parent
+    plain = {None}  # paths outside blocks with such a name; a layout's name doesn't count on what holds most of the page
+    running = False
+    for path in paths:
+        layout = not path.names & FOREIGN and 2 * path.marks > paths[0].marks
+        if path.parent in plain and (not path.names or path.tag in UNNAMED or layout):
+            plain.add(path)
+            running |= path.own[2] > 0 and path.own[1] >= RUNNING * path.own[0]
     for path in paths:
         rest = paths[0].marks - path.marks
-        most = path.marks > 9 * (rest + 1) and not path.names & REPLIES if marked else path.marks > rest
+        foreign = running and bool(path.names & FOREIGN)
+        most = path.marks > 9 * (rest + 1) and not path.names & REPLIES if marked or foreign else path.marks > rest
         named = bool(path.names) and path.tag not in UNNAMED and not path.holds and not most
-        own = 1.0 if not named else 0.0 if marked and not path.article else NAMED
+        own = 1.0 if not named else 0.0 if foreign or (marked and not path.article) else NAMED
         path.share = min(own, path.parent.share if path.parent else 1.0)
 
 
