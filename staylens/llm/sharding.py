@@ -12,6 +12,7 @@ All work is expressed in Spark SQL functions.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +33,16 @@ def balanced_tree(shards: int, racks_per_region: int = 2, shards_per_rack: int =
 
 
 def add_shard(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
-    """The tree with one more shard in a region of its own.
+    """The tree with one more shard in a new region, named as the next one of a balanced tree.
 
-    No existing region's weight changes, so documents move only into the new shard.
+    No existing region's weight changes, so documents move only into the new
+    shard. A balanced tree of full regions grows into the balanced tree that
+    has one shard more.
     """
     number = max((s[2] for s in tree), default=-1) + 1
-    return [*tree, (f"region-of-{number}", "rack-0", number, weight)]
+    taken = {s[0] for s in tree}
+    region = next(name for name in map("region-{}".format, itertools.count(len(taken))) if name not in taken)
+    return [*tree, (region, "rack-0", number, weight)]
 
 
 def assigned_shard(key: Column, tree: Sequence[Shard]) -> Column:

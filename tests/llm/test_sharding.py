@@ -23,6 +23,12 @@ def test_new_shard_takes_rows_only_into_itself(spark):
     assert all(400 < n < 600 for n in Counter(before.values()).values())
 
 
+def test_number_of_shards_decides_however_the_tree_came_about(spark):
+    grown, new = sharding.add_shard(sharding.balanced_tree(8)), sharding.balanced_tree(9)
+    assert grown == new and _places(spark, grown) == _places(spark, new)
+    assert len({s[0] for s in sharding.add_shard(grown)}) == 4
+
+
 def test_weight_change_moves_rows_only_through_its_subtree(spark):
     tree = sharding.balanced_tree(8)
     heavier = [(*s[:3], 3.0 if s[2] == 1 else s[3]) for s in tree]
