@@ -77,8 +77,8 @@ EXAMPLES = (
     "isbn 978-3-16-148410-0 in print",
     "serial A1B2-C3D4-E5F6 is void",
 )
-# Runs of more words than this are decoded on their own.
-LONG_RUN = 256
+# Words of short runs that are decoded together, padding included; a longer run is decoded on its own.
+WORDS_AT_ONCE = 4096
 _MARKED = re.compile(r"\[(\w+) ([^\]]+)\]")
 _CHAINED = re.compile(r"\S+")
 _NEEDED = re.compile(r"[0-9@]")
@@ -238,13 +238,16 @@ class ShapeTagger:
 
     def spans(self, text: str) -> list[Span]:
         """Spans of tagged words, without the punctuation around them."""
-        runs = list(_chains(text))
-        # A long run of numbers is a table or a listing. It is decoded whole, but
-        # on its own, which keeps the padding of the short ones small.
-        short = [r for r in runs if len(r[1]) <= LONG_RUN]
         found: list[Span] = []
-        for batch in [short] * bool(short) + [[r] for r in runs if len(r[1]) > LONG_RUN]:
-            found += self._tagged(text, batch)
+        # Runs of about the same length are decoded together, so that little is padding.
+        alike: dict[int, list[tuple[str, list[tuple[int, int]]]]] = {}
+        for run in _chains(text):
+            length = len(run[1]).bit_length()
+            alike.setdefault(length, []).append(run)
+            if len(alike[length]) << length >= WORDS_AT_ONCE:
+                found += self._tagged(text, alike.pop(length))
+        for runs in alike.values():
+            found += self._tagged(text, runs)
         return found
 
     def _tagged(self, text: str, runs: Sequence[tuple[str, list[tuple[int, int]]]]) -> list[Span]:

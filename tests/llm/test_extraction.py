@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import time
+import tracemalloc
 
 import pytest
 
@@ -117,3 +119,38 @@ def test_tagger_reads_long_listings_and_long_words_whole():
         listing = "1,250.00 " * before
         assert tagger.spans(listing + "+1 312 555 0175")[-1] == (len(listing), len(listing) + 15, "phone")
     assert tagger.spans("call " + "*" * 90 + "312-555-0175 now") == [(95, 107, "phone")]
+
+
+@pytest.mark.parametrize("name", ["comments", "newsletter", "cookie-notice", "advert", "sponsored"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>Title</h1>{article}{other}</article>",
+        "<article><h1>Title</h1>{article}</article>{other}",
+        "<div class='content'><h1>Title</h1>{article}</div>{other}",
+        "<div class='content has-sidebar'><h1>Title</h1>{article}{other}</div>",
+        "<h1>Title</h1>{article}{other}",
+    ],
+)
+def test_foreign_blocks_stay_out_however_long(page, name):
+    """Made-up comments, adverts and notices, three times as long as the article."""
+    text = "".join(f"<p>{f'Article part {i}, and so it goes on. ' * 3}</p>" for i in range(5))
+    other = "".join(f"<p>{f'Foreign part {i}, and so it goes on. ' * 9}</p>" for i in range(5))
+    found = html_text.main_text(f"<body>{page.format(article=text, other=f'<div class={name!r}>{other}</div>')}</body>")
+    assert "Foreign" not in found and len(found.split("\n")) == 6
+
+
+def test_unclosed_tags_cost_no_more_than_others():
+    started = time.process_time()
+    assert html_text.main_text("<section>words" * 40_000 + "</b></div>" * 40_000)
+    assert time.process_time() - started < 20
+
+
+def test_many_numbers_are_tagged_in_bounded_memory():
+    """A made-up listing of single numbers with one long run among them."""
+    text = " word ".join(["7"] * 20_000) + " word " + " ".join(["123"] * 250) + " word call 555 0100 now"
+    tracemalloc.start()
+    personal_data.ShapeTagger(steps=5).spans(text)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100 << 20
