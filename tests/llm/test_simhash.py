@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from staylens.llm import simhash
+from staylens.llm.graph import connected_components
 from tests.llm.conftest import DOCS, documents
 
 
@@ -73,10 +74,34 @@ def test_links_of_planted_bit_flips(spark):
 
 def test_long_chain_is_one_group(spark):
     chain = [(i, i + 1) for i in range(200)]
-    rows = simhash.connected_components(spark.createDataFrame([*chain, (500, 400), (7, 7)], "a long, b long")).collect()
+    rows = connected_components(spark.createDataFrame([*chain, (500, 400), (7, 7)], "a long, b long")).collect()
     assert {r.node: r.root for r in rows} == {i: 0 for i in range(201)} | {400: 400, 500: 400}
 
 
+def test_groups_over_many_batches(spark):
+    rng = random.Random(11)
+    ids = rng.sample(range(-(10**6), 10**6), 900)
+    edges = [(ids[i], ids[i + 1]) for i in range(300)]  # one chain in random order
+    edges += [(ids[400], ids[i]) for i in range(401, 600)] * 2  # a hub, every edge twice
+    edges += [(ids[rng.randrange(600, 900)], ids[rng.randrange(600, 900)]) for _ in range(150)]
+    rng.shuffle(edges)
+    group = {n: n for e in edges if e[0] != e[1] for n in e}
+    for _ in group:
+        before = dict(group)
+        for a, b in edges:
+            if a != b:
+                group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) == len(group)
+    assert {r.node: r.root for r in rows} == group
+
+
 def test_empty_and_null_ids(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
     same = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "else")], "doc_id long, text string")
