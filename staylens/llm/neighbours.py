@@ -10,6 +10,7 @@ nearest nodes is left to expand.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -38,16 +39,14 @@ SEED = 5
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Rows (vec_id, vector) that can be compared.
 
-    Left out are null ids, vectors that are null, zero or hold null or
-    non-finite components, and vectors of another length than most.
+    Left out are null ids and vectors that are null, zero or hold null or
+    non-finite components.
     """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(
+    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull()
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return rows.where(F.size("vector") == (lengths[0] if lengths else 0))
 
 
 def nearest(edges: DataFrame, degree: int) -> DataFrame:
@@ -231,13 +230,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
     vec_id and score, the Euclidean distance, ties by vec_id. Rows that
     ``usable_vectors`` leaves out neither ask nor answer. Rows with equal
     vectors are one node and are listed one by one, so a vector shared by
-    many rows costs no comparisons. Without usable rows the result is empty.
+    many rows costs no comparisons. Vectors of different lengths have no
+    distance, so each length is searched on its own. Without usable rows the
+    result is empty.
     """
     rows = store(usable_vectors(vectors), "vectors")
+    lengths = rows.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()  # one row per length
+    found = [_neighbours_of_one_length(rows.where(F.size("vector") == r.n), is_query, k) for r in lengths]
+    empty = rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return functools.reduce(DataFrame.unionByName, found) if found else empty
+
+
+def _neighbours_of_one_length(rows: DataFrame, is_query: Column, k: int) -> DataFrame:
     named = rows.groupBy("vector").agg(F.min("vec_id").alias("node"))
     nodes = store(named.select("node", "vector"), "nodes")
-    if nodes.isEmpty():
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     # No more than k + 1 rows of a vector can be among a query's k nearest.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     listed = store(

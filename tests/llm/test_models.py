@@ -115,7 +115,7 @@ def test_neighbour_recall_and_ties(spark):
     points = rng.normal(size=(1500, 16)).round(3)
     points[100:160] = points[7]  # one vector shared by many rows
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
-    odd = [(5000, None), (5100, [0.0] * 16), (5200, [float("nan")] * 16), (5300, [None] * 16), (5400, [1.0]), (None, rows[0][1])]
+    odd = [(5000, None), (5100, [0.0] * 16), (5200, [float("nan")] * 16), (5300, [None] * 16), (None, rows[0][1])]
     table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
     found = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0, 5).orderBy("query_id", "rank").collect()
     hits = 0
@@ -131,8 +131,10 @@ def test_neighbour_recall_and_ties(spark):
             assert [r.vec_id for r in group] == [7, 101, 102, 103, 104]
     assert len(found) == 75 and hits >= 0.9 * 75
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") > 0).collect() == []
-    few = neighbours.nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()
-    assert sorted(r.vec_id for r in few) == [1, 2]
+    shorter = spark.createDataFrame([(10, [1.0]), (11, [4.0]), (12, [2.0]), (20, [1.0, 1.0])], table.schema)
+    few = neighbours.nearest_neighbours(table.where("vec_id < 3").unionByName(shorter), F.col("vec_id") % 10 == 0).collect()
+    assert sorted(r.vec_id for r in few if r.query_id == 0) == [1, 2]
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in few if r.query_id > 0] == [(10, 1, 12, 1.0), (10, 2, 11, 3.0)]
 
 
 def test_neighbours_in_a_close_group_beside_a_very_large_vector(spark):
