@@ -18,7 +18,7 @@ from staylens.functions import utc_date
 REVIEW_CONTENT = ("review_id", "listing_id", "review_date", "reviewer_id", "reviewer_name", "comments")
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str, earliest: bool = False) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order_col: str, earliest: bool = False) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order_col`` (least if ``earliest``).
 
     Rows tied on (key, order_col) must be identical, so any of them may be

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import money
 from staylens.plans.common import CURRENT_LISTINGS_SQL, load_current, money_sql
+from staylens.sources.sinks import write_csv
 
 MIN_ZOOM, MAX_ZOOM = 8, 16
 
@@ -47,7 +48,7 @@ def map_tiles(spark: SparkSession, base: str) -> DataFrame:
 
 def write_map_tiles(spark: SparkSession, base: str, path: str) -> None:
     """Write the tiles as a comma-separated folder with a header."""
-    map_tiles(spark, base).write.option("header", True).csv(path)
+    write_csv(map_tiles(spark, base), path, header=True)
 
 
 MAP_TILES_SQL = f"""
