@@ -2,8 +2,8 @@
 
 Each job has a pure part, a function of the raw tables that returns the
 typed result, and a run part that writes it (and its quarantine or report)
-under a folder given by the caller. Upserting jobs merge a batch into the
-latest version of their table (see :mod:`staylens.operators.tables`), so a
+under a folder given by the caller. Upserting jobs add a batch to their
+table, which merges when read (see :mod:`staylens.operators.tables`), so a
 rerun or a restart after a stop neither loses nor doubles rows.
 """
 
@@ -114,9 +114,9 @@ def listing_state(listings: DataFrame) -> DataFrame:
     return _latest_state(typed, F.collect_set("scraped_at"))
 
 
-def merge_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Union two states and keep, per id, the newer snapshot and all scrape times."""
-    return _latest_state(old.unionByName(new), F.array_distinct(F.flatten(F.collect_list("scrape_times"))))
+def merge_states(batches: DataFrame) -> DataFrame:
+    """Keep, per id, the newest snapshot and the scrape times of all batches."""
+    return _latest_state(batches, F.array_distinct(F.flatten(F.collect_list("scrape_times"))))
 
 
 def finish_state(state: DataFrame, snapshots: DataFrame | None = None) -> DataFrame:
@@ -152,20 +152,17 @@ def upsert_current_listings(spark: SparkSession, batch: DataFrame, table_root: s
     """Merge a batch of raw listing snapshots into the current-listings state table.
 
     Newer scraped_at wins per id; rerunning a batch leaves the content
-    unchanged. Returns the version written. Read the table with
+    unchanged. Returns the batch's number. Read the table with
     :func:`read_current_listings`.
     """
-    new = listing_state(batch)
-    old = tables.read_latest(spark, table_root)
-    merged = new if old is None else merge_state(old, new)
-    return tables.write_next(spark, table_root, merged)
+    return tables.write_batch(spark, table_root, listing_state(batch), merge_states)
 
 
 def read_current_listings(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current-listings table from its latest committed state version."""
-    state = tables.read_latest(spark, table_root)
+    """The current-listings table as of its last committed batch."""
+    state = tables.read_merged(spark, table_root, merge_states)
     if state is None:
-        raise FileNotFoundError(f"no committed version under {table_root}")
+        raise FileNotFoundError(f"no committed batch under {table_root}")
     return finish_state(state)
 
 
@@ -245,8 +242,7 @@ def append_reviews(spark: SparkSession, batch: DataFrame, table_path: str) -> di
     collapsed.select(mark, "review_id", "n_deliveries").write.mode("append").parquet(_deliveries_path(table_path))
     existing = _read_if_exists(spark, table_path)
     before = 0 if existing is None else existing.count()
-    new = collapsed if existing is None else collapsed.join(existing.select("review_id"), "review_id", "left_anti")
-    new.drop("n_deliveries").write.mode("append").parquet(table_path)
+    tables.append_new_keys(spark, collapsed.drop("n_deliveries"), table_path, "review_id")
     appended = spark.read.parquet(table_path).count() - before
     return {"appended": appended, "redelivered": stats["rows"] - appended, "late": stats["late"]}
 
@@ -258,7 +254,7 @@ def read_review_table(spark: SparkSession, table_path: str) -> DataFrame:
     """
     deliveries = spark.read.parquet(_deliveries_path(table_path)).distinct()
     counts = deliveries.groupBy("review_id").agg(F.sum("n_deliveries").alias("n_deliveries"))
-    return spark.read.parquet(table_path).join(counts, "review_id")
+    return spark.read.parquet(table_path).drop("id_range").join(counts, "review_id")
 
 
 def _deliveries_path(table_path: str) -> str:
@@ -438,19 +434,16 @@ def merge_price_history(spark: SparkSession, batch: DataFrame, store_root: str)
     The store keeps every distinct (id, scraped_at, price) point, so a
     snapshot arriving out of order still splits the right run; the history
     is recomputed from the points. Rerunning a batch leaves both unchanged.
-    Returns the version written; read it with :func:`read_price_history`.
+    Returns the batch's number; read it with :func:`read_price_history`.
     """
-    points = _price_points(batch)
-    old = tables.read_latest(spark, store_root)
-    merged = points if old is None else old.unionByName(points).distinct()
-    return tables.write_next(spark, store_root, merged)
+    return tables.write_batch(spark, store_root, _price_points(batch), _price_points)
 
 
 def read_price_history(spark: SparkSession, store_root: str) -> DataFrame:
-    """Price history from the latest committed point store."""
-    points = tables.read_latest(spark, store_root)
+    """Price history as of the store's last committed batch."""
+    points = tables.read_merged(spark, store_root, _price_points)
     if points is None:
-        raise FileNotFoundError(f"no committed version under {store_root}")
+        raise FileNotFoundError(f"no committed batch under {store_root}")
     return price_runs(points)
 
 

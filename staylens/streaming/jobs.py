@@ -3,7 +3,7 @@
 Each job reads a table folder as a file stream, keeps its checkpoint under
 a work folder and writes its result table with ``foreachBatch``. Every
 batch write is idempotent, either an anti-join append (ids already in the
-table are skipped) or a keyed upsert into a replace-by-version table, so a
+table are skipped) or a keyed upsert merged when read, so a
 batch replayed after a restart changes nothing and the stream resumes from
 its checkpoint without loss or duplicates.
 
@@ -63,24 +63,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, table: str, key: str) -> None:
-    """Append the rows whose key the table does not hold yet (idempotent)."""
-    if _exists(spark, table):
-        rows = rows.join(spark.read.parquet(table).select(key), key, "left_anti")
-    rows.write.mode("append").parquet(table)
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, table_root: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and add new ones; null keys equal each other.
-
-    The merged content is written as the table's next version; replaying
-    the same updates yields the same content.
-    """
-    old = tables.read_latest(spark, table_root)
-    if old is not None:
-        same = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        updates = old.alias("old").join(updates.alias("new"), same, "left_anti").unionByName(updates)
-    tables.write_next(spark, table_root, updates)
+def newest(*keys: str) -> tables.Merge:
+    """Keeps, per ``keys``, the row of the latest batch; null keys equal each other."""
+    return lambda batches: latest_per_key(batches, list(keys), "v").drop("v")
 
 
 def _run(
@@ -117,7 +102,7 @@ def start_review_dedup(
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = latest_per_key(batch, "review_id", "ingested_at", earliest=True)
         rows = first.select(*REVIEW_CONTENT, F.col("ingested_at").alias("first_ingested_at"))
-        append_new_keys(spark, rows, target, "review_id")
+        tables.append_new_keys(spark, rows, target, "review_id")
 
     return _finish(_run(stream_source(spark, source, max_files), work_dir, handle, trigger=trigger), trigger)
 
@@ -126,7 +111,7 @@ def stream_review_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The review table built by streaming the reviews once, exactly once per id."""
     work = scratch_folder(spark, "review-dedup")
     start_review_dedup(spark, table_path(base, REVIEWS), work)
-    return spark.read.parquet(f"{work}/reviews")
+    return spark.read.parquet(f"{work}/reviews").drop("id_range")
 
 
 # ---------------------------------------------------------------- daily reviews
@@ -182,8 +167,8 @@ def start_daily_reviews(
             .groupBy("review_date")
             .agg(F.count_distinct("review_id").alias("n_reviews"), F.count_distinct("reviewer_id").alias("n_reviewers"))
         )
-        upsert_by_key(spark, counts, daily, ["review_date"])
-        append_new_keys(spark, late, report, "batch_id")
+        tables.write_batch(spark, daily, counts, newest("review_date"))
+        tables.append_new_keys(spark, late, report, "batch_id")
 
     return _finish(_run(stream_source(spark, source, max_files), work_dir, handle, trigger=trigger), trigger)
 
@@ -192,11 +177,11 @@ def stream_daily_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Reviews and reviewers per review day from the stream, late deliveries left out."""
     work = scratch_folder(spark, "daily-reviews")
     start_daily_reviews(spark, table_path(base, REVIEWS), work)
-    return _latest_or_empty(spark, f"{work}/daily", "review_date date, n_reviews bigint, n_reviewers bigint")
+    return _merged_or_empty(spark, f"{work}/daily", "review_date date, n_reviews bigint, n_reviewers bigint", "review_date")
 
 
-def _latest_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    df = tables.read_latest(spark, root)
+def _merged_or_empty(spark: SparkSession, root: str, schema: str, *keys: str) -> DataFrame:
+    df = tables.read_merged(spark, root, newest(*keys))
     return df if df is not None else spark.createDataFrame([], schema)
 
 
@@ -221,7 +206,7 @@ def start_listing_review_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, counts, ["listing_id"])
+        tables.write_batch(spark, counts, batch, newest("listing_id"))
 
     return _finish(_run(stream, work_dir, handle, output_mode="update", trigger=trigger), trigger)
 
@@ -230,7 +215,7 @@ def stream_listing_review_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per-listing review count and last review date maintained from the review stream."""
     work = scratch_folder(spark, "listing-review-counts")
     start_listing_review_counts(spark, table_path(base, REVIEWS), work)
-    return _latest_or_empty(spark, f"{work}/counts", "listing_id bigint, n_reviews bigint, last_review date")
+    return _merged_or_empty(spark, f"{work}/counts", "listing_id bigint, n_reviews bigint, last_review date", "listing_id")
 
 
 # ---------------------------------------------------------------- booked days
@@ -247,7 +232,7 @@ def start_booked_days(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, target, ["listing_id"])
+        tables.write_batch(spark, target, batch, newest("listing_id"))
 
     return _finish(_run(stream, work_dir, handle, output_mode="update", trigger=trigger), trigger)
 
@@ -256,7 +241,7 @@ def stream_booked_days(spark: SparkSession, base: str) -> DataFrame:
     """Booked and total calendar days per listing maintained from the calendar stream."""
     work = scratch_folder(spark, "booked-days")
     start_booked_days(spark, table_path(base, CALENDAR), work)
-    return _latest_or_empty(spark, f"{work}/booked", "listing_id bigint, booked_days bigint, calendar_days bigint")
+    return _merged_or_empty(spark, f"{work}/booked", "listing_id bigint, booked_days bigint, calendar_days bigint", "listing_id")
 
 
 # ---------------------------------------------------------------- new listings
@@ -271,7 +256,7 @@ def start_new_listings(
         first = latest_per_key(batch, "id", "scraped_at", earliest=True).select(
             "id", F.col("scraped_at").alias("first_scraped_at"), "city", F.col("price").alias("price_raw")
         )
-        append_new_keys(spark, first, target, "id")
+        tables.append_new_keys(spark, first, target, "id")
 
     return _finish(_run(stream_source(spark, source, max_files), work_dir, handle, trigger=trigger), trigger)
 
@@ -280,7 +265,7 @@ def stream_new_listings(spark: SparkSession, base: str) -> DataFrame:
     """Each listing at its first appearance in the snapshot stream."""
     work = scratch_folder(spark, "new-listings")
     start_new_listings(spark, table_path(base, LISTINGS), work)
-    return spark.read.parquet(f"{work}/new_listings")
+    return spark.read.parquet(f"{work}/new_listings").drop("id_range")
 
 
 # ---------------------------------------------------------------- neighbourhood reviews
@@ -305,7 +290,7 @@ def start_neighbourhood_reviews(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, batch, counts, ["listing_id", "month"])
+        tables.write_batch(spark, counts, batch, newest("listing_id", "month"))
 
     return _finish(_run(stream, work_dir, handle, output_mode="update", trigger=trigger), trigger)
 
@@ -315,7 +300,7 @@ def neighbourhood_reviews(spark: SparkSession, work_dir: str, assignment: DataFr
 
     ``assignment`` maps listing_id to a neighbourhood name; reviews of other listings are left out.
     """
-    counts = _latest_or_empty(spark, f"{work_dir}/counts", "listing_id bigint, month date, n_reviews bigint")
+    counts = _merged_or_empty(spark, f"{work_dir}/counts", "listing_id bigint, month date, n_reviews bigint", "listing_id", "month")
     return counts.join(assignment, "listing_id").groupBy("neighbourhood", "month").agg(F.sum("n_reviews").alias("n_reviews"))
 
 

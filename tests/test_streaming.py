@@ -53,7 +53,7 @@ def test_listing_counts_survive_restarts(spark, scratch):
     _land(spark, parts[2:], source)
     jobs.start_listing_review_counts(spark, source, work)
 
-    got = [tuple(r) for r in tables.read_latest(spark, work + "/counts").collect()]
+    got = [tuple(r) for r in tables.read_merged(spark, work + "/counts", jobs.newest("listing_id")).collect()]
     expected = duck_for(dataset("sf0.01")).sql(jobs.STREAM_LISTING_REVIEW_COUNTS_SQL).fetchall()
     assert_same_rows(got, expected)
 
@@ -72,7 +72,7 @@ def test_daily_counts_start_with_late_deliveries_only(spark, scratch):
     src.filter(jobs.on_time()).coalesce(1).write.mode("append").parquet(source)
     jobs.start_daily_reviews(spark, source, work)
 
-    got = [tuple(r) for r in tables.read_latest(spark, work + "/daily").collect()]
+    got = [tuple(r) for r in tables.read_merged(spark, work + "/daily", jobs.newest("review_date")).collect()]
     assert_same_rows(got, duck_for(dataset("sf0.01")).sql(jobs.STREAM_DAILY_REVIEWS_SQL).fetchall())
 
 
@@ -103,7 +103,7 @@ def test_booked_days_survive_restarts(spark, scratch):
     _add(spark, [day(1, 3, "f"), day(3, 1, "f")], CALENDAR_SCHEMA, source)
     jobs.start_booked_days(spark, source, work)
     jobs.start_booked_days(spark, source, work)
-    assert sorted(map(tuple, tables.read_latest(spark, work + "/booked").collect())) == [(1, 2, 3), (2, 0, 1), (3, 1, 1)]
+    assert sorted(map(tuple, tables.read_merged(spark, work + "/booked", jobs.newest("listing_id")).collect())) == [(1, 2, 3), (2, 0, 1), (3, 1, 1)]
 
 
 def test_new_listings_survive_restarts(spark, scratch):
