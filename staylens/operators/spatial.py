@@ -18,14 +18,19 @@ side(A, B, P) != side(A, B, O). Zero counts as the non-negative side, which
 settles rays passing exactly through a vertex.
 
 Execution plan. Each feature is prepared once: its bounding box, its target
-point O and its edges as one array. Candidate (point, feature) pairs come
+point O and its edges by sector. Candidate (point, feature) pairs come
 from a grid-cell equi-join: a feature's box is covered by cells of
 ``cell_size`` degrees, or of twice, four times ... that size for boxes too wide
 for such cells. A point falls in exactly one cell of each of these grids, and a
 point inside a box always lies in one of that box's cells, so the join finds
-every candidate exactly once. The crossing count then runs as a JVM-side
-``aggregate`` over the candidate feature's edge array, so no Python runs and
-no edge rows are materialised. The feature side is broadcast only after its
+every candidate exactly once.
+
+A point's test segment can only cross edges that lie in its direction as seen
+from O. The view from O is therefore cut into sectors, one for every
+``SECTOR_EDGES`` edges of the feature. Each edge belongs to all sectors that it
+spans, and a point is tested against the edges of its own sector alone. The
+crossing count runs as a JVM-side ``aggregate`` over them, so no Python runs
+and no edge rows are materialised. The feature side is broadcast only after its
 size has been measured against ``broadcast_limit``; above it both joins
 shuffle, and adaptive execution splits a hot cell or a feature holding a
 large share of the listings.
@@ -47,6 +52,11 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Cells that a feature's box may be wide or high before it moves to a coarser grid.
 BOX_CELLS = 64
 
+# Edges of a feature for each sector that its view from O is cut into.
+SECTOR_EDGES = 16
+# Edges this close to a sector's border belong to the next one too, against rounding errors.
+SECTOR_MARGIN = 1e-9
+
 # Rough serialized bytes per cell row and per edge in a broadcast table.
 _CELL_BYTES = 96
 _EDGE_BYTES = 64
@@ -136,7 +146,34 @@ def prepare_features(features: DataFrame) -> DataFrame:
         "*",
         (F.col("max_lon") + F.lit(RAY_OFFSET)).alias("ox"),
         (F.col("max_lat") + F.lit(RAY_OFFSET)).alias("oy"),
+        F.greatest(F.lit(1), F.ceil(F.size("edges") / SECTOR_EDGES)).cast("int").alias("n_sectors"),
+    )
+
+
+def _sector(x: Column, y: Column, margin: float = 0.0) -> Column:
+    """Sector of a point in a feature's box as seen from O, which lies above and to the right of it."""
+    across, up = F.col("ox") - x, F.col("oy") - y
+    return F.floor((up / (across + up) + margin) * F.col("n_sectors"))
+
+
+def _first_sector(edge: Column) -> Column:
+    return F.least(*[_sector(edge[x], edge[y], -SECTOR_MARGIN) for x, y in (("x1", "y1"), ("x2", "y2"))])
+
+
+def _last_sector(edge: Column) -> Column:
+    return F.greatest(*[_sector(edge[x], edge[y], SECTOR_MARGIN) for x, y in (("x1", "y1"), ("x2", "y2"))])
+
+
+def feature_sectors(prepared: DataFrame) -> DataFrame:
+    """Every sector of each feature with the edges that lie in it: (feature_idx, _sector, edges)."""
+    spans = F.transform(
+        "edges", lambda e: F.struct(_first_sector(e).alias("first"), _last_sector(e).alias("last"), e.alias("edge"))
     )
+    numbers = F.explode(F.sequence(F.lit(0), F.col("n_sectors") - 1)).alias("_sector")
+    # Spans are computed before the sectors multiply the features.
+    sectors = prepared.select("feature_idx", "n_sectors", spans.alias("spans")).select("feature_idx", "spans", numbers)
+    here = F.filter("spans", lambda s: (s["first"] <= F.col("_sector")) & (s["last"] >= F.col("_sector")))
+    return sectors.select("feature_idx", "_sector", F.transform(here, lambda s: s["edge"]).alias("edges"))
 
 
 def _cell(v: Column, size: Column) -> Column:
@@ -150,9 +187,9 @@ def _grid_level(cell_size: float) -> Column:
 
 
 def feature_cells(prepared: DataFrame, cell_size: float) -> DataFrame:
-    """Grid cells covering each feature's box: (level, cx, cy, feature_idx, box)."""
+    """Grid cells covering each feature's box: (level, cx, cy, feature_idx, box, O, n_sectors)."""
     size = F.lit(cell_size) * F.pow(F.lit(2.0), "level")
-    box = ("min_lon", "min_lat", "max_lon", "max_lat")
+    box = ("min_lon", "min_lat", "max_lon", "max_lat", "ox", "oy", "n_sectors")
     return (
         prepared.select("feature_idx", *box, _grid_level(cell_size).alias("level"))
         .select(
@@ -175,13 +212,14 @@ class FeatureIndex:
 
     prepared: DataFrame
     cells: DataFrame
+    sectors: DataFrame
     cell_size: float
     levels: tuple[int, ...]
     broadcast_cells: bool
     broadcast_features: bool
 
-    def features_side(self) -> DataFrame:
-        return F.broadcast(self.prepared) if self.broadcast_features else self.prepared
+    def sectors_side(self) -> DataFrame:
+        return F.broadcast(self.sectors) if self.broadcast_features else self.sectors
 
     def cells_side(self) -> DataFrame:
         return F.broadcast(self.cells) if self.broadcast_cells else self.cells
@@ -194,7 +232,7 @@ def build_index(
 ) -> FeatureIndex:
     """Prepare features and decide, from their measured size, what to broadcast.
 
-    One small aggregate over the feature table measures features, edges and
+    One small aggregate over the feature table measures sectors, their edges and
     grid cells, and finds the grid levels in use. A feature has at most
     about ``BOX_CELLS`` squared cells, however large its box. A side is
     broadcast only when its estimated size is within ``broadcast_limit``.
@@ -206,16 +244,22 @@ def build_index(
     size = F.lit(cell_size) * F.pow(F.lit(2.0), level)
     wide = (F.col("max_lon") - F.col("min_lon")) / size + 2
     high = (F.col("max_lat") - F.col("min_lat")) / size + 2
+    spanned = F.aggregate(
+        "edges",
+        F.lit(0).cast("bigint"),
+        lambda n, e: n + F.coalesce(_last_sector(e) - _first_sector(e) + 1, F.lit(1)).cast("bigint"),
+    )
     stats = prepared.agg(
-        F.count("*").alias("n_features"),
-        F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("n_edges"),
+        F.coalesce(F.sum("n_sectors"), F.lit(0)).alias("all_sectors"),
+        F.coalesce(F.sum(spanned), F.lit(0)).alias("n_edges"),
         F.coalesce(F.sum(wide * high), F.lit(0.0)).alias("n_cells"),
         F.collect_set(level).alias("levels"),  # a few: each level doubles the cells
     ).first()
-    feature_bytes = stats["n_features"] * _FEATURE_BYTES + stats["n_edges"] * _EDGE_BYTES
+    feature_bytes = stats["all_sectors"] * _FEATURE_BYTES + stats["n_edges"] * _EDGE_BYTES
     return FeatureIndex(
         prepared=prepared,
         cells=feature_cells(prepared, cell_size),
+        sectors=feature_sectors(prepared),
         cell_size=cell_size,
         levels=tuple(sorted(stats["levels"])) or (0,),
         broadcast_cells=stats["n_cells"] * _CELL_BYTES <= broadcast_limit,
@@ -239,7 +283,8 @@ def candidate_pairs(
     """Points joined to every feature whose box contains them, borders included.
 
     With ``how='left'`` a point is also kept, with null feature columns, for
-    every grid level that has no candidate for it. The result carries the feature's O and edge array.
+    every grid level that has no candidate for it. The result carries the
+    feature's O and the edges that the point's test segment can cross.
     """
     px, py = F.col(lon), F.col(lat)
     ok = valid_point(px, py)
@@ -251,11 +296,10 @@ def candidate_pairs(
     cond = (
         (keyed["_level"] == cells["level"]) & (keyed["_cx"] == cells["cx"]) & (keyed["_cy"] == cells["cy"]) & _in_box(px, py)
     )
-    boxed = keyed.join(cells, cond, how).drop(
-        "_level", "_cx", "_cy", "level", "cx", "cy", "min_lon", "min_lat", "max_lon", "max_lat"
+    boxed = keyed.join(cells, cond, how).withColumn("_sector", _sector(px, py).cast("int")).drop(
+        "_level", "_cx", "_cy", "level", "cx", "cy", "min_lon", "min_lat", "max_lon", "max_lat", "n_sectors"
     )
-    feats = index.features_side().select("feature_idx", "ox", "oy", "edges")
-    return boxed.join(feats, "feature_idx", how)
+    return boxed.join(index.sectors_side(), ["feature_idx", "_sector"], how).drop("_sector")
 
 
 def crossing_count(lon: str = "longitude", lat: str = "latitude") -> Column:

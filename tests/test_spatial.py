@@ -11,9 +11,10 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.operators import spatial
-from tests.builders import feature, square, write_dataset
+from tests.builders import FEATURES_SCHEMA, feature, square, write_dataset
 
 L_SHAPE = [[0.0, 20.0], [10.0, 20.0], [10.0, 25.0], [5.0, 25.0], [5.0, 30.0], [0.0, 30.0]]  # not closed
 
@@ -173,3 +174,22 @@ def test_no_features_leaves_every_point_unassigned(spark, geo):
     empty = feats.limit(0)
     rows = spatial.assign_neighbourhood(pts, empty).collect()
     assert len(rows) == len(POINTS) and all(r["feature_idx"] is None for r in rows)
+
+
+def test_fine_boundary_tests_few_edges_with_the_same_crossings(spark):
+    """A star with 10,000 vertices: each point meets the edges of one sector, and crosses the same as among all."""
+    n = 10_000
+    turn = [2 * math.pi * i / n for i in range(n)]
+    ring = [[(4 + math.cos(40 * a)) * math.cos(a), (4 + math.cos(40 * a)) * math.sin(a)] for a in turn]
+    feats = spark.createDataFrame([tuple(feature(0, "Star", [[ring]]).values())], FEATURES_SCHEMA)
+    points = [(i, 5 * math.cos(i), 5 * math.sin(i * 1.7)) for i in range(400)]
+    points += [(400 + i, *ring[i * 25]) for i in range(400)]  # on the boundary itself
+    pts = spark.createDataFrame(points, "id int, longitude double, latitude double")
+
+    sectors = spatial.build_index(feats).sectors
+    assert max(r.n for r in sectors.select(F.size("edges").alias("n")).collect()) < n / 50
+    boxes = spatial.prepare_features(feats)
+    in_box = pts.longitude.between(boxes.min_lon, boxes.max_lon) & pts.latitude.between(boxes.min_lat, boxes.max_lat)
+    everywhere = pts.join(boxes, in_box).select("id", "feature_idx", spatial.crossing_count())
+    got = spatial.boundary_crossing_counts(pts, feats)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, everywhere.collect()))
