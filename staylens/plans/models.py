@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions import amenity_tokens, integer, money
 from staylens.operators.spatial import valid_point
-from staylens.plans.common import load_current
+from staylens.plans.common import load_current, stored
 from staylens.sources.tables import read_labels
 
 DEFAULT_K = 8
@@ -125,6 +125,7 @@ def price_model_predictions(current: DataFrame, train_fraction: float = 1.0, see
         & (F.col("price") > 0)
         & ((F.abs(F.xxhash64("id", F.lit(seed))) % 1000) < F.lit(int(train_fraction * 1000))),
     )
+    feats = stored(feats, "price-features")  # fitting reads them many times
     train = feats.filter("in_training").withColumn("log_price", F.log("price"))
     model = price_pipeline().fit(train)
     scored = model.transform(feats.withColumn("log_price", F.lit(None).cast("double")))
@@ -170,9 +171,10 @@ def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: in
     predicted label and its probability; both are null for a listing
     without usable coordinates.
     """
-    pts = located(current).select("id", "longitude", "latitude")
     known = clean_labels(labels)
-    data = pts.join(known, pts["id"] == known["listing_id"], "left").drop("listing_id")
+    everyone = current.select("id", "longitude", "latitude").join(known, current["id"] == known["listing_id"], "left")
+    everyone = stored(everyone.drop("listing_id"), "labelled-listings")  # fitting reads them many times
+    data = located(everyone).select("id", "longitude", "latitude", "label")
     assembler = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features")
     indexer = StringIndexer(inputCol="label", outputCol="label_idx")
     train = data.filter(F.col("label").isNotNull())
@@ -188,7 +190,6 @@ def label_model_predictions(current: DataFrame, labels: DataFrame, num_trees: in
     scored = scored.select(
         "id", "predicted_label", F.array_max(vector_to_array("probability")).alias("probability")
     )
-    everyone = current.select("id", "longitude", "latitude").join(known, current["id"] == known["listing_id"], "left")
     return everyone.join(scored, "id", "left").select(
         "id", "longitude", "latitude", "label", "predicted_label", "probability"
     )
