@@ -22,8 +22,8 @@ def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def space_cube(lat: str, lon: str, side: float) -> list[Column]:
-    """The cube of space, ``side`` metres wide, that holds a point of the sphere.
+def space_cube(lat: str, lon: str, side: float, moved: float = 0.0) -> list[Column]:
+    """The cube of space, ``side`` metres wide, that holds a point of the sphere, ``moved`` metres along each axis.
 
     Unlike cells of degrees, cubes are equally wide everywhere and know no
     date line. A straight line is shorter than the way over ground, so points
@@ -31,7 +31,7 @@ def space_cube(lat: str, lon: str, side: float) -> list[Column]:
     """
     lat, lon = F.radians(lat), F.radians(lon)
     axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return [F.floor(EARTH_RADIUS_M * axis / side) for axis in axes]
+    return [F.floor((EARTH_RADIUS_M * axis + moved) / side) for axis in axes]
 
 
 def nearby_prices(listings: DataFrame, metres: float = NEARBY_M) -> DataFrame:

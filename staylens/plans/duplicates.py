@@ -1,15 +1,14 @@
 """Places that are offered under several listing ids.
 
 Two offers are the same place if they have one room type, lie within 200 m of
-each other and share most of their words. Candidates come from equality joins:
-offers are placed in cubes of space, and of two offers that share enough words
-each must hold one of the other's first few in a fixed order.
+each other and share most of their words. An offer meets those in the cubes of
+space within its reach by an equality join. What meets there is small: a place
+and a few bits that stand for the offer's words. Only pairs whose bits allow
+enough common words are then compared by the words themselves.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +18,27 @@ from staylens.plans.comparables import great_circle_m, space_cube
 
 NEAR_M = 200
 LEAST_SHARED = 0.7
+# Numbers of 64 bits that stand for an offer's words.
+BIT_NUMBERS = 4
 
 
 def offer_words(*texts: str) -> Column:
-    """Distinct lower-cased runs of letters and digits of some text columns, in a fixed but mixed order."""
+    """Distinct lower-cased runs of letters and digits of some text columns, in a fixed order."""
     text = F.lower(F.concat_ws(" ", *texts))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)")))
-    return F.transform(F.array_sort(F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("h"), w.alias("w")))), lambda s: s["w"])
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{N}]+)"))))
+
+
+def word_bits(words: str) -> Column:
+    """256 bits, as four numbers, in which each word sets one."""
+    places = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(64 * BIT_NUMBERS)))
+    return F.array(*[
+        F.aggregate(
+            F.filter(places, lambda p: F.floor(p / 64) == n),
+            F.lit(0).cast("long"),
+            lambda bits, p: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), (p % 64).cast("int"))),
+        )
+        for n in range(BIT_NUMBERS)
+    ])
 
 
 def matching_offers(offers: DataFrame, metres: float = NEAR_M, share: float = LEAST_SHARED) -> DataFrame:
@@ -38,23 +51,29 @@ def matching_offers(offers: DataFrame, metres: float = NEAR_M, share: float = LE
     kind = F.struct("latitude", "longitude", "room_type", offer_words("name", "description").alias("words"))
     alike = stored(offers.select("id", kind.alias("kind")).where(F.size("kind.words") > 0), "offers")
     kinds = stored(alike.groupBy("kind").agg(F.min("id").alias("id")).select("id", "kind.*"), "offer-kinds")
-    # Of n words, at least share * n are common, so one of the first n - share * n + 1 is.
-    size = F.size("words")
-    first = F.slice("words", 1, F.greatest(F.lit(1), (size - F.ceil(size * share - 1e-9) + 1).cast("int")))
-    placed = kinds.select("*", F.explode(first).alias("word"), *[c.alias(a) for a, c in zip("xyz", space_cube("latitude", "longitude", metres + 1.0))])
-    steps = F.array(*[F.struct(*[F.lit(s).alias(a) for a, s in zip("xyz", step)]) for step in itertools.product((-1, 0, 1), repeat=3)])
-    around = placed.select(*[F.col(c).alias(f"b_{c}") for c in kinds.columns], "word", "room_type", "x", "y", "z", F.explode(steps).alias("step"))
-    around = around.select("*", *[(F.col(a) + F.col(f"step.{a}")).alias(f"to_{a}") for a in "xyz"]).drop("x", "y", "z", "step")
-    around = around.withColumnsRenamed({f"to_{a}": a for a in "xyz"})
-    shared = F.size(F.array_intersect("words", "b_words"))
+    reach = metres + 1.0  # a metre more than needed, for rounding
+    cube = lambda moved: space_cube("latitude", "longitude", 2 * reach, moved)
+    brief = stored(kinds.select("id", "latitude", "longitude", "room_type", F.size("words").alias("size"), word_bits("words").alias("bits")), "offer-bits")
+    placed = brief.select("*", *[c.alias(a) for a, c in zip("xyz", cube(0.0))])
+    around = brief.select(
+        *[F.col(c).alias(c if c == "room_type" else f"b_{c}") for c in brief.columns],
+        *[F.sequence(low, high).alias(a) for a, low, high in zip("xyz", cube(-reach), cube(reach))],
+    )
+    for axis in "xyz":
+        around = around.withColumn(axis, F.explode(axis))
+    # Every bit that differs stands for a word that only one of both has.
+    differing = sum(F.bit_count(F.col("bits")[n].bitwiseXOR(F.col("b_bits")[n])) for n in range(BIT_NUMBERS))
+    maybe = differing <= (F.col("size") + F.col("b_size")) * ((1 - share) / (1 + share)) + 1e-6
     near = great_circle_m(*map(F.col, ("latitude", "longitude", "b_latitude", "b_longitude"))) <= metres
-    close = shared >= share * (size + F.size("b_words") - shared)
-    pairs = placed.join(around, ["x", "y", "z", "room_type", "word"]).where((F.col("id") < F.col("b_id")) & near & close)
+    # Stored columns look small to the planner but aren't in memory, so no side of these joins may be broadcast.
+    met = placed.hint("merge").join(around, ["x", "y", "z", "room_type"]).where((F.col("id") < F.col("b_id")) & maybe & near)
+    words = kinds.select("id", "words").hint("merge")
+    pairs = met.select("id", "b_id").join(words, "id").join(words.withColumnsRenamed({"id": "b_id", "words": "b_words"}).hint("merge"), "b_id")
+    shared = F.size(F.array_intersect("words", "b_words"))
+    close = shared >= share * (F.size("words") + F.size("b_words") - shared)
     firsts = kinds.select(F.col("id").alias("a"), F.struct("latitude", "longitude", "room_type", "words").alias("kind"))
-    copies = alike.join(firsts, "kind").where("a < id and kind.room_type is not null")
-    return pairs.select(F.col("id").alias("a"), F.col("b_id").alias("b")).distinct().unionByName(
-        copies.select("a", F.col("id").alias("b"))
-    )
+    copies = alike.hint("merge").join(firsts, "kind").where("a < id and kind.room_type is not null")
+    return pairs.where(close).select(F.col("id").alias("a"), F.col("b_id").alias("b")).unionByName(copies.select("a", F.col("id").alias("b")))
 
 
 def places(matches: DataFrame) -> DataFrame:

@@ -93,3 +93,11 @@ def test_places_equal_a_comparison_of_all_offers(spark):
 
 def test_no_offers(spark):
     assert places(matching_offers(spark.createDataFrame([], OFFERS))).collect() == []
+
+
+def test_matching_never_holds_offers_in_the_driver(spark):
+    """Made-up offers whose stored files are far smaller than the rows that they hold in memory."""
+    offers = spark.range(50).selectExpr("id", "47.6D latitude", "-122.3D longitude", "'Shared room' room_type", "'flat' name", "concat('by door ', id) description")
+    links = matching_offers(offers)
+    assert links.collect() == []
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
