@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions import booked, month_start, utc_midnight_micros
 from staylens.operators import tables
+from staylens.operators.dealing import in_even_ranges
 from staylens.operators.snapshots import latest_per_key
 from staylens.plans.ingest import REVIEW_CONTENT
 from staylens.plans.neighbourhoods import CONTAINS_SQL, assigned_listings
@@ -150,9 +151,10 @@ def start_daily_reviews(
         late = batch.agg(F.count_if(~ok).alias("n_late"), F.count("*").alias("n_rows")).withColumn(
             "batch_id", F.lit(batch_id)
         )
-        keep = batch.filter(ok).select(*triple).distinct().withColumn("review_month", month_start("review_date"))
-        days = keep.select("review_date").distinct()
-        months = keep.select("review_month").distinct()
+        rows = batch.filter(ok).select(*triple)
+        days = F.broadcast(rows.select("review_date").distinct())
+        months = F.broadcast(days.select(month_start("review_date").alias("review_month")).distinct())
+        keep = in_even_ranges(rows, *triple).distinct().withColumn("review_month", month_start("review_date"))
 
         def touched() -> DataFrame:
             # An empty first batch leaves a table without files to take the schema from.
@@ -161,16 +163,16 @@ def start_daily_reviews(
         if _exists(spark, seen):
             keep = keep.join(touched(), [*triple, "review_month"], "left_anti")
         keep.write.mode("append").partitionBy("review_month").parquet(seen)
-        counts = (
-            touched()
-            .join(days, "review_date", "left_semi")
-            .groupBy("review_date")
-            .agg(F.count_distinct("review_id").alias("n_reviews"), F.count_distinct("reviewer_id").alias("n_reviewers"))
+        ids = touched().join(days, "review_date", "left_semi").unpivot("review_date", triple[1:], "kind", "id")
+        one_each = in_even_ranges(ids, "review_date", "kind", "id").distinct()
+        counts = one_each.groupBy("review_date").agg(
+            *[F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(name) for kind, name in (("review_id", "n_reviews"), ("reviewer_id", "n_reviewers"))]
         )
         tables.write_batch(spark, daily, counts, newest("review_date"))
         tables.append_new_keys(spark, late, report, "batch_id")
 
-    return _finish(_run(stream_source(spark, source, max_files), work_dir, handle, trigger=trigger), trigger)
+    stream = stream_source(spark, source, max_files).select(*triple, "ingested_at")
+    return _finish(_run(stream, work_dir, handle, trigger=trigger), trigger)
 
 
 def stream_daily_reviews(spark: SparkSession, base: str) -> DataFrame:

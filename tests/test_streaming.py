@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from staylens.operators import tables
+from staylens.operators import dealing, tables
 from staylens.streaming import jobs
 from tests.builders import CALENDAR_SCHEMA, LISTINGS_SCHEMA, T0, T1, T2, listing
 from tests.conftest import assert_same_rows, dataset, duck_for
@@ -64,6 +64,14 @@ def test_daily_counts_leave_out_late_deliveries(spark):
     assert_same_rows(rows, expected)
 
 
+def test_no_task_of_the_daily_counts_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2000)
+    tasks = dealing.in_even_ranges(spark.range(20_000).selectExpr("id % 7000 AS k"), "k").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 8 and max(t["count"] for t in tasks) < 4000
+    rows = [tuple(r) for r in jobs.stream_daily_reviews(spark, dataset("sf0.01")).collect()]
+    assert_same_rows(rows, duck_for(dataset("sf0.01")).sql(jobs.STREAM_DAILY_REVIEWS_SQL).fetchall())
+
+
 def test_daily_counts_start_with_late_deliveries_only(spark, scratch):
     src = spark.read.parquet(os.path.join(dataset("sf0.01"), "reviews.parquet"))
     source, work = scratch + "/source", scratch + "/work"
