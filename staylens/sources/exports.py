@@ -81,25 +81,30 @@ def typed_table(raw: DataFrame, name: str, delivered: str | None = None) -> Data
     return raw.select(*columns)
 
 
+def brief_value(text: Column) -> Column:
+    """Bytes that are equal for equal texts only: the text itself, or its SHA-256 hash if that is no longer."""
+    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+
+
 def loaded_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, missing values and distinct other values of every column of a dataset folder.
 
     Null and empty text both count as missing. Long texts and nested lists
     are compared by their SHA-256 hash, so they aren't shuffled themselves.
     """
-    parts = []
+    parts, no_value = [], F.lit("").cast("binary")
     for name in (*SCHEMAS, NEIGHBOURHOODS):
         table = read_table(spark, base, name)
         texts = [
             F.to_json(f.name) if f.dataType.typeName() == "array" else F.nullif(F.col(f.name).cast("string"), F.lit(""))
             for f in table.schema
         ]
-        values = table.select(*[F.coalesce(F.sha2(t, 256), F.lit("")).alias(c) for t, c in zip(texts, table.columns)])
+        values = table.select(*[F.coalesce(brief_value(t), no_value).alias(c) for t, c in zip(texts, table.columns)])
         counts = values.unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count("*").alias("n"))
         # An empty table still has its columns in the profile.
         columns = spark.range(1).select(F.explode(F.array(*map(F.lit, table.columns))).alias("column_name"))
-        counts = counts.unionByName(columns.select("column_name", F.lit("").alias("value"), F.lit(0).cast("long").alias("n")))
-        missing = F.col("value") == ""
+        counts = counts.unionByName(columns.select("column_name", no_value.alias("value"), F.lit(0).cast("long").alias("n")))
+        missing = F.col("value") == no_value
         parts.append(
             counts.groupBy(F.lit(name).alias("table_name"), "column_name").agg(
                 F.sum("n").alias("n_rows"),

@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.plans.guests import top_guests_by_city
 from staylens.plans.neighbourhoods import neighbourhood_agreement
@@ -63,3 +64,10 @@ def test_analyses_run_on_loaded_exports(spark, scratch):
 def test_unreadable_date_fails_the_load(spark, scratch):
     with pytest.raises(Exception, match="review_date needs a date, but holds: May 1st"):
         exports.load_exports(spark, _exports(scratch, "May 1st"), scratch + "/dataset")
+
+
+def test_profiled_values_are_short_and_stay_distinct(spark):
+    texts = ["a", "é" * 15, "b" * 31, "b" * 32, "b" * 33, "é" * 16, "c" * 9000]
+    brief = spark.createDataFrame([(t,) for t in texts], "t string").select(exports.brief_value(F.col("t")).alias("v")).collect()
+    assert len({bytes(r.v) for r in brief}) == len(texts) and max(len(r.v) for r in brief) == 32
+    assert bytes(brief[1].v).decode() == texts[1]
