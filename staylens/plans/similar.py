@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staylens.operators.dealing import tasks_for
 from staylens.operators.ranking import top_k_per_group
 from staylens.plans.common import CURRENT_LISTINGS_SQL, load_current, load_reviews, stored
 
@@ -59,8 +60,12 @@ def most_similar(visits: DataFrame, k: int = SIMILAR, frequent: int = FREQUENT_L
     listings = stored(marked.groupBy("id").agg(F.count("*").alias("size"), regulars["guest"].alias("regulars")), "guest-sets")
 
     rare = stored(marked.where("n is null").select("guest", "id"), "rare-visits")
+    n = F.count("*")
+    n_pairs = rare.groupBy("guest").agg((n * (n - 1) / 2).cast("long").alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+    met = rare.repartition(tasks_for(n_pairs), "guest")
     shared = (
-        rare.join(rare.withColumnRenamed("id", "other"), "guest").where("id < other")
+        met.join(met.withColumnRenamed("id", "other"), "guest").where("id < other")
+        .repartition(tasks_for(n_pairs), "id", "other")
         .groupBy("id", "other").agg(F.count("*").alias("n_rare"))
     )
     sides = shared.join(listings, "id").join(
@@ -75,7 +80,8 @@ def most_similar(visits: DataFrame, k: int = SIMILAR, frequent: int = FREQUENT_L
     asking = asking.withColumn("most", F.size("regulars") - F.col("at")).drop("at")
     members = asking.select("guest", F.struct("size", "id", "regulars").alias("member"))
     smallest = stored(top_k_per_group(members, ["guest"], [F.asc("member.size"), F.asc("member.id")], k + 1).drop("rank"), "smallest-sets")
-    known = stored(_best(close.unionByName(_shared_regulars(asking.join(smallest, "guest"))), k), "known-similar")
+    found = close.unionByName(_shared_regulars(asking.join(smallest, "guest"))).repartition(tasks_for(2 * n_pairs), "id", "similar_id")
+    known = stored(_best(found, k), "known-similar")
 
     bar = known.where(F.col("rank") == k).select("id", F.struct(-F.col("similarity"), -F.col("n_shared"), "similar_id").alias("bar"))
     in_order = members.repartitionByRange("guest", "member.size", "member.id").sortWithinPartitions("guest", "member.size", "member.id")

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from staylens.plans import similar
 from staylens.plans.similar import most_similar
 from staylens.plans.sketches import SUMMARY, add_guest_summaries, guests_in_common, shared_guests
 from tests.conftest import dataset, duck_for
@@ -43,6 +44,16 @@ def test_ten_most_similar_equal_all_pairs(spark, case):
     assert {tuple(r) for r in rows} == _slow(visits, 5) and len(rows) >= n
 
 
+def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
+    """Made-up visits with 1,900 pairs of listings that share a guest."""
+    asked = []
+    monkeypatch.setattr(similar, "tasks_for", lambda n_rows: asked.append(n_rows) or n_rows // 500 + 1)
+    visits = {(listing_id, guest) for guest in range(10) for listing_id in range(guest, guest + 20)}
+    rows = most_similar(spark.createDataFrame(sorted(visits), "id long, guest long"), k=5, frequent=20).collect()
+    assert {tuple(r) for r in rows} == _slow(visits, 5)
+    assert set(asked) == {1900, 3800}
+
+
 def test_a_frequent_guest_must_be_able_to_fill_the_list(spark):
     with pytest.raises(ValueError, match="frequent"):
         most_similar(spark.createDataFrame([(1, 1)], "id long, guest long"), k=5, frequent=4)
