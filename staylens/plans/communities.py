@@ -13,7 +13,9 @@ chains quickly, so the number of rounds grows with the logarithm of the
 component diameter in practice. Each round is a few joins and grouped
 minimums with map-side combine. Labels are stored in the shared work folder
 every round, so a lost executor only recomputes one round and the rows of a
-label that most hosts share can be split when they join.
+label that most hosts share can be split when they join. Stored labels and
+edges look small to the planner but aren't in memory, so no join may broadcast
+them: the driver would hold every one of them.
 """
 
 from __future__ import annotations
@@ -45,18 +47,18 @@ def host_components(hosts: DataFrame, edges: DataFrame) -> DataFrame:
     labels = hosts.select(F.col("host_id").alias("host")).distinct().withColumn("label", F.col("host"))
     labels = stored(labels, "labels")
     while True:
-        guest_min = edges.join(labels, "host").groupBy("guest").agg(F.min("label").alias("glabel"))
-        host_min = edges.join(guest_min, "guest").groupBy("host").agg(F.min("glabel").alias("m"))
+        guest_min = edges.join(labels.hint("merge"), "host").groupBy("guest").agg(F.min("label").alias("glabel"))
+        host_min = edges.join(guest_min.hint("merge"), "guest").groupBy("host").agg(F.min("glabel").alias("m"))
         hooked = stored(
-            labels.join(host_min, "host", "left").select("host", F.least("label", F.coalesce("m", "label")).alias("label")),
+            labels.join(host_min.hint("merge"), "host", "left").select("host", F.least("label", F.coalesce("m", "label")).alias("label")),
             "labels",
         )
         parent = hooked.select(F.col("host").alias("label"), F.col("label").alias("plabel"))
-        jumped = hooked.join(parent, "label", "left").select(
+        jumped = hooked.join(parent.hint("merge"), "label", "left").select(
             "host", F.least("label", F.coalesce("plabel", "label")).alias("label")
         )
         jumped = stored(jumped, "labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "host").filter(F.col("label") != F.col("old"))
+        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "host").filter(F.col("label") != F.col("old"))
         if changed.isEmpty():
             return jumped
         labels = jumped
@@ -70,12 +72,12 @@ def components(reviews: DataFrame, current: DataFrame) -> DataFrame:
     """
     edges = stored(host_guest_edges(reviews, current), "edges")
     hosts = host_components(current, edges)
-    guests = edges.join(hosts, "host").groupBy("guest").agg(F.min("label").alias("label"))
+    guests = edges.join(hosts.hint("merge"), "host").groupBy("guest").agg(F.min("label").alias("label"))
     nodes = hosts.select(F.lit("host").alias("node_type"), F.col("host").alias("node_id"), "label").unionByName(
         guests.select(F.lit("guest").alias("node_type"), F.col("guest").alias("node_id"), "label")
     )
     sizes = stored(nodes.groupBy("label").agg(F.count("*").alias("component_size")), "component-sizes")
-    return nodes.join(sizes, "label").select(
+    return nodes.join(sizes.hint("merge"), "label").select(
         "node_type", "node_id", F.col("label").alias("component_id"), "component_size"
     )
 

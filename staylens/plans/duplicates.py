@@ -83,4 +83,4 @@ def places(matches: DataFrame) -> DataFrame:
     edges = stored(pairs.select(F.struct("a", "b").alias("guest"), joined), "offer-links")
     labels = host_components(edges.select(F.col("host").alias("host_id")), edges)
     sizes = stored(labels.groupBy("label").agg(F.count("*").alias("n_offers")), "place-sizes")
-    return labels.join(sizes, "label").select(F.col("host").alias("id"), F.col("label").alias("place_id"), "n_offers")
+    return labels.join(sizes.hint("merge"), "label").select(F.col("host").alias("id"), F.col("label").alias("place_id"), "n_offers")

@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 
 from staylens.operators.overlaps import common_area, overlapping_features
+from staylens.plans import communities
+from staylens.plans.common import stored
 from staylens.plans.duplicates import matching_offers, places
 from tests.builders import FEATURES_SCHEMA, feature, square
 
@@ -101,3 +103,19 @@ def test_matching_never_holds_offers_in_the_driver(spark):
     links = matching_offers(offers)
     assert links.collect() == []
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_places_are_never_held_in_the_driver(spark, monkeypatch):
+    """Made-up links in chains: every step joins labels whose stored files are far smaller than their rows in memory."""
+    plans = []
+
+    def watched(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(communities, "stored", watched)
+    found = places(spark.range(60).where("id % 6 < 5").selectExpr("id a", "id + 1 b"))
+    assert sorted(found.collect()) == [(i, i - i % 6, 6) for i in range(60)]
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
