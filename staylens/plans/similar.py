similar_listings: shuffle pairs once to rank them

Symptom: every pair of listings was shuffled twice before a listing's best ten were known, first by both ids and then by one.
Evidence: over 2.0 million reviews the query wrote 316 MB of shuffle data and read 336 MB; 117 MB were pairs dealt out by both ids and 47 MB the same pairs dealt out by one.
Fix: deal pairs out by the listing they are ranked for. Repeats of a pair then lie in the same task, and no second shuffle follows. A listing has at most one pair with each other listing there, apart from repeats, so a popular one stays small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 852 s, shuffle 4.35 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3294 -> 3335 s, shuffle 28.99 -> 18.64 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 7.49 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 599 -> 599 MB; with hot keys, at 1 GB of input CPU 700 -> 764 s, shuffle 3.42 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -32,7 +32,8 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     """The k most similar listings of each: (id, rank, similar_id, n_shared, n_both, similarity).
 
     ``pairs`` has id, similar_id, n_shared and n_both, the sum of both listings'
-    guests. A pair may come several times; its greatest n_shared is right.
+    guests. A pair may come several times; its greatest n_shared is right. Rows
+    that were dealt out by id are not shuffled again.
     """
     one = pairs.groupBy("id", "similar_id").agg(F.max("n_shared").alias("n_shared"), F.max("n_both").alias("n_both"))
     scored = one.withColumn("similarity", _similarity(F.col("n_shared"), F.col("n_both")))
@@ -80,7 +81,7 @@ def most_similar(visits: DataFrame, k: int = SIMILAR, frequent: int = FREQUENT_L
     asking = asking.withColumn("most", F.size("regulars") - F.col("at")).drop("at")
     members = asking.select("guest", F.struct("size", "id", "regulars").alias("member"))
     smallest = stored(top_k_per_group(members, ["guest"], [F.asc("member.size"), F.asc("member.id")], k + 1).drop("rank"), "smallest-sets")
-    found = close.unionByName(_shared_regulars(asking.join(smallest, "guest"))).repartition(tasks_for(2 * n_pairs), "id", "similar_id")
+    found = close.unionByName(_shared_regulars(asking.join(smallest, "guest"))).repartition(tasks_for(2 * n_pairs), "id")
     known = stored(_best(found, k), "known-similar")
 
     bar = known.where(F.col("rank") == k).select("id", F.struct(-F.col("similarity"), -F.col("n_shared"), "similar_id").alias("bar"))
@@ -98,7 +99,7 @@ def most_similar(visits: DataFrame, k: int = SIMILAR, frequent: int = FREQUENT_L
     more = _shared_regulars(opened.withColumn("member", F.explode("members")), "bar")
     passed = F.struct(-_similarity(F.col("n_shared"), F.col("n_both")), -F.col("n_shared"), "similar_id") < F.col("bar")
     found = known.select("id", "similar_id", "n_shared", "n_both").unionByName(more.where(passed).drop("bar"))
-    return _best(found, k).select("id", F.col("rank").cast("int"), "similar_id", "n_shared", "similarity")
+    return _best(found.repartition("id"), k).select("id", F.col("rank").cast("int"), "similar_id", "n_shared", "similarity")
 
 
 def _shared_regulars(met: DataFrame, *more: str) -> DataFrame:

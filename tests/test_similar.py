@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -54,6 +55,29 @@ def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
     assert set(asked) == {1900, 3800}
 
 
+def test_pairs_are_shuffled_once_to_be_ranked(spark, monkeypatch):
+    plans, store = {}, similar.stored
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(similar, "stored", noted)
+    monkeypatch.setattr(similar, "tasks_for", lambda n_rows: n_rows // 500 + 1)
+    visits = {(listing_id, guest) for guest in range(10) for listing_id in range(guest, guest + 20)}
+    rows = most_similar(spark.createDataFrame(sorted(visits), "id long, guest long"), k=5, frequent=20)
+    for plan in (plans["known-similar"], rows._jdf.queryExecution().executedPlan().toString()):
+        assert re.search(r"hashpartitioning\(id#\d+L, \d+\)", plan)
+        assert not re.search(r"hashpartitioning\(id#\d+L, similar_id", plan)
+
+
+def test_an_unknown_guest_counts_for_a_listing_but_is_never_shared(spark):
+    visits = spark.createDataFrame([(1, 7), (2, 7), (1, None), (2, None), (3, None)], "id long, guest long")
+    rows = most_similar(visits, k=1, frequent=1).collect()
+    assert {tuple(r) for r in rows} == {(1, 1, 2, 1, 1 / 3), (2, 1, 1, 1, 1 / 3)}
+    assert most_similar(visits.limit(0)).collect() == []
+
+
 def test_a_frequent_guest_must_be_able_to_fill_the_list(spark):
     with pytest.raises(ValueError, match="frequent"):
         most_similar(spark.createDataFrame([(1, 1)], "id long, guest long"), k=5, frequent=4)
