@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.common import ASCII_LOWER, read, remainder, store
+from staylens.llm.common import ASCII_LOWER, read, remainder, store, store_by
 
 # Counts above this are trusted as they are.
 TRUSTED = 5
@@ -31,6 +31,8 @@ TRUSTED = 5
 LEAST_LEFT = 0.5
 # Bytes of text in a block, on average, and as many blocks as buckets.
 BLOCK_BYTES = 8 << 20
+# Files that the texts are stored in at most, which is Spark's own limit; beyond it, a file has several blocks.
+MOST_BUCKETS = 100_000
 # Words are keyed by XXH64; no word is empty or holds white space, so these are free.
 START, END = (np.uint64(xxhash.xxh64_intdigest(mark) & ~1) for mark in (b" start", b" end"))
 # The lowest bit of a key tells pairs from words.
@@ -237,7 +239,8 @@ def backoff_scores(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTE
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
         F.coalesce(learn, F.lit(False)).alias("learn"),
-    ).groupBy("block")
+    )
+    texts = store_by(texts, "block", min(blocks, MOST_BUCKETS), "texts").groupBy("block")
     counts = store(
         texts.applyInArrow(lambda rows: _count(rows, blocks), ASKED).groupBy("bucket").applyInArrow(answer, ANSWERED), "counts"
     )

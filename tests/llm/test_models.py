@@ -110,6 +110,20 @@ def test_base_score(spark):
     assert language_model.backoff_scores(spark.createDataFrame([], DOCS), F.lit(True)).collect() == []
 
 
+def test_texts_are_scored_where_they_are_stored(spark):
+    """Only answers are shuffled to the texts; repeated rows and rows without an id or text are scored one by one."""
+    rows = [(i % 20 or None, f"a b{i % 20} c") for i in range(60)] + [(7, None), (7, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found, tables = [], spark.catalog.listTables()
+    for block_bytes in (20, 150, 1 << 20):
+        scores = language_model.backoff_scores(docs, F.col("doc_id") > 5, block_bytes)
+        assert scores._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        found.append(Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.score, 9)) for r in scores.collect()))
+    assert found[0] == found[1] == found[2]
+    assert sorted(found[0].values()) == [1] + [2] + [3] * 20
+    assert spark.catalog.listTables() == tables
+
+
 def test_neighbour_recall_and_ties(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(1500, 16)).round(3)
