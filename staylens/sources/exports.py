@@ -57,7 +57,7 @@ def _typed(text: Column, column: str, kind: str) -> Column:
         return text
     value = (utc_text(text) if kind == "timestamp" else text).try_cast(kind)
     problem = F.raise_error(F.concat(F.lit(f"column {column} needs a {kind}, but holds: "), text)).cast(kind)
-    return F.when(text.isNotNull() & value.isNull(), problem).otherwise(value)
+    return F.coalesce(value, F.when(text.isNotNull(), problem))
 
 
 def typed_table(raw: DataFrame, name: str, delivered: str | None = None) -> DataFrame:
@@ -95,11 +95,11 @@ def loaded_profile(spark: SparkSession, base: str) -> DataFrame:
     parts, no_value = [], F.lit("").cast("binary")
     for name in (*SCHEMAS, NEIGHBOURHOODS):
         table = read_table(spark, base, name)
-        texts = [
-            F.to_json(f.name) if f.dataType.typeName() == "array" else F.nullif(F.col(f.name).cast("string"), F.lit(""))
-            for f in table.schema
-        ]
-        values = table.select(*[F.coalesce(brief_value(t), no_value).alias(c) for t, c in zip(texts, table.columns)])
+        # Texts come from a select of their own, so that each value is converted once however often its text is used.
+        texts = table.select(
+            *[(F.to_json(f.name) if f.dataType.typeName() == "array" else F.col(f.name).cast("string")).alias(f.name) for f in table.schema]
+        )
+        values = texts.select(*[F.coalesce(brief_value(F.col(c)), no_value).alias(c) for c in table.columns])
         counts = values.unpivot([], table.columns, "column_name", "value").groupBy("column_name", "value").agg(F.count("*").alias("n"))
         # An empty table still has its columns in the profile.
         columns = spark.range(1).select(F.explode(F.array(*map(F.lit, table.columns))).alias("column_name"))

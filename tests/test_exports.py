@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +72,30 @@ def test_profiled_values_are_short_and_stay_distinct(spark):
     brief = spark.createDataFrame([(t,) for t in texts], "t string").select(exports.brief_value(F.col("t")).alias("v")).collect()
     assert len({bytes(r.v) for r in brief}) == len(texts) and max(len(r.v) for r in brief) == 32
     assert bytes(brief[1].v).decode() == texts[1]
+
+
+def _labels_only(spark, base: str, labels: list[tuple]) -> str:
+    """A dataset folder whose other tables are empty."""
+    tables = {**exports.SCHEMAS, "neighbourhoods": "feature_idx int, coordinates array<array<double>>"}
+    for name, schema in tables.items():
+        spark.createDataFrame(labels if name == "neighbourhood_labels" else [], schema).write.parquet(f"{base}/{name}.parquet")
+    return base
+
+
+def test_empty_and_null_values_are_both_missing(spark, scratch):
+    base = _labels_only(spark, scratch + "/dataset", [(None, ""), (1, None), (1, "a"), (2, "a"), (2, " ")])
+    found = {(r.table_name, r.column_name): (r.n_rows, r.n_missing, r.n_distinct) for r in exports.loaded_profile(spark, base).collect()}
+    assert found.pop(("neighbourhood_labels", "listing_id")) == (5, 1, 2)
+    assert found.pop(("neighbourhood_labels", "expected")) == (5, 2, 2)
+    assert len(found) == 31 and set(found.values()) == {(0, 0, 0)}
+
+
+def test_each_value_is_converted_once(spark, scratch):
+    def conversions(df, column, kind):
+        return len(re.findall(rf"cast\({column}#\d+L? as {kind}\)", df._jdf.queryExecution().optimizedPlan().toString()))
+
+    raw = spark.createDataFrame([("1", "2", "2016-05-01")], "listing_id string, review_id string, review_date string")
+    typed = exports.typed_table(raw, "reviews")
+    assert [conversions(typed, *c) for c in (("review_id", "bigint"), ("review_date", "date"))] == [1, 1]
+    profile = exports.loaded_profile(spark, _labels_only(spark, scratch + "/dataset", []))
+    assert [conversions(profile, c, "string") for c in ("review_date", "ingested_at")] == [1, 1]
