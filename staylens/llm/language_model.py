@@ -41,7 +41,7 @@ PAIR = np.uint64(1)
 FIRST = np.uint64(0x9E3779B97F4A7C15)
 
 ASKED = "block long, bucket long, keys binary, amounts binary"
-ANSWERED = "block long, bucket long, totals binary, summary array<long>"
+ANSWERED = "block long, bucket long, totals binary, chosen binary, summary array<long>"
 
 
 def token_keys(text: str | None) -> np.ndarray:
@@ -90,8 +90,7 @@ def ask(block: int, keys: np.ndarray, amounts: np.ndarray, buckets: int) -> pa.T
 def answer(rows: pa.Table) -> pa.Table:
     """Totals of a bucket's keys for every block that asked, in the order it asked.
 
-    The last quantity is 1 for exactly one of the blocks that added to a key
-    and 0 for the others. One row also has the bucket's summary: how many
+    ``chosen`` is true for exactly one of the blocks that added to a key. One row also has the bucket's summary: how many
     words, then pairs, were counted 1 to ``TRUSTED`` + 1 times, all words'
     counts and the number of counted words.
     """
@@ -102,9 +101,9 @@ def answer(rows: pa.Table) -> pa.Table:
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.array([np.bincount(place, a) for a in amounts])
     adding = np.flatnonzero(amounts[0] > 0)
-    chosen = np.zeros(len(place))
-    chosen[adding[np.unique(place[adding], return_index=True)[1]]] = 1
-    totals = np.vstack([sums[:, place], chosen])
+    chosen = np.zeros(len(place), np.bool_)
+    chosen[adding[np.unique(place[adding], return_index=True)[1]]] = True
+    totals = sums[:, place]
     is_pair = (distinct & PAIR).astype(bool)
     few = [np.count_nonzero(sums[0][group] == n) for group in (~is_pair, is_pair) for n in range(1, TRUSTED + 2)]
     summary = [*few, int(sums[0][~is_pair].sum()), np.count_nonzero(sums[0][~is_pair])]
@@ -113,17 +112,19 @@ def answer(rows: pa.Table) -> pa.Table:
         "block": rows["block"],
         "bucket": rows["bucket"],
         "totals": pa.array([totals[:, b - len(k) : b].tobytes() for k, b in zip(keys, ends)], pa.binary()),
+        "chosen": pa.array([chosen[b - len(k) : b].tobytes() for k, b in zip(keys, ends)], pa.binary()),
         "summary": pa.array([summary] + [None] * (len(keys) - 1), pa.list_(pa.int64())),
     })
 
 
-def answered(rows: pa.Table, keys: np.ndarray, step: int) -> np.ndarray:
-    """Totals from a block's answers of one step, in the order of ``keys``."""
+def answered(rows: pa.Table, keys: np.ndarray, step: int, column: str = "totals") -> np.ndarray:
+    """A column of a block's answers of one step, in the order of ``keys``; one row for each quantity."""
     parts = sorted((r for r in rows.to_pylist() if r["step"] == step), key=lambda r: r["bucket"])
-    quantities = 2 if step == 1 else 3
-    totals = np.concatenate([np.frombuffer(r["totals"]).reshape(quantities, -1) for r in parts], axis=1)
-    out = np.empty_like(totals)
-    out[:, np.argsort(keys)] = totals
+    # The first step asks for one quantity, the second for two.
+    kind, quantities = (np.bool_, 1) if column == "chosen" else (np.float64, step)
+    values = np.concatenate([np.frombuffer(r[column], kind).reshape(quantities, -1) for r in parts], axis=1)
+    out = np.empty_like(values)
+    out[:, np.argsort(keys)] = values
     return out
 
 
@@ -188,7 +189,8 @@ def _seen_after(rows: pa.Table, answers: pa.Table, totals: Totals, buckets: int)
     Each pair is added by the one block chosen for it.
     """
     block = Block(rows["text"])
-    n, chosen = answered(answers, block.keys(), 1)
+    keys = block.keys()
+    (n,), (chosen,) = answered(answers, keys, 1), answered(answers, keys, 1, "chosen")
     words = len(block.words)
     kept = np.bincount(block.before, discounted(n[words:], totals.pair_shares) * chosen[words:], words)
     own = np.bincount(block.before, totals.word_probability(n[:words])[block.after] * chosen[words:], words)
@@ -198,9 +200,9 @@ def _seen_after(rows: pa.Table, answers: pa.Table, totals: Totals, buckets: int)
 def _score(rows: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:
     """Scores of a block's texts from the counts and context sums it was sent."""
     block = Block(rows["text"])
-    n, _ = answered(answers, block.keys(), 1)
+    (n,) = answered(answers, block.keys(), 1)
     n, pairs = n[: len(block.words)], n[len(block.words) :]
-    kept, own, _ = answered(answers, block.words, 2)
+    kept, own = answered(answers, block.words, 2)
     # Every word is followed by a token, and every text has one start and one end.
     follow = np.where(block.words == START, n[block.words == END], n)
     unseen = np.maximum(1 - kept / np.maximum(follow, 1), LEAST_LEFT / (follow + LEAST_LEFT))
@@ -246,14 +248,14 @@ def backoff_scores(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYTE
     )
     summary = counts.select(*[F.sum(F.col("summary")[i]) for i in range(2 * TRUSTED + 4)]).first()
     totals = Totals.of([n or 0 for n in summary])
-    counts = counts.select("block", "bucket", "totals", F.lit(1).alias("step"))
+    counts = counts.select("block", "bucket", "totals", "chosen", F.lit(1).alias("step"))
     contexts = store(
         texts.cogroup(counts.groupBy("block"))
         .applyInArrow(lambda rows, answers: _seen_after(rows, answers, totals, blocks), ASKED)
         .groupBy("bucket").applyInArrow(answer, ANSWERED),
         "contexts",
     ).select("block", "bucket", "totals", F.lit(2).alias("step"))
-    return texts.cogroup(counts.unionByName(contexts).groupBy("block")).applyInArrow(
+    return texts.cogroup(counts.drop("chosen").unionByName(contexts).groupBy("block")).applyInArrow(
         lambda rows, answers: _score(rows, answers, totals),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,14 @@ def test_base_score(spark):
     assert language_model.backoff_scores(spark.createDataFrame([], DOCS), F.lit(True)).collect() == []
 
 
+def test_one_block_that_added_to_a_key_is_chosen():
+    keys = np.array([2, 4, 7], np.uint64)
+    asked = [language_model.ask(block, keys, np.array([counts]), 1) for block, counts in enumerate([(0, 1, 2), (3, 0, 5)])]
+    answers = language_model.answer(pa.concat_tables(asked)).to_pylist()
+    assert [np.frombuffer(r["totals"]).tolist() for r in answers] == [[3, 1, 7]] * 2
+    assert [np.frombuffer(r["chosen"], np.bool_).tolist() for r in answers] == [[False, True, True], [True, False, False]]
+
+
 def test_texts_are_scored_where_they_are_stored(spark):
     """Only answers are shuffled to the texts; repeated rows and rows without an id or text are scored one by one."""
     rows = [(i % 20 or None, f"a b{i % 20} c") for i in range(60)] + [(7, None), (7, ""), (None, None)]
